@@ -25,3 +25,20 @@ def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(counter_key("road_type", "speed_limit").alias("counter_key"))
             .unionByName(incs.select(F.col("counter_key"))))
     return lookup(keys, totals_of(incs))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return.
+
+COUNTER_TOTALS_SQL = (
+    "SELECT counter_key, CAST(sum(amount) AS BIGINT) AS total FROM "
+    "(SELECT DISTINCT increment_id, counter_key, amount FROM counter_increments) GROUP BY counter_key")
+
+COUNTER_LOOKUP_SQL = f"""
+WITH t AS ({COUNTER_TOTALS_SQL}),
+k AS (SELECT DISTINCT counter_key FROM (
+  SELECT coalesce(CAST(road_type AS VARCHAR), '') || '_' || coalesce(CAST(speed_limit AS VARCHAR), '')
+    AS counter_key FROM accident_records
+  UNION ALL SELECT counter_key FROM counter_increments))
+SELECT k.counter_key, CAST(coalesce(t.total, 0) AS BIGINT) AS total
+FROM k LEFT JOIN t ON k.counter_key = t.counter_key"""

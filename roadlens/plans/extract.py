@@ -18,6 +18,7 @@ from roadlens.operators.routing import (
     header_names,
     route_by_arity,
 )
+from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, CASUALTY, LAYOUTS, TABLE_BY_KIND, VEHICLE
 from roadlens.session import work_path
 from roadlens.sources.lines import parse_records, rejected_lines
@@ -110,3 +111,58 @@ def extract_bad_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw header names in the extract files mapped to table column names."""
     return header_names(extract_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return.
+
+_LINES = f"(SELECT *, {sql.FIELDS} AS f FROM extract_lines)"
+
+ACCIDENT_LINES_SQL = f"SELECT * FROM {sql.parsed('extract_lines', ACCIDENT)}"
+VEHICLE_LINES_SQL = f"SELECT * FROM {sql.parsed('extract_lines', VEHICLE)}"
+CASUALTY_LINES_SQL = f"SELECT * FROM {sql.parsed('extract_lines', CASUALTY)}"
+
+LINE_KINDS_SQL = (f"SELECT line_id, CAST(len(f) AS INTEGER) AS n_fields, {sql.kind('f')} AS record_kind "
+                  f"FROM {_LINES}")
+
+MALFORMED_LINES_SQL = (
+    f"SELECT line_id, file_name, line_no, value, reason FROM "
+    f"(SELECT *, {sql.reason('f')} AS reason FROM {_LINES}) WHERE reason IS NOT NULL")
+
+FIELD_COUNTS_SQL = (
+    "SELECT string_split(file_name, '/')[2] AS record_folder, CAST(len(f) AS INTEGER) AS n_fields, "
+    f"CAST(count(*) AS BIGINT) AS n_lines FROM {_LINES} GROUP BY 1, 2")
+
+BAD_INTEGERS_SQL = " UNION ALL ".join(
+    f"SELECT '{lay.kind}' AS record_kind, {pos} AS position, "
+    f"CAST(count(*) FILTER (WHERE len(f) = {lay.n_fields}) AS BIGINT) AS n_checked, "
+    f"CAST(count(*) FILTER (WHERE len(f) = {lay.n_fields} AND NOT {sql.int_ok('f', pos)}) AS BIGINT) AS n_bad "
+    f"FROM {_LINES}"
+    for lay in LAYOUTS for pos in lay.int_positions)
+
+FILE_REPORT_SQL = (
+    "SELECT file_name, CAST(count(*) AS BIGINT) AS n_lines, "
+    + ", ".join(f"CAST(count(*) FILTER (WHERE outcome = '{o}') AS BIGINT) AS n_{n}"
+                for o, n in (("accident", "accidents"), ("vehicle", "vehicles"), ("casualty", "casualties"),
+                             ("field_count", "field_count"), ("bad_integer", "bad_integer")))
+    + f" FROM (SELECT file_name, coalesce({sql.reason('f')}, {sql.kind('f')}) AS outcome FROM {_LINES}) "
+    "GROUP BY file_name")
+
+_BOM = "'^' || chr(65279)"
+HEADER_NAMES_SQL = f"""
+SELECT DISTINCT record_kind, position, raw_name,
+  CASE WHEN n = 'engine_capacity_cc' THEN 'engine_capacity' ELSE n END AS column_name
+FROM (
+  SELECT record_kind, position, raw_name,
+    regexp_replace(regexp_replace(lower(regexp_replace(regexp_replace(raw_name, '-', '_', 'g'),
+      '[()?]', '', 'g')), '^1st_', 'first_'), '^2nd_', 'second_') AS n
+  FROM (
+    SELECT record_kind, position,
+      regexp_replace(regexp_replace(raw, {_BOM}, ''), '[\\r\\n]+$', '') AS raw_name
+    FROM (
+      SELECT {sql.kind('f')} AS record_kind, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position,
+        unnest(f) AS raw
+      FROM {_LINES} WHERE regexp_replace(f[1], {_BOM}, '') = 'Accident_Index'
+    ) WHERE record_kind IS NOT NULL
+  )
+)"""

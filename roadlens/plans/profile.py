@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import profiling
 from roadlens.operators.rows import preview_rows
-from roadlens.schemas import PROFILE_COLUMNS
+from roadlens.schemas import (
+    ACCIDENT_COLUMNS,
+    ANALYSIS_DOUBLE_COLUMNS,
+    ANALYSIS_TEXT_COLUMNS,
+    CASUALTY_COLUMNS,
+    PROFILE_COLUMNS,
+    VEHICLE_COLUMNS,
+)
 from roadlens.session import work_path
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
@@ -117,3 +124,88 @@ def accident_pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame
     """Joint value counts of each pair of ten accident columns."""
     joint = profiling.joint_counts(accident_records(spark, data_dir), PROFILE_COLUMNS)
     return profiling.pair_distributions(joint, PROFILE_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return.
+
+
+def _numeric(columns: tuple[str, ...], start: int = 0) -> list[str]:
+    return [c for c in columns[start:] if c not in ANALYSIS_TEXT_COLUMNS]
+
+
+def _describe_sql(table: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, "
+        f"stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, "
+        f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max "
+        f"FROM {table}" for c in _numeric(columns))
+
+
+def _null_map_sql(table: str, columns: tuple[str, ...]) -> str:
+    def missing(c: str) -> str:
+        return f"{c} IS NULL OR isnan({c})" if c in ANALYSIS_DOUBLE_COLUMNS else f"{c} IS NULL"
+    return " UNION ALL ".join(
+        f"SELECT 'all' AS band, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {missing(c)}) AS BIGINT) "
+        f"AS n_null, CAST(count(*) AS BIGINT) AS n_rows FROM {table}" for c in columns)
+
+
+def _corr_sql(table: str, columns: tuple[str, ...]) -> str:
+    cols = _numeric(columns, CORR_START)
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+    return f"""
+WITH t AS (SELECT row_number() OVER () AS rid, {casts} FROM {table}),
+u AS (SELECT rid, name, v FROM t UNPIVOT (v FOR name IN ({', '.join(cols)})))
+SELECT x.name AS column_a, y.name AS column_b,
+  CASE WHEN isnan(corr(x.v, y.v)) THEN NULL
+       WHEN x.name = y.name AND corr(x.v, y.v) IS NOT NULL THEN 1.0 ELSE corr(x.v, y.v) END AS r
+FROM u x JOIN u y ON x.rid = y.rid GROUP BY x.name, y.name"""
+
+
+def _profile_sql(table: str, columns: tuple[str, ...]) -> str:
+    stats = ", ".join(f"('{s}', {s})" for s in ("n", "mean", "std", "min", "p25", "p50", "p75", "max"))
+    return f"""
+SELECT 'describe' AS section, column_name AS column_a, CAST(NULL AS VARCHAR) AS column_b, statistic,
+  CAST(value AS DOUBLE) AS value
+FROM ({_describe_sql(table, columns)}) d,
+  LATERAL (SELECT * FROM (VALUES {stats}) s(statistic, value))
+UNION ALL
+SELECT 'nulls', column_name, NULL, statistic, CAST(value AS DOUBLE)
+FROM ({_null_map_sql(table, columns)}) m,
+  LATERAL (SELECT * FROM (VALUES ('n_null', n_null), ('n_rows', n_rows)) s(statistic, value))
+UNION ALL
+SELECT 'corr', column_a, column_b, 'r', r FROM ({_corr_sql(table, columns)})"""
+
+
+_TEN = ", ".join(PROFILE_COLUMNS)
+
+HISTOGRAMS_SQL = f"""
+WITH u AS (SELECT column_name, CAST(v AS DOUBLE) AS v FROM
+  (SELECT {_TEN} FROM accident_records) UNPIVOT (v FOR column_name IN ({_TEN}))),
+r AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM u GROUP BY column_name),
+b AS (SELECT u.column_name, lo, hi,
+  CASE WHEN hi = lo THEN 1 ELSE least(10, 1 + CAST(floor(10 * (v - lo) / (hi - lo)) AS INTEGER)) END AS bin
+  FROM u JOIN r ON u.column_name = r.column_name)
+SELECT column_name, CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * ((hi - lo) / 10) AS bin_low,
+  CASE WHEN hi = lo THEN lo ELSE lo + bin * ((hi - lo) / 10) END AS bin_high,
+  CAST(count(*) AS BIGINT) AS n_rows
+FROM b GROUP BY column_name, bin, lo, hi"""
+
+PAIR_DISTRIBUTIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS column_x, '{b}' AS column_y, CAST({a} AS INTEGER) AS x, CAST({b} AS INTEGER) AS y, "
+    f"CAST(count(*) AS BIGINT) AS n_rows FROM accident_records WHERE {a} IS NOT NULL AND {b} IS NOT NULL "
+    f"GROUP BY {a}, {b}"
+    for i, a in enumerate(PROFILE_COLUMNS) for b in PROFILE_COLUMNS[i + 1:])
+
+DESCRIBE_ACCIDENTS_SQL = _describe_sql("accident_records", ACCIDENT_COLUMNS)
+DESCRIBE_VEHICLES_SQL = _describe_sql("vehicle_records", VEHICLE_COLUMNS)
+DESCRIBE_CASUALTIES_SQL = _describe_sql("casualty_records", CASUALTY_COLUMNS)
+NULL_MAP_ACCIDENTS_SQL = _null_map_sql("accident_records", ACCIDENT_COLUMNS)
+NULL_MAP_VEHICLES_SQL = _null_map_sql("vehicle_records", VEHICLE_COLUMNS)
+NULL_MAP_CASUALTIES_SQL = _null_map_sql("casualty_records", CASUALTY_COLUMNS)
+CORRELATE_ACCIDENTS_SQL = _corr_sql("accident_records", ACCIDENT_COLUMNS)
+CORRELATE_VEHICLES_SQL = _corr_sql("vehicle_records", VEHICLE_COLUMNS)
+CORRELATE_CASUALTIES_SQL = _corr_sql("casualty_records", CASUALTY_COLUMNS)
+PROFILE_ACCIDENTS_SQL = _profile_sql("accident_records", ACCIDENT_COLUMNS)
+PROFILE_VEHICLES_SQL = _profile_sql("vehicle_records", VEHICLE_COLUMNS)
+PROFILE_CASUALTIES_SQL = _profile_sql("casualty_records", CASUALTY_COLUMNS)

@@ -13,6 +13,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.plans import sql_fragments as sql
+from roadlens.schemas import ACCIDENT, LAYOUTS
 from roadlens.session import work_path
 from roadlens.sources.tables import extract_lines, table_path
 from roadlens.streaming.feed import read_feed_files
@@ -89,3 +91,60 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     path = posixpath.join(root, "rows")
     preview_batches(feed_stream(spark, data_dir), path, posixpath.join(root, "checkpoint"))
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating the
+# final results of the jobs above: a stream that has read the whole feed equals the
+# batch computation over the extract plus the de-duplicated feed.
+
+_FEED = "(SELECT DISTINCT line_id, value FROM feed_lines)"
+_STORED = {
+    lay.kind: (f"(SELECT 'extract' AS origin, * FROM {sql.parsed('extract_lines', lay)} "
+               f"UNION ALL SELECT 'feed' AS origin, * FROM {sql.parsed(_FEED, lay)})")
+    for lay in LAYOUTS
+}
+_REJECTS = (f"(SELECT line_id FROM (SELECT {sql.reason('f')} AS reason, line_id FROM "
+            f"(SELECT *, {sql.FIELDS} AS f FROM extract_lines)) WHERE reason IS NOT NULL "
+            f"UNION ALL SELECT line_id FROM (SELECT {sql.reason('f')} AS reason, line_id FROM "
+            f"(SELECT *, {sql.FIELDS} AS f FROM {_FEED})) WHERE reason IS NOT NULL)")
+
+STREAM_JOIN_SQL = sql.joined(_STORED["accident"], _STORED["vehicle"], _STORED["casualty"])
+
+INGEST_TABLE_SIZES_SQL = f"""
+SELECT 'accidents' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {_STORED['accident']}
+UNION ALL SELECT 'vehicles', CAST(count(*) AS BIGINT) FROM {_STORED['vehicle']}
+UNION ALL SELECT 'casualties', CAST(count(*) AS BIGINT) FROM {_STORED['casualty']}
+UNION ALL SELECT 'rejects', CAST(count(*) AS BIGINT) FROM {_REJECTS}
+UNION ALL SELECT 'joined', CAST(count(*) AS BIGINT) FROM ({STREAM_JOIN_SQL})"""
+
+STORED_KIND_ORIGIN_SQL = " UNION ALL ".join(
+    f"SELECT '{lay.kind}' AS record_kind, '{o}' AS origin, "
+    f"CAST(count(*) FILTER (WHERE origin = '{o}') AS BIGINT) AS n_rows FROM {_STORED[lay.kind]}"
+    for lay in LAYOUTS for o in ("extract", "feed"))
+
+_SIDE = sql.key_side("accident_index")
+TRAINING_COUNTS_SQL = (
+    f"SELECT accident_index, origin, CAST(count(*) AS BIGINT) AS n_rows FROM {_STORED['accident']} "
+    f"WHERE origin = 'feed' OR {_SIDE} = 'train' GROUP BY accident_index, origin")
+
+STREAM_SIZES_SQL = f"""
+WITH a AS {_STORED['accident']},
+test_keys AS (SELECT DISTINCT accident_index FROM a WHERE origin = 'extract' AND {_SIDE} = 'test'),
+j AS ({STREAM_JOIN_SQL})
+SELECT 'accident_train' AS dataset,
+  CAST(count(*) FILTER (WHERE origin = 'feed' OR {_SIDE} = 'train') AS BIGINT) AS n_rows FROM a
+UNION ALL SELECT 'accident_test',
+  CAST(count(*) FILTER (WHERE origin = 'extract' AND {_SIDE} = 'test') AS BIGINT) FROM a
+UNION ALL SELECT 'joined_test', CAST(count(*) AS BIGINT) FROM j
+  WHERE accident_index IN (SELECT accident_index FROM test_keys)
+UNION ALL SELECT 'joined_train', CAST(count(*) AS BIGINT) FROM j
+  WHERE accident_index NOT IN (SELECT accident_index FROM test_keys)"""
+
+FEED_ROUTES_SQL = (
+    f"SELECT line_id, CASE WHEN reason IS NULL THEN kind END AS record_kind, reason FROM "
+    f"(SELECT line_id, {sql.kind('f')} AS kind, {sql.reason('f')} AS reason FROM "
+    f"(SELECT *, {sql.FIELDS} AS f FROM {_FEED}))")
+
+STREAM_COUNTER_SQL = (
+    "SELECT road_type || '_' || CAST(speed_limit AS VARCHAR) AS counter_key, CAST(count(*) AS BIGINT) AS total "
+    f"FROM {sql.parsed(_FEED, ACCIDENT)} GROUP BY 1")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.fields import counter_key
 from roadlens.operators import joins, rows, sampling
-from roadlens.schemas import KEY
+from roadlens.plans import sql_fragments as sql
+from roadlens.schemas import ACCIDENT_COLUMNS, KEY
 from roadlens.session import work_path
+from roadlens.sources.csv import inferred_types, read_csv_inferred, write_header_csv
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
 SPLIT_FRACTION = 0.75
@@ -114,3 +116,61 @@ def road_speed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     a = accident_records(spark, data_dir)
     return (a.select(counter_key("road_type", "speed_limit").alias("counter_key"))
             .groupBy("counter_key").agg(F.count(F.lit(1)).alias("n_accidents")))
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the accident table as header CSV, read it back with inference, report each column's type.
+
+    Fails when the read-back row count differs from the table's.
+    """
+    df = accident_records(spark, data_dir)
+    path = work_path(spark, "csv", "accidents")
+    write_header_csv(df, path)
+    back = read_csv_inferred(spark, path)
+    n_in, n_back = df.count(), back.count()
+    if n_in != n_back:
+        raise RuntimeError(f"CSV round trip changed the row count: {n_in} -> {n_back}")
+    return inferred_types(back)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return.
+
+SEVERITY_JOIN_SQL = sql.joined("accident_records", "vehicle_records", "casualty_records")
+
+SEVERITY_PAIR_COUNTS_SQL = (
+    f"SELECT accident_severity, CAST(count(*) AS BIGINT) AS n_pairs FROM ({SEVERITY_JOIN_SQL}) "
+    "GROUP BY accident_severity")
+
+DATASET_SIZES_SQL = f"""
+WITH j AS ({SEVERITY_JOIN_SQL}),
+s AS (SELECT 'joined_' || {sql.key_side('accident_index')} AS dataset FROM j
+      UNION ALL SELECT 'accident_' || {sql.key_side('accident_index')} FROM accident_records),
+names AS (SELECT * FROM (VALUES ('joined_train'), ('joined_test'), ('accident_train'), ('accident_test')) t(dataset))
+SELECT names.dataset, CAST(count(s.dataset) AS BIGINT) AS n_rows
+FROM names LEFT JOIN s ON names.dataset = s.dataset GROUP BY names.dataset"""
+
+SAMPLED_ACCIDENTS_SQL = (
+    f"SELECT accident_index, {sql.key_side('accident_index')} AS split, CAST(count(*) AS BIGINT) AS n_rows "
+    "FROM accident_records GROUP BY accident_index")
+
+SAMPLED_JOINED_SQL = (
+    f"SELECT accident_index, {sql.key_side('accident_index')} AS split, CAST(count(*) AS BIGINT) AS n_rows "
+    f"FROM ({SEVERITY_JOIN_SQL}) GROUP BY accident_index")
+
+_ORDER_ALL = ", ".join(f"{c} ASC NULLS FIRST" for c in ACCIDENT_COLUMNS)
+ACCIDENT_PREVIEW_SQL = (
+    f"SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ALL}) AS INTEGER) AS rank, * "
+    "FROM accident_records) WHERE rank <= 5")
+
+SQRT_LABEL_SQL = ("SELECT accident_index, CAST(accident_severity AS DOUBLE) AS label, "
+                  "sqrt(CAST(accident_severity AS DOUBLE)) AS label1 FROM accident_records")
+
+ROAD_SPEED_COUNTS_SQL = (
+    "SELECT coalesce(CAST(road_type AS VARCHAR), '') || '_' || coalesce(CAST(speed_limit AS VARCHAR), '') "
+    "AS counter_key, CAST(count(*) AS BIGINT) AS n_accidents FROM accident_records GROUP BY 1")
+
+INFERRED_TYPES_SQL = (
+    "SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS position, column_name, "
+    "CASE column_type WHEN 'VARCHAR' THEN 'STRING' WHEN 'INTEGER' THEN 'INT' ELSE column_type END "
+    "AS inferred_type FROM (DESCRIBE accident_records)")

@@ -204,3 +204,9 @@ CASUALTY_CLASS_STUDY = Study(
 TUNING_ELASTIC_NET = (0.0, 0.8, 1.0)
 TUNING_REG = (0.1, 0.3, 0.5)
 TUNING_MAX_ITER = (20, 30)
+
+# Text columns of the analysis extract; every other column there is numeric.
+ANALYSIS_TEXT_COLUMNS = frozenset(
+    {"accident_index", "date", "time", "local_authority_highway", "lsoa_of_accident_location"})
+# Floating-point columns of the analysis extract.
+ANALYSIS_DOUBLE_COLUMNS = frozenset({"longitude", "latitude"})
