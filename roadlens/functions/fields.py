@@ -33,6 +33,17 @@ def field_count(fields: str | Column) -> Column:
     return F.size(_col(fields))
 
 
+def _sql_name(c: str | Column) -> str:
+    if not isinstance(c, str):
+        raise TypeError("expected a column name")
+    return "`" + c.replace("`", "``") + "`"
+
+
+def strict_int_sql(text: str) -> str:
+    """SQL for :func:`strict_int` over the SQL expression ``text``."""
+    return f"CASE WHEN {text} RLIKE r'{STRICT_INT_PATTERN}' THEN try_cast({text} AS INT) END"
+
+
 def strict_int(text: str | Column) -> Column:
     """Parse text as a 32-bit integer, or NULL.
 
@@ -43,9 +54,20 @@ def strict_int(text: str | Column) -> Column:
     return F.when(t.rlike(STRICT_INT_PATTERN), t.try_cast("int"))
 
 
+# The rules below are built as SQL text and handed to Spark in one parse each:
+# building them call by call through the Python API costs a round trip per node.
+
+
+def record_kind_sql(n_fields: str) -> str:
+    whens = " ".join(f"WHEN {n_fields} = {lay.n_fields} THEN '{lay.kind}'" for lay in LAYOUTS)
+    return f"CASE {whens} END"
+
+
 def record_kind(n_fields: str | Column) -> Column:
     """Record kind implied by a field count: 'accident', 'vehicle', 'casualty' or NULL."""
-    n = _col(n_fields)
+    if isinstance(n_fields, str):
+        return F.expr(record_kind_sql(_sql_name(n_fields)))
+    n = n_fields
     expr = None
     for layout in LAYOUTS:
         expr = (F.when(n == layout.n_fields, F.lit(layout.kind)) if expr is None
@@ -53,39 +75,46 @@ def record_kind(n_fields: str | Column) -> Column:
     return expr
 
 
-def ints_valid(fields: str | Column, layout: RecordLayout) -> Column:
+def ints_valid_sql(fields: str, layout: RecordLayout) -> str:
+    """SQL: every integer position of ``layout`` in array ``fields`` holds a strict 32-bit integer."""
+    return " AND ".join(f"({strict_int_sql(f'get({fields}, {i})')}) IS NOT NULL"
+                        for i in layout.int_positions)
+
+
+def ints_valid(fields: str, layout: RecordLayout) -> Column:
     """True when every integer position of the layout holds a strict 32-bit integer."""
-    f = _col(fields)
-    checks = [strict_int(F.get(f, i)).isNotNull() for i in layout.int_positions]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+    return F.expr(ints_valid_sql(_sql_name(fields), layout))
+
+
+def accepted_sql(fields: str, layout: RecordLayout) -> str:
+    return f"(size({fields}) = {layout.n_fields} AND {ints_valid_sql(fields, layout)})"
 
 
-def reject_reason(fields: str | Column) -> Column:
+def accepted(fields: str, layout: RecordLayout) -> Column:
+    """True when the split ``fields`` form a valid record of ``layout``."""
+    return F.expr(accepted_sql(_sql_name(fields), layout))
+
+
+def reject_reason(fields: str) -> Column:
     """Why a split line fits no record layout: 'field_count', 'bad_integer' or NULL when it fits.
 
     A wrong field count wins over a bad integer.
     """
-    f = _col(fields)
-    n = field_count(f)
-    expr = None
-    for layout in LAYOUTS:
-        bad = F.when(~ints_valid(f, layout), F.lit("bad_integer"))
-        expr = (F.when(n == layout.n_fields, bad) if expr is None
-                else expr.when(n == layout.n_fields, bad))
-    return expr.otherwise(F.lit("field_count"))
+    f = _sql_name(fields)
+    whens = " ".join(
+        f"WHEN size({f}) = {lay.n_fields} THEN CASE WHEN NOT ({ints_valid_sql(f, lay)}) "
+        "THEN 'bad_integer' END" for lay in LAYOUTS)
+    return F.expr(f"CASE {whens} ELSE 'field_count' END")
 
 
-def typed_fields(fields: str | Column, layout: RecordLayout) -> list[Column]:
+def typed_fields(fields: str, layout: RecordLayout) -> list[Column]:
     """Columns of one record, in layout order: integer positions parsed, the rest as exact text."""
-    f = _col(fields)
+    f = _sql_name(fields)
     out = []
     for i, name in enumerate(layout.columns):
-        v = F.get(f, i)
-        out.append((strict_int(v) if i in layout.int_positions else v).alias(name))
-    return out
+        v = f"get({f}, {i})"
+        out.append(f"{strict_int_sql(v) if i in layout.int_positions else v} AS `{name}`")
+    return [F.expr(e) for e in out]
 
 
 def counter_key(road_type: str | Column, speed_limit: str | Column) -> Column:

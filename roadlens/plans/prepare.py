@@ -57,12 +57,13 @@ def prepare_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_accident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents of the extract followed by those of the feed, all duplicates kept but re-deliveries.
 
-    A feed row delivered twice under one line_id is one line; it is removed after
-    parsing, so only accepted accident lines are shuffled for the de-duplication.
+    A feed row delivered twice under one line_id is one line, and its copies are
+    identical, so they parse to identical records; the de-duplication runs after
+    parsing, so only accepted accident lines are shuffled for it.
     """
     extract = parse_records(extract_lines(spark, data_dir), ACCIDENT).withColumn("origin", F.lit("extract"))
     feed = (parse_records(feed_lines(spark, data_dir), ACCIDENT)
-            .dropDuplicates(["line_id"]).withColumn("origin", F.lit("feed")))
+            .distinct().withColumn("origin", F.lit("feed")))
     cols = ["origin", "line_id", *ACCIDENT.columns]
     return append_rows(extract.select(*cols), feed.select(*cols))
 

@@ -9,12 +9,12 @@ of billions of lines is one map-only stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.fields import (
+    accepted,
     field_count,
-    ints_valid,
     record_kind,
     reject_reason,
     split_fields,
@@ -35,24 +35,26 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the split fields of each line as a temporary array column."""
-    return lines.withColumn(FIELDS, split_fields(value))
+    """Add the split fields of each line as a temporary array column, splitting each line once.
+
+    A plain projection of ``split(value)`` would be inlined by the optimizer into the
+    record filter and every field access after it, splitting each line many times.
+    The array comes instead from a one-element generator, whose output later
+    expressions can only reference, so every line is split exactly once. The
+    generator keeps one row per line (a NULL line gives NULL fields).
+    """
+    return lines.select("*", F.explode(F.array(split_fields(value))).alias(FIELDS))
 
 
 def route_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``n_fields``, ``record_kind`` and ``reason`` (NULL when the line is a valid record)."""
     f = with_fields(lines, value)
     return (f.withColumn("n_fields", field_count(FIELDS))
-             .withColumn("record_kind", record_kind(F.col("n_fields")))
+             .withColumn("record_kind", record_kind("n_fields"))
              .withColumn("reason", reject_reason(FIELDS))
              .drop(FIELDS))
 
 
-def accepted(fields: Column, layout: RecordLayout) -> Column:
-    """True when split ``fields`` form a valid record of ``layout``."""
-    return (field_count(fields) == layout.n_fields) & ints_valid(fields, layout)
-
-
 def parse_records(lines: DataFrame, layout: RecordLayout, keep: tuple[str, ...] = ("line_id",),
                   value: str = "value") -> DataFrame:
     """Typed records of one kind from a frame of lines.
@@ -62,8 +64,8 @@ def parse_records(lines: DataFrame, layout: RecordLayout, keep: tuple[str, ...]
     never NULL). A repeated line gives one record per copy.
     """
     f = with_fields(lines, value)
-    return (f.where(accepted(F.col(FIELDS), layout))
-             .select(*[F.col(c) for c in keep], *typed_fields(F.col(FIELDS), layout)))
+    return (f.where(accepted(FIELDS, layout))
+             .select(*[F.col(c) for c in keep], *typed_fields(FIELDS, layout)))
 
 
 def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "line_no"),
@@ -72,9 +74,3 @@ def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_n
     f = with_fields(lines, value).withColumn("reason", reject_reason(FIELDS))
     return f.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
 
-
-def outcome(value: str = "value") -> Column:
-    """Per line: the record kind when accepted, else the reject reason."""
-    fields = split_fields(value)
-    reason = reject_reason(fields)
-    return F.coalesce(reason, record_kind(field_count(fields)))

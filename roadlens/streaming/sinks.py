@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from roadlens.functions.fields import split_fields
 from roadlens.schemas import ACCIDENT
-from roadlens.sources.lines import accepted, route_lines
+from roadlens.sources.lines import parse_records, route_lines
 from roadlens.streaming.feed import run_to_end
 
 SNAPSHOT = "snapshot"
@@ -24,12 +23,9 @@ def archive_lines(feed: DataFrame, path: str, checkpoint: str, available_now: bo
 
 def road_speed_keys(lines: DataFrame) -> DataFrame:
     """Counter key of every accepted accident line: road-type text, '_', parsed speed limit."""
-    fields = split_fields("value")
-    road_type = F.get(fields, ACCIDENT.columns.index("road_type"))
-    speed = F.get(fields, ACCIDENT.columns.index("speed_limit"))
-    ok = accepted(fields, ACCIDENT)
-    return lines.where(ok).select(
-        F.concat(road_type, F.lit("_"), speed.try_cast("int").cast("string")).alias("counter_key"))
+    recs = parse_records(lines, ACCIDENT, keep=())
+    return recs.select(F.concat(F.col("road_type"), F.lit("_"),
+                                F.col("speed_limit").cast("string")).alias("counter_key"))
 
 
 class StreamCounter:
