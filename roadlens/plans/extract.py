@@ -20,7 +20,7 @@ from roadlens.operators.routing import (
 )
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, CASUALTY, LAYOUTS, TABLE_BY_KIND, VEHICLE
-from roadlens.session import work_path
+from roadlens.session import run_jobs, work_path
 from roadlens.sources.lines import parse_records, rejected_lines
 from roadlens.sources.tables import extract_lines
 
@@ -35,14 +35,15 @@ def load_extract(lines: DataFrame, out_dir: str) -> dict[str, str]:
     'casualties', 'rejects'). Typed tables keep ``line_id`` and ``file_name`` in front
     of the record fields.
     """
-    paths = {}
     src = lines.select("line_id", "file_name", "line_no", "value")
-    for layout in LAYOUTS:
-        name = TABLE_BY_KIND[layout.kind]
-        paths[name] = posixpath.join(out_dir, name)
-        parse_records(src, layout, keep=PROVENANCE).write.mode("overwrite").parquet(paths[name])
-    paths[REJECTS] = posixpath.join(out_dir, REJECTS)
-    rejected_lines(src).write.mode("overwrite").parquet(paths[REJECTS])
+    outputs = {TABLE_BY_KIND[layout.kind]: parse_records(src, layout, keep=PROVENANCE) for layout in LAYOUTS}
+    outputs[REJECTS] = rejected_lines(src)
+    paths = {name: posixpath.join(out_dir, name) for name in outputs}
+
+    def writer(name: str):
+        return lambda: outputs[name].write.mode("overwrite").parquet(paths[name])
+
+    run_jobs(*[writer(name) for name in outputs])
     return paths
 
 

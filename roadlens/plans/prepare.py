@@ -19,7 +19,7 @@ from roadlens.operators.sampling import with_key_side
 from roadlens.plans.extract import load_extract
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, LAYOUTS
-from roadlens.session import work_path
+from roadlens.session import run_jobs, work_path
 from roadlens.sources.lines import parse_records
 from roadlens.sources.tables import extract_lines, feed_lines
 
@@ -35,11 +35,13 @@ def prepare_sets(spark: SparkSession, lines: DataFrame, out_dir: str,
     veh = spark.read.parquet(paths["vehicles"])
     cas = spark.read.parquet(paths["casualties"])
     joined_path = posixpath.join(out_dir, "joined")
-    (with_key_side(join_severity(acc, veh, cas), fraction, seed)
-     .write.mode("overwrite").partitionBy("split").parquet(joined_path))
     acc_path = posixpath.join(out_dir, "accident_sets")
-    (with_key_side(acc.drop("file_name"), fraction, seed)
-     .write.mode("overwrite").partitionBy("split").parquet(acc_path))
+    run_jobs(
+        lambda: (with_key_side(join_severity(acc, veh, cas), fraction, seed)
+                 .write.mode("overwrite").partitionBy("split").parquet(joined_path)),
+        lambda: (with_key_side(acc.drop("file_name"), fraction, seed)
+                 .write.mode("overwrite").partitionBy("split").parquet(acc_path)),
+    )
     joined = spark.read.parquet(joined_path).select(F.concat(F.lit("joined_"), F.col("split")).alias("dataset"))
     accs = spark.read.parquet(acc_path).select(F.concat(F.lit("accident_"), F.col("split")).alias("dataset"))
     counted = joined.unionByName(accs).groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))

@@ -21,7 +21,7 @@ from roadlens.schemas import (
     PROFILE_COLUMNS,
     VEHICLE_COLUMNS,
 )
-from roadlens.session import work_path
+from roadlens.session import run_jobs, work_path
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
 # The first two columns (the key and the next one) are left out of correlations.
@@ -32,15 +32,20 @@ def profile_table(df: DataFrame, out_dir: str | None = None,
                   distribution_columns: tuple[str, ...] = ()) -> DataFrame:
     """Long profile of ``df``; with ``out_dir``, also write its preview and distributions there."""
     if out_dir is not None:
-        preview_rows(df, 5).write.mode("overwrite").parquet(posixpath.join(out_dir, "preview"))
+        jobs = [lambda: preview_rows(df, 5).write.mode("overwrite").parquet(posixpath.join(out_dir, "preview"))]
+        joint = None
         if distribution_columns:
             joint = profiling.joint_counts(df, distribution_columns).persist()
-            try:
-                profiling.histograms(joint, distribution_columns).write.mode("overwrite").parquet(
-                    posixpath.join(out_dir, "histograms"))
-                profiling.pair_distributions(joint, distribution_columns).write.mode("overwrite").parquet(
-                    posixpath.join(out_dir, "pairs"))
-            finally:
+            jobs += [
+                lambda: profiling.histograms(joint, distribution_columns).write.mode("overwrite").parquet(
+                    posixpath.join(out_dir, "histograms")),
+                lambda: profiling.pair_distributions(joint, distribution_columns).write.mode("overwrite").parquet(
+                    posixpath.join(out_dir, "pairs")),
+            ]
+        try:
+            run_jobs(*jobs)
+        finally:
+            if joint is not None:
                 joint.unpersist()
     return profiling.profile_long(df, CORR_START)
 

@@ -41,7 +41,7 @@ from roadlens.schemas import (
     TUNING_REG,
     Study,
 )
-from roadlens.session import work_path
+from roadlens.session import run_jobs, work_path
 from roadlens.sources.tables import read_table
 
 SPLIT_SEED = 12
@@ -54,6 +54,8 @@ TREE_SEED = 12
 LINEAR_REG = 0.3
 LINEAR_MIX = 0.8
 LINEAR_ITER = 20
+# Tuning fits run side by side as concurrent Spark jobs, at most this many at once.
+TUNING_PARALLELISM = 6
 
 
 # ----------------------------------------------------------------------------- data
@@ -204,13 +206,22 @@ def tune_linear(study: Study, train: DataFrame, spark: SparkSession) -> Tuned:
     level = StorageLevel.MEMORY_AND_DISK
     fit_part = with_side.where(F.col("_side") == "train").drop("_side").persist(level)
     val_part = with_side.where(F.col("_side") == "test").drop("_side").persist(level)
+    grid = tuning_grid()
     try:
         std, n = _label_stats(fit_part, "label1")
-        results = []
-        for mix, reg, it in tuning_grid():
-            model = linear_model("label1", reg, mix, it, std, n).fit(fit_part)
-            score = rmse(model.transform(val_part), label="label1")
-            results.append((mix, reg, it, score))
+
+        def fitter(mix: float, reg: float, it: int):
+            return lambda: linear_model("label1", reg, mix, it, std, n).fit(fit_part)
+
+        # The settings are independent fits over the same cached rows: run them as
+        # concurrent jobs, then score every model in one pass over the validation rows.
+        models = run_jobs(*[fitter(*g) for g in grid], max_workers=TUNING_PARALLELISM)
+        scored = val_part
+        for i, model in enumerate(models):
+            scored = model.copy({model.predictionCol: f"p{i}"}).transform(scored)
+        errors = scored.agg(*[F.sqrt(F.avg((F.col("label1") - F.col(f"p{i}")) ** 2)).alias(f"e{i}")
+                              for i in range(len(models))]).first()
+        results = [(mix, reg, it, float(errors[i])) for i, (mix, reg, it) in enumerate(grid)]
     finally:
         fit_part.unpersist()
         val_part.unpersist()
@@ -304,22 +315,29 @@ def compare_models(spark: SparkSession, data_dir: str, study: Study) -> DataFram
     null_report(df, study).write.mode("overwrite").parquet(posixpath.join(out, "null_report"))
     d = prepare(df, study)
     try:
-        tree = fit_tree(study, d.train)
-        lin = fit_linear(study, d.train)
-        tuned = tune_linear(study, d.train, spark)
-        tuned.report.write.mode("overwrite").parquet(posixpath.join(out, "tuning_report"))
+        tree, lin, tuned = run_jobs(lambda: fit_tree(study, d.train), lambda: fit_linear(study, d.train),
+                                    lambda: tune_linear(study, d.train, spark))
+        tuned_pred = tuned.model.transform(d.test).select(
+            "label", "label1", "prediction", (F.col("prediction") * F.col("prediction")).alias("prediction_squared"))
         preds = {
             "tree": tree.transform(d.test).select("label", "prediction"),
             "linear": lin.transform(d.test).select("label", "prediction"),
+            "tuned": tuned_pred,
         }
-        tuned_pred, on_sqrt, on_label = _tuned_scores(tuned, d.test)
-        preds["tuned"] = tuned_pred.select("label", "label1", "prediction")
-        for name, p in preds.items():
-            p.write.mode("overwrite").parquet(posixpath.join(out, "predictions", name))
-        rows = [("tree", "label", rmse(preds["tree"])), ("linear", "label", rmse(preds["linear"])),
-                ("tuned", "sqrt_label", on_sqrt), ("tuned", "label", on_label)]
+        paths = {name: posixpath.join(out, "predictions", name) for name in preds}
+
+        def writer(name: str):
+            return lambda: preds[name].write.mode("overwrite").parquet(paths[name])
+
+        run_jobs(lambda: tuned.report.write.mode("overwrite").parquet(posixpath.join(out, "tuning_report")),
+                 *[writer(name) for name in preds])
     finally:
         d.release()
+    # Every RMSE is computed from the stored predictions.
+    stored = {name: spark.read.parquet(p) for name, p in paths.items()}
+    rows = [("tree", "label", rmse(stored["tree"])), ("linear", "label", rmse(stored["linear"])),
+            ("tuned", "sqrt_label", rmse(stored["tuned"], label="label1")),
+            ("tuned", "label", rmse(stored["tuned"], prediction="prediction_squared"))]
     return spark.createDataFrame([(m, s, float(v)) for m, s, v in rows],
                                  "model string, label_scale string, rmse double")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.fields import counter_key
 from roadlens.operators import joins, rows, sampling
 from roadlens.plans import sql_fragments as sql
-from roadlens.schemas import ACCIDENT_COLUMNS, KEY
+from roadlens.schemas import ACCIDENT_COLUMNS, CASUALTY_COLUMNS, KEY, VEHICLE_COLUMNS
 from roadlens.session import work_path
 from roadlens.sources.csv import inferred_types, read_csv_inferred, write_header_csv
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
@@ -31,6 +31,11 @@ def severity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.join_severity(*_tables(spark, data_dir))
 
 
+def wide_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle-casualty pair of an accident with all the accident's columns."""
+    return joins.join_wide(*_tables(spark, data_dir))
+
+
 def severity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle-casualty pairs per accident severity."""
     return joins.severity_pair_counts(*_tables(spark, data_dir))
@@ -138,6 +143,15 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEVERITY_JOIN_SQL = sql.joined("accident_records", "vehicle_records", "casualty_records")
 
+WIDE_JOIN_SQL = (
+    "SELECT v.accident_index, "
+    + ", ".join(f"v.{c}" for c in VEHICLE_COLUMNS[1:]) + ", "
+    + ", ".join(f"a.{c}" for c in ACCIDENT_COLUMNS[1:])
+    + ", c.vehicle_reference AS casualty_vehicle_reference, "
+    + ", ".join(f"c.{c}" for c in CASUALTY_COLUMNS[2:])
+    + " FROM vehicle_records v JOIN accident_records a ON v.accident_index = a.accident_index "
+    "JOIN casualty_records c ON v.accident_index = c.accident_index")
+
 SEVERITY_PAIR_COUNTS_SQL = (
     f"SELECT accident_severity, CAST(count(*) AS BIGINT) AS n_pairs FROM ({SEVERITY_JOIN_SQL}) "
     "GROUP BY accident_severity")

@@ -9,8 +9,14 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+T = TypeVar("T")
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,3 +70,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """Path of a job output below the shared folder, e.g. ``work_path(spark, "extract", "accidents")``."""
     return posixpath.join(checkpoint_root(spark), "roadlens", *parts)
+
+
+def run_jobs(*jobs: Callable[[], T], max_workers: int | None = None) -> list[T]:
+    """Run independent Spark actions (writes, fits) as concurrent jobs; results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so actions whose
+    stages cannot fill the cluster on their own (a small table, one-task inputs) share
+    it instead of queueing. The threads inherit the caller's job properties.
+    """
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    active = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(active) if active is not None else inheritable_thread_target
+    with ThreadPoolExecutor(max_workers=max_workers or len(jobs)) as pool:
+        futures = [pool.submit(wrap(job)) for job in jobs]
+        return [f.result() for f in futures]

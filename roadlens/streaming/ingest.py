@@ -38,6 +38,7 @@ from pyspark.sql.utils import AnalysisException
 from roadlens.operators.joins import join_severity
 from roadlens.operators.sampling import key_side
 from roadlens.schemas import KEY, LAYOUTS, TABLE_BY_KIND
+from roadlens.session import run_jobs
 from roadlens.sources.lines import parse_records, rejected_lines
 
 EXTRACT_BATCH = -1
@@ -104,27 +105,33 @@ class FeedStore:
     # ------------------------------------------------------------------ batches
 
     def _store_lines(self, lines: DataFrame, origin: str, batch_id: int) -> None:
+        """Write the batch's typed records of each kind and its rejects, as concurrent jobs."""
         src = lines.select("line_id", "value")
+        outputs = {}
         for layout in LAYOUTS:
             recs = parse_records(src, layout, keep=("line_id",)).withColumn(ORIGIN, F.lit(origin))
-            self._write(recs.select("line_id", ORIGIN, *layout.columns), TABLE_BY_KIND[layout.kind], batch_id)
+            outputs[TABLE_BY_KIND[layout.kind]] = recs.select("line_id", ORIGIN, *layout.columns)
         rej = rejected_lines(src, keep=("line_id",)).withColumn(ORIGIN, F.lit(origin))
-        self._write(rej.select("line_id", ORIGIN, "value", "reason"), "rejects", batch_id)
+        outputs["rejects"] = rej.select("line_id", ORIGIN, "value", "reason")
 
-    def _sizes(self, joined: DataFrame, test_keys: DataFrame | None, accidents_train: DataFrame,
-               accidents_test: DataFrame | None, batch_id: int) -> None:
-        if test_keys is None:
-            flagged = joined.select(F.lit(False).alias("is_test"))
-        else:
-            flagged = (joined.select(KEY).join(test_keys.withColumn("is_test", F.lit(True)), KEY, "left")
-                       .select(F.coalesce("is_test", F.lit(False)).alias("is_test")))
-        jt = flagged.agg(F.count(F.when(~F.col("is_test"), 1)).alias("tr"),
-                         F.count(F.when(F.col("is_test"), 1)).alias("te")).first()
-        a_tr = accidents_train.count()
-        a_te = accidents_test.count() if accidents_test is not None else 0
-        rows = [("joined_train", int(jt["tr"])), ("joined_test", int(jt["te"])),
-                ("accident_train", int(a_tr)), ("accident_test", int(a_te))]
-        self._write(self.spark.createDataFrame(rows, "dataset string, n_rows bigint"), "sizes", batch_id)
+        def writer(name: str):
+            return lambda: self._write(outputs[name], name, batch_id)
+
+        run_jobs(*[writer(name) for name in outputs])
+
+    def _sizes(self, joined_sets: DataFrame, accident_sets: DataFrame, batch_id: int) -> None:
+        """Write the batch's additions to the four set sizes, computed in one job.
+
+        Both inputs carry a ``dataset`` column naming the set each row adds to.
+        """
+        counted = (joined_sets.select("dataset").unionByName(accident_sets.select("dataset"))
+                   .groupBy("dataset").agg(F.count(F.lit(1)).alias("n")))
+        names = self.spark.createDataFrame(
+            [(n,) for n in ("joined_train", "joined_test", "accident_train", "accident_test")],
+            "dataset string")
+        sizes = names.join(counted, "dataset", "left").select(
+            "dataset", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
+        self._write(sizes, "sizes", batch_id)
 
     def bootstrap(self, extract_lines: DataFrame) -> None:
         """Store the extract as batch -1: typed tables, rejects, the join, the test set and sizes."""
@@ -133,12 +140,16 @@ class FeedStore:
         veh = self.read("vehicles").where(F.col(BATCH) == EXTRACT_BATCH)
         cas = self.read("casualties").where(F.col(BATCH) == EXTRACT_BATCH)
         side = key_side(KEY, self.fraction, self.seed)
-        # The test set is fixed here, once; the stream never adds to it.
-        acc.where(side == "test").drop(BATCH).write.mode("overwrite").parquet(self.path("test_accidents"))
-        self._write(join_severity(acc, veh, cas), "joined", EXTRACT_BATCH)
+        run_jobs(
+            # The test set is fixed here, once; the stream never adds to it.
+            lambda: acc.where(side == "test").drop(BATCH).write.mode("overwrite").parquet(
+                self.path("test_accidents")),
+            lambda: self._write(join_severity(acc, veh, cas), "joined", EXTRACT_BATCH),
+        )
+        # Every joined row of the extract has an extract accident, so its key's side decides.
         joined = self.read("joined").where(F.col(BATCH) == EXTRACT_BATCH)
-        test_keys = acc.where(side == "test").select(KEY).distinct()
-        self._sizes(joined, test_keys, acc.where(side == "train"), acc.where(side == "test"), EXTRACT_BATCH)
+        self._sizes(joined.select(F.concat(F.lit("joined_"), side).alias("dataset")),
+                    acc.select(F.concat(F.lit("accident_"), side).alias("dataset")), EXTRACT_BATCH)
 
     def bootstrap_once(self, extract_lines: DataFrame) -> None:
         if not self.has_batch(EXTRACT_BATCH):
@@ -170,10 +181,15 @@ class FeedStore:
                      .unionByName(join_severity(a_r.where(old), v_r.where(old), c_r.where(now))))
             self._write(delta, "joined", batch_id)
             side = key_side(KEY, self.fraction, self.seed)
+            # Test keys among the batch's keys: those of extract accidents on the test side.
             test_keys = (a_r.where((F.col(BATCH) == EXTRACT_BATCH) & (side == "test"))
-                         .select(KEY).distinct())
-            joined = self.read("joined").where(now)
-            self._sizes(joined, test_keys, a_r.where(now), None, batch_id)
+                         .select(KEY).distinct().withColumn("is_test", F.lit(True)))
+            joined = (self.read("joined").where(now).select(KEY).join(test_keys, KEY, "left")
+                      .select(F.when(F.col("is_test"), F.lit("joined_test"))
+                              .otherwise(F.lit("joined_train")).alias("dataset")))
+            # Every streamed accident joins the training set.
+            added = a_r.where(now).select(F.lit("accident_train").alias("dataset"))
+            self._sizes(joined, added, batch_id)
         finally:
             a_r.unpersist()
             v_r.unpersist()
