@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.sampling import key_side
 from roadlens.schemas import CASUALTY_COLUMNS, CASUALTY_VEHICLE_REFERENCE, KEY, VEHICLE_COLUMNS
 
 
@@ -20,18 +21,24 @@ def joined_columns() -> list[str]:
             + [CASUALTY_VEHICLE_REFERENCE] + list(CASUALTY_COLUMNS[2:]))
 
 
-def join_severity(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame) -> DataFrame:
+def join_severity(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach accident severity to every vehicle-casualty pair of the same accident.
 
     An accident with v vehicles and c casualties gives v x c rows; repeated rows
     multiply, and keys missing from any table give nothing. Keys compare as exact text.
+    Columns named in ``carry`` are passed through from whichever input has them.
     """
-    a = accidents.select(KEY, "accident_severity")
-    v = vehicles.select(*VEHICLE_COLUMNS)
+    def extra(df: DataFrame) -> list[str]:
+        return [x for x in carry if x in df.columns]
+
+    a = accidents.select(KEY, "accident_severity", *extra(accidents))
+    v = vehicles.select(*VEHICLE_COLUMNS, *extra(vehicles))
     c = casualties.select(
-        KEY, F.col("vehicle_reference").alias(CASUALTY_VEHICLE_REFERENCE), *CASUALTY_COLUMNS[2:]
+        KEY, F.col("vehicle_reference").alias(CASUALTY_VEHICLE_REFERENCE), *CASUALTY_COLUMNS[2:],
+        *extra(casualties),
     )
-    return a.join(v, KEY).join(c, KEY).select(*joined_columns())
+    return a.join(v, KEY).join(c, KEY).select(*joined_columns(), *carry)
 
 
 def join_wide(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame) -> DataFrame:
@@ -71,3 +78,30 @@ def severity_pair_counts(accidents: DataFrame, vehicles: DataFrame, casualties:
     return (pair_counts_by_key(accidents, vehicles, casualties)
             .groupBy("accident_severity")
             .agg(F.sum("n_pairs").cast("bigint").alias("n_pairs")))
+
+
+def split_sizes(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
+                fraction: float = 0.75, seed: int = 1) -> DataFrame:
+    """Sizes of the joined and accident train/test sets, both split by accident_index.
+
+    Works on per-key counts: the joined size of a key is n_a x n_v x n_c, so the
+    fan-out is never built. The four rows always appear.
+    """
+    a = key_counts(accidents, "n_a")
+    v = key_counts(vehicles, "n_v")
+    c = key_counts(casualties, "n_c")
+    side = key_side(KEY, fraction, seed)
+    acc = a.select(side.alias("split"), F.col("n_a").alias("n"))
+    jnd = (a.join(v, KEY).join(c, KEY)
+           .select(side.alias("split"), (F.col("n_a") * F.col("n_v") * F.col("n_c")).alias("n")))
+    parts = (jnd.withColumn("table", F.lit("joined"))
+             .unionByName(acc.withColumn("table", F.lit("accident"))))
+    sums = parts.agg(*[
+        F.coalesce(F.sum(F.when((F.col("table") == t) & (F.col("split") == s), F.col("n"))), F.lit(0))
+        .cast("bigint").alias(f"{t}_{s}")
+        for t in ("joined", "accident") for s in ("train", "test")
+    ])
+    return sums.selectExpr(
+        "stack(4, 'joined_train', joined_train, 'joined_test', joined_test, "
+        "'accident_train', accident_train, 'accident_test', accident_test) AS (dataset, n_rows)"
+    )

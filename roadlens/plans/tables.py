@@ -41,36 +41,9 @@ def severity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.severity_pair_counts(*_tables(spark, data_dir))
 
 
-def split_sizes(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
-                fraction: float = SPLIT_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
-    """Sizes of the joined and accident train/test sets, both split by accident_index.
-
-    Works on per-key counts: the joined size of a key is n_a x n_v x n_c, so the
-    fan-out is never built. The four rows always appear.
-    """
-    a = joins.key_counts(accidents, "n_a")
-    v = joins.key_counts(vehicles, "n_v")
-    c = joins.key_counts(casualties, "n_c")
-    side = sampling.key_side(KEY, fraction, seed)
-    acc = a.select(side.alias("split"), F.col("n_a").alias("n"))
-    jnd = (a.join(v, KEY).join(c, KEY)
-           .select(side.alias("split"), (F.col("n_a") * F.col("n_v") * F.col("n_c")).alias("n")))
-    parts = (jnd.withColumn("table", F.lit("joined"))
-             .unionByName(acc.withColumn("table", F.lit("accident"))))
-    sums = parts.agg(*[
-        F.coalesce(F.sum(F.when((F.col("table") == t) & (F.col("split") == s), F.col("n"))), F.lit(0))
-        .cast("bigint").alias(f"{t}_{s}")
-        for t in ("joined", "accident") for s in ("train", "test")
-    ])
-    return sums.selectExpr(
-        "stack(4, 'joined_train', joined_train, 'joined_test', joined_test, "
-        "'accident_train', accident_train, 'accident_test', accident_test) AS (dataset, n_rows)"
-    )
-
-
 def dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test sizes of the joined table and of the accident table under the 75/25 split."""
-    return split_sizes(*_tables(spark, data_dir))
+    return joins.split_sizes(*_tables(spark, data_dir), SPLIT_FRACTION, SPLIT_SEED)
 
 
 def _store_split(df: DataFrame, path: str, fraction: float, seed: int) -> DataFrame:

@@ -14,14 +14,10 @@ checkpointed de-duplication state, and every batch overwrites only its own
 ``batch_id`` partitions, so a replayed batch rewrites the same files. A batch only
 reads partitions of earlier, committed batches.
 
-The join is maintained incrementally. With ``old`` for earlier batches and ``d``
-for this one, the rows this batch adds are
-
-    dA x V x C  +  A_old x dV x C  +  A_old x V_old x dC
-
-(V and C including this batch). Only history rows whose key occurs in the batch
-are read into the join: a semi-join against the batch's keys, broadcast when their
-counted number is small, prunes history before any shuffle.
+The join is maintained incrementally: a batch adds exactly the (accident, vehicle,
+casualty) triples whose newest record arrived in it. Only history rows whose key
+occurs in the batch are read into that join: a semi-join against the batch's keys,
+broadcast when their counted number is small, prunes history before any shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from roadlens.operators.joins import join_severity
+from roadlens.operators.joins import join_severity, split_sizes
 from roadlens.operators.sampling import key_side
 from roadlens.schemas import KEY, LAYOUTS, TABLE_BY_KIND
 from roadlens.session import run_jobs
@@ -145,11 +141,10 @@ class FeedStore:
             lambda: acc.where(side == "test").drop(BATCH).write.mode("overwrite").parquet(
                 self.path("test_accidents")),
             lambda: self._write(join_severity(acc, veh, cas), "joined", EXTRACT_BATCH),
+            # Every joined row of the extract has an extract accident, so its key's side
+            # decides; the sizes come from per-key counts without reading the join.
+            lambda: self._write(split_sizes(acc, veh, cas, self.fraction, self.seed), "sizes", EXTRACT_BATCH),
         )
-        # Every joined row of the extract has an extract accident, so its key's side decides.
-        joined = self.read("joined").where(F.col(BATCH) == EXTRACT_BATCH)
-        self._sizes(joined.select(F.concat(F.lit("joined_"), side).alias("dataset")),
-                    acc.select(F.concat(F.lit("accident_"), side).alias("dataset")), EXTRACT_BATCH)
 
     def bootstrap_once(self, extract_lines: DataFrame) -> None:
         if not self.has_batch(EXTRACT_BATCH):
@@ -170,15 +165,17 @@ class FeedStore:
         n_keys = keys.count()
         if n_keys <= BROADCAST_KEY_LIMIT:
             keys = F.broadcast(keys)
-        level = StorageLevel.MEMORY_AND_DISK
-        a_r = acc.join(keys, KEY, "left_semi").persist(level)
-        v_r = veh.join(keys, KEY, "left_semi").persist(level)
-        c_r = cas.join(keys, KEY, "left_semi").persist(level)
+        a_r = acc.join(keys, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        v_r = veh.join(keys, KEY, "left_semi")
+        c_r = cas.join(keys, KEY, "left_semi")
         try:
-            old = F.col(BATCH) < batch_id
-            delta = (join_severity(a_r.where(now), v_r, c_r)
-                     .unionByName(join_severity(a_r.where(old), v_r.where(now), c_r))
-                     .unionByName(join_severity(a_r.where(old), v_r.where(old), c_r.where(now))))
+            # All records of the batch's keys, joined once; a triple is new in this batch
+            # exactly when its newest part arrived in it.
+            parts = ("_ba", "_bv", "_bc")
+            delta = (join_severity(a_r.withColumnRenamed(BATCH, parts[0]),
+                                   v_r.withColumnRenamed(BATCH, parts[1]),
+                                   c_r.withColumnRenamed(BATCH, parts[2]), carry=parts)
+                     .where(F.greatest(*parts) == batch_id).drop(*parts))
             self._write(delta, "joined", batch_id)
             side = key_side(KEY, self.fraction, self.seed)
             # Test keys among the batch's keys: those of extract accidents on the test side.
@@ -192,8 +189,6 @@ class FeedStore:
             self._sizes(joined, added, batch_id)
         finally:
             a_r.unpersist()
-            v_r.unpersist()
-            c_r.unpersist()
 
     # ------------------------------------------------------------------ stream
 

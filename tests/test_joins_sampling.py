@@ -8,7 +8,6 @@ import math
 from pyspark.sql import functions as F
 
 from roadlens.operators import joins, sampling
-from roadlens.plans.tables import split_sizes
 from roadlens.schemas import ACCIDENT_COLUMNS, CASUALTY_COLUMNS, VEHICLE_COLUMNS
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
@@ -47,7 +46,7 @@ def test_pre_aggregated_counts_equal_the_join(spark, small_dir):
     brute = {r[0]: r[1] for r in joins.join_severity(a, v, c).groupBy("accident_severity").count().collect()}
     fast = {r.accident_severity: r.n_pairs for r in joins.severity_pair_counts(a, v, c).collect()}
     assert brute == fast
-    sizes = {r.dataset: r.n_rows for r in split_sizes(a, v, c).collect()}
+    sizes = {r.dataset: r.n_rows for r in joins.split_sizes(a, v, c).collect()}
     assert sizes["joined_train"] + sizes["joined_test"] == joins.join_severity(a, v, c).count()
     assert sizes["accident_train"] + sizes["accident_test"] == a.count()
 
