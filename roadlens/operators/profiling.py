@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -182,9 +181,10 @@ def histograms(joint: DataFrame, columns: Sequence[str], bins: int = 10) -> Data
     values = (joint.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, v)", "n")
               .where(F.col("v").isNotNull())
               .groupBy("column_name", "v").agg(F.sum("n").alias("n")))
-    w = Window.partitionBy("column_name")
-    lo, hi = F.min("v").over(w), F.max("v").over(w)
-    ranged = values.select("column_name", "v", "n", lo.alias("lo"), hi.alias("hi"))
+    # Bounds per column: one row per profiled column, so the broadcast is bounded by
+    # the column list, not by the data.
+    bounds = values.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    ranged = values.join(F.broadcast(bounds), "column_name")
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.lit(1) + F.floor(F.lit(bins) * (F.col("v") - F.col("lo"))

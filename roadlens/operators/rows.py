@@ -39,3 +39,34 @@ def sqrt_label(df: DataFrame, label: str, keep: tuple[str, ...] = ()) -> DataFra
     root = F.when(y < 0, F.raise_error(F.concat(F.lit("negative label for square root: "),
                                                   y.cast("string")))).otherwise(F.sqrt(y))
     return df.select(*keep, y.alias("label"), root.cast("double").alias("label1"))
+
+
+def project_columns(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """Keep the named columns, in the given order; an unknown name is an error."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    return df.select(*names)
+
+
+def project_by_position(df: DataFrame, start: int, stop: int | None = None) -> DataFrame:
+    """Keep the columns from position ``start`` (zero-based) up to ``stop``."""
+    return df.select(*df.columns[start:stop])
+
+
+def rename_label(df: DataFrame, name: str, label: str = "label") -> DataFrame:
+    """Rename the target column to ``label``; unlike ``withColumnRenamed``, a missing column fails."""
+    if name not in df.columns:
+        raise ValueError(f"label column {name!r} is not in the table")
+    return df.withColumnRenamed(name, label)
+
+
+def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and run ``query`` against it.
+
+    Registering a grown table again under the same name makes later queries see the
+    added rows, which is how appended records reach SQL users.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+

@@ -81,8 +81,9 @@ def run_jobs(*jobs: Callable[[], T], max_workers: int | None = None) -> list[T]:
     """
     if len(jobs) == 1:
         return [jobs[0]()]
-    active = SparkSession.getActiveSession()
-    wrap = inheritable_thread_target(active) if active is not None else inheritable_thread_target
+    # Worker threads have no active session of their own; fall back to the running one.
+    active = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    wrap = inheritable_thread_target(active)
     with ThreadPoolExecutor(max_workers=max_workers or len(jobs)) as pool:
         futures = [pool.submit(wrap(job)) for job in jobs]
         return [f.result() for f in futures]
