@@ -20,11 +20,14 @@ SNAPSHOT = "snapshot"
 def batch_totals(increments: DataFrame) -> DataFrame:
     """Sum of amounts per (batch_id, counter_key) over distinct increment ids.
 
-    The de-duplication shuffles on increment_id, which spreads evenly even when one
-    key holds most increments; the sum is then partially aggregated per task, so the
-    hot key never lands whole in one task.
+    Rows with the same increment_id are identical copies, so removing repeated rows
+    of (increment_id, batch_id, counter_key, amount) keeps each increment once; as a
+    keyed hash aggregate it partially de-duplicates before the shuffle. That shuffle
+    is on all four columns, so it spreads evenly even when one key holds most
+    increments; the sum is then partially aggregated per task, so the hot key never
+    lands whole in one task.
     """
-    return (increments.dropDuplicates(["increment_id"])
+    return (increments.select("increment_id", "batch_id", "counter_key", "amount").distinct()
             .groupBy("batch_id", "counter_key")
             .agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
 

@@ -91,15 +91,16 @@ def split_sizes(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame
     v = key_counts(vehicles, "n_v")
     c = key_counts(casualties, "n_c")
     side = key_side(KEY, fraction, seed)
-    acc = a.select(side.alias("split"), F.col("n_a").alias("n"))
-    jnd = (a.join(v, KEY).join(c, KEY)
-           .select(side.alias("split"), (F.col("n_a") * F.col("n_v") * F.col("n_c")).alias("n")))
-    parts = (jnd.withColumn("table", F.lit("joined"))
-             .unionByName(acc.withColumn("table", F.lit("accident"))))
-    sums = parts.agg(*[
-        F.coalesce(F.sum(F.when((F.col("table") == t) & (F.col("split") == s), F.col("n"))), F.lit(0))
-        .cast("bigint").alias(f"{t}_{s}")
-        for t in ("joined", "accident") for s in ("train", "test")
+    # One row per accident key with its joined size; left joins keep accidents
+    # without vehicles or casualties (joined size 0), so each table is read and
+    # shuffled once for both sizes.
+    per_key = (a.join(v, KEY, "left").join(c, KEY, "left")
+               .select(side.alias("split"), F.col("n_a"),
+                       (F.col("n_a") * F.coalesce(F.col("n_v"), F.lit(0))
+                        * F.coalesce(F.col("n_c"), F.lit(0))).alias("n_j")))
+    sums = per_key.agg(*[
+        F.coalesce(F.sum(F.when(F.col("split") == s, F.col(n))), F.lit(0)).cast("bigint").alias(f"{t}_{s}")
+        for t, n in (("joined", "n_j"), ("accident", "n_a")) for s in ("train", "test")
     ])
     return sums.selectExpr(
         "stack(4, 'joined_train', joined_train, 'joined_test', joined_test, "
