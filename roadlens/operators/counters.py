@@ -6,6 +6,10 @@ replayed increment or batch never counts twice. Each apply writes a new snapshot
 of the store in which the applied batches replace their earlier totals; readers
 use the newest snapshot. A key's total is the sum over batches; a key never seen
 reads as 0.
+
+Snapshots alternate between two slots, each row carrying its snapshot number: an
+apply overwrites the older slot only, so the newest complete snapshot is never the
+one being written, and the store holds at most two snapshots however long it runs.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 SNAPSHOT = "snapshot"
+SLOT = "slot"
 
 
 def batch_totals(increments: DataFrame) -> DataFrame:
@@ -52,7 +57,8 @@ class CounterStore:
         latest = df.agg(F.max(SNAPSHOT)).first()[0]
         if latest is None:
             return None, -1
-        return df.where(F.col(SNAPSHOT) == F.lit(latest)).drop(SNAPSHOT), int(latest)
+        return (df.where((F.col(SLOT) == latest % 2) & (F.col(SNAPSHOT) == F.lit(latest)))
+                .drop(SNAPSHOT, SLOT), int(latest))
 
     def apply(self, increments: DataFrame) -> int:
         """Apply logged increments; returns the new snapshot number.
@@ -66,8 +72,11 @@ class CounterStore:
             kept = current.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
             new = kept.unionByName(new)
         snap = latest + 1
-        (new.withColumn(SNAPSHOT, F.lit(snap))
-         .write.mode("append").partitionBy(SNAPSHOT).parquet(self.path))
+        # Materialise the new snapshot before it replaces the older slot: it is computed
+        # from the newest slot, which this write leaves alone.
+        (new.withColumn(SNAPSHOT, F.lit(snap).cast("bigint")).withColumn(SLOT, F.lit(snap % 2))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SLOT).parquet(self.path))
         return snap
 
     def totals(self) -> DataFrame:

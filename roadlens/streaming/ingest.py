@@ -141,10 +141,11 @@ class FeedStore:
             lambda: acc.where(side == "test").drop(BATCH).write.mode("overwrite").parquet(
                 self.path("test_accidents")),
             lambda: self._write(join_severity(acc, veh, cas), "joined", EXTRACT_BATCH),
-            # Every joined row of the extract has an extract accident, so its key's side
-            # decides; the sizes come from per-key counts without reading the join.
-            lambda: self._write(split_sizes(acc, veh, cas, self.fraction, self.seed), "sizes", EXTRACT_BATCH),
         )
+        # Every joined row of the extract has an extract accident, so its key's side
+        # decides; the sizes come from per-key counts without reading the join. They
+        # are written last: their presence marks a complete load.
+        self._write(split_sizes(acc, veh, cas, self.fraction, self.seed), "sizes", EXTRACT_BATCH)
 
     def bootstrap_once(self, extract_lines: DataFrame) -> None:
         if not self.has_batch(EXTRACT_BATCH):

@@ -13,6 +13,7 @@ from roadlens.sources.lines import parse_records, route_lines
 from roadlens.streaming.feed import run_to_end
 
 SNAPSHOT = "snapshot"
+SLOT = "slot"
 
 
 def archive_lines(feed: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -32,9 +33,11 @@ class StreamCounter:
     """Accidents per road-type/speed-limit key, kept current from the feed.
 
     Spark keeps the running counts in its checkpointed aggregation state (one entry
-    per key). Each micro-batch writes the full table of totals as its own snapshot
-    partition, overwriting only that partition, so a replayed batch rewrites the same
-    snapshot and a restart resumes from the checkpoint. Readers take the newest snapshot.
+    per key). Each micro-batch writes the full table of totals, tagged with its batch
+    id, into one of two alternating slots (batch id modulo 2), overwriting only that
+    slot: a replayed batch rewrites the same slot with the same totals, the newest
+    complete totals are never the ones being written, and storage stays at two small
+    snapshots however long the stream runs. Readers take the newest snapshot.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -44,8 +47,9 @@ class StreamCounter:
     def _write(self, totals: DataFrame, batch_id: int) -> None:
         (totals.select("counter_key", F.col("total").cast("bigint"))
          .withColumn(SNAPSHOT, F.lit(batch_id).cast("bigint"))
+         .withColumn(SLOT, F.lit(batch_id % 2))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SNAPSHOT).parquet(self.path))
+         .partitionBy(SLOT).parquet(self.path))
 
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True):
         counts = (road_speed_keys(feed.select("line_id", "value").dropDuplicates(["line_id"]))
@@ -59,7 +63,8 @@ class StreamCounter:
         except AnalysisException:
             return self.spark.createDataFrame([], "counter_key string, total bigint")
         latest = df.agg(F.max(SNAPSHOT)).first()[0]
-        return df.where(F.col(SNAPSHOT) == F.lit(latest)).select("counter_key", "total")
+        return (df.where((F.col(SLOT) == latest % 2) & (F.col(SNAPSHOT) == F.lit(latest)))
+                .select("counter_key", "total"))
 
 
 def preview_batches(feed: DataFrame, path: str, checkpoint: str, n: int = 5,
