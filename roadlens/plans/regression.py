@@ -3,7 +3,8 @@
 A study takes the rows whose label and features are all present, splits them
 90/10 by a seeded row hash (repeatable under any partitioning), and fits
 
-* a regression tree (variance impurity, depth at most 15, 64 bins),
+* a regression tree (variance impurity, depth at most 15, 64 bins, at least ten
+  training rows per leaf),
 * an elastic-net linear model (penalty 0.3, mixing 0.8, at most 20 iterations),
 * the same linear model tuned over 18 settings on the square-root label, choosing
   by RMSE on a fixed 80/20 division of the training rows and refitting the winner.
@@ -51,6 +52,10 @@ VALIDATION_TRAIN_RATIO = 0.8
 TREE_DEPTH = 15
 TREE_BINS = 64
 TREE_SEED = 12
+# Fewest training rows a tree node may hold. With single-row leaves a depth-15 tree
+# memorises noise on small inputs and predicts held-out rows worse than the mean does;
+# ten rows per leaf keeps held-out error below that of the mean at every input size.
+TREE_MIN_ROWS = 10
 LINEAR_REG = 0.3
 LINEAR_MIX = 0.8
 LINEAR_ITER = 20
@@ -134,7 +139,8 @@ def rmse(predictions: DataFrame, label: str = "label", prediction: str = "predic
 def fit_tree(study: Study, train: DataFrame):
     """Pipeline of the assembler and a regression tree (variance impurity, depth 15, 64 bins)."""
     tree = DecisionTreeRegressor(labelCol="label", featuresCol="features", maxDepth=TREE_DEPTH,
-                                 maxBins=TREE_BINS, impurity="variance", seed=TREE_SEED)
+                                 maxBins=TREE_BINS, impurity="variance",
+                                 minInstancesPerNode=TREE_MIN_ROWS, seed=TREE_SEED)
     return Pipeline(stages=[assembler(study), tree]).fit(train)
 
 

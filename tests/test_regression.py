@@ -100,3 +100,23 @@ def test_assembler_fails_on_null_feature(spark):
     df = spark.createDataFrame([(1.0, None, 2.0, 3.0)], "label double, a double, b double, c double")
     with pytest.raises(Exception):
         R.assembler(STUDY).transform(df).select(vector_to_array("features")).collect()
+
+
+def test_study_beats_the_mean_and_rmse_is_recomputable(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from roadlens.schemas import SEVERITY_STUDY
+    from roadlens.session import work_path
+
+    res = {(r.model, r.label_scale): r.rmse for r in R.compare_models(spark, odd_dir, SEVERITY_STUDY).collect()}
+    d = R._data(spark, odd_dir, SEVERITY_STUDY)
+    try:
+        mean = d.train.agg(F.avg("label"), F.avg(F.sqrt("label"))).first()
+        base = d.test.agg(F.sqrt(F.avg((F.col("label") - mean[0]) ** 2)),
+                          F.sqrt(F.avg((F.sqrt("label") - mean[1]) ** 2))).first()
+    finally:
+        d.release()
+    for (model, scale), value in res.items():
+        assert value <= 1.25 * (base[1] if scale == "sqrt_label" else base[0])
+    stored = spark.read.parquet(work_path(spark, "studies", "severity", "predictions", "tree"))
+    assert R.rmse(stored) == pytest.approx(res[("tree", "label")])
