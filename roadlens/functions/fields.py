@@ -81,11 +81,6 @@ def ints_valid_sql(fields: str, layout: RecordLayout) -> str:
                         for i in layout.int_positions)
 
 
-def ints_valid(fields: str, layout: RecordLayout) -> Column:
-    """True when every integer position of the layout holds a strict 32-bit integer."""
-    return F.expr(ints_valid_sql(_sql_name(fields), layout))
-
-
 def accepted_sql(fields: str, layout: RecordLayout) -> str:
     return f"(size({fields}) = {layout.n_fields} AND {ints_valid_sql(fields, layout)})"
 

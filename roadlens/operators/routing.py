@@ -14,7 +14,7 @@ from roadlens.functions.fields import (
     strict_int,
     strip_byte_order_mark,
 )
-from roadlens.schemas import LAYOUT_BY_KIND, LAYOUTS
+from roadlens.schemas import LAYOUTS
 
 
 def route_by_arity(lines: DataFrame) -> DataFrame:
@@ -87,8 +87,3 @@ def header_names(lines: DataFrame) -> DataFrame:
         .otherwise(F.col("column_name")),
     )
     return checked.select("record_kind", "position", "raw_name", "column_name").distinct()
-
-
-def expected_column_name(kind: str, position: int) -> str:
-    """Column name of ``kind``'s table at ``position``."""
-    return LAYOUT_BY_KIND[kind].columns[position]

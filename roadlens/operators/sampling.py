@@ -48,12 +48,6 @@ def with_key_side(df: DataFrame, fraction: float = 0.75, seed: int = 1, key: str
     return df.withColumn(name, key_side(key, fraction, seed))
 
 
-def rows_per_key(df: DataFrame, fraction: float = 0.75, seed: int = 1, key: str = KEY) -> DataFrame:
-    """One row per distinct key with its side and its number of rows."""
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(key, key_side(key, fraction, seed).alias("split"), "n_rows"))
-
-
 def row_unit_hash(seed: int, *cols: str) -> Column:
     """A number in [0, 1) from a seeded 64-bit xxHash of the row's columns (JVM-native, cheap)."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit(0xFFFFFFFF))

@@ -59,14 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make RDD/DataFrame ``checkpoint()`` write below the shared folder, and return that folder."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(posixpath.join(root, "rdd"))
-    return root
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """Path of a job output below the shared folder, e.g. ``work_path(spark, "extract", "accidents")``."""
     return posixpath.join(checkpoint_root(spark), "roadlens", *parts)
