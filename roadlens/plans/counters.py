@@ -27,8 +27,8 @@ def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(keys, totals_of(incs))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the jobs above return.
+# DuckDB SQL stating what the jobs above return, over the same tables registered as
+# views under their names. Tests compare each job with its statement.
 
 COUNTER_TOTALS_SQL = (
     "SELECT counter_key, CAST(sum(amount) AS BIGINT) AS total FROM "

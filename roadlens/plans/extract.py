@@ -114,8 +114,8 @@ def extract_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_names(extract_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the jobs above return.
+# DuckDB SQL stating what the jobs above return, over the same tables registered as
+# views under their names. Tests compare each job with its statement.
 
 _LINES = f"(SELECT *, {sql.FIELDS} AS f FROM extract_lines)"
 

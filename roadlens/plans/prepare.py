@@ -70,8 +70,8 @@ def append_accident_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_rows(extract.select(*cols), feed.select(*cols))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the jobs above return.
+# DuckDB SQL stating what the jobs above return, over the same tables registered as
+# views under their names. Tests compare each job with its statement.
 
 _EXTRACT = {lay.kind: sql.parsed("extract_lines", lay) for lay in LAYOUTS}
 

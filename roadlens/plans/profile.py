@@ -131,8 +131,8 @@ def accident_pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.pair_distributions(joint, PROFILE_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the jobs above return.
+# DuckDB SQL stating what the jobs above return, over the same tables registered as
+# views under their names. Tests compare each job with its statement.
 
 
 def _numeric(columns: tuple[str, ...], start: int = 0) -> list[str]:

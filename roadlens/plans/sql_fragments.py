@@ -1,9 +1,9 @@
-"""DuckDB SQL fragments for the reference queries that state what the jobs return.
+"""DuckDB SQL fragments for the statements of what the jobs return.
 
-The reference SQL runs over the same Parquet tables registered as views. These
-helpers spell the line rules (split at every comma, strict 32-bit integers, field
-count decides the kind) and the key-hash split once, so each job's reference
-query can be written beside the job from the record layouts.
+The statements run over the same Parquet tables registered as views. These helpers
+spell the line rules (split at every comma, strict 32-bit integers, field count
+decides the kind) and the key-hash split once, so each job's statement can be
+written beside the job from the record layouts.
 """
 
 from __future__ import annotations

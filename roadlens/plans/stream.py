@@ -93,8 +93,8 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating the
-# final results of the jobs above: a stream that has read the whole feed equals the
+# DuckDB SQL stating the final results of the jobs above, over the same tables
+# registered as views under their names: a stream that has read the whole feed equals the
 # batch computation over the extract plus the de-duplicated feed.
 
 _FEED = "(SELECT DISTINCT line_id, value FROM feed_lines)"

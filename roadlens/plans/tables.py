@@ -111,8 +111,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred_types(back)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the jobs above return.
+# DuckDB SQL stating what the jobs above return, over the same tables registered as
+# views under their names. Tests compare each job with its statement.
 
 SEVERITY_JOIN_SQL = sql.joined("accident_records", "vehicle_records", "casualty_records")
 

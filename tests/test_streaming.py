@@ -16,7 +16,7 @@ from roadlens.streaming.sinks import StreamCounter
 TABLES = ("extract_lines", "feed_lines")
 
 
-def reference(small_dir, sql):
+def batch_result(small_dir, sql):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
@@ -50,11 +50,11 @@ def rows(df):
 def test_stream_equals_batch_in_any_order(spark, small_dir, scratch, order):
     land_parts(small_dir, f"{scratch}/feed", order)
     store = run(spark, f"{scratch}/tables", f"{scratch}/feed", small_dir, f"{scratch}/ckpt")
-    assert rows(store.table_sizes()) == reference(small_dir, S.INGEST_TABLE_SIZES_SQL)
-    assert rows(store.joined()) == reference(small_dir, S.STREAM_JOIN_SQL)
-    assert rows(store.sizes()) == reference(small_dir, S.STREAM_SIZES_SQL)
-    assert rows(store.feed_routes()) == reference(small_dir, S.FEED_ROUTES_SQL)
-    assert rows(store.training_counts()) == reference(small_dir, S.TRAINING_COUNTS_SQL)
+    assert rows(store.table_sizes()) == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
+    assert rows(store.joined()) == batch_result(small_dir, S.STREAM_JOIN_SQL)
+    assert rows(store.sizes()) == batch_result(small_dir, S.STREAM_SIZES_SQL)
+    assert rows(store.feed_routes()) == batch_result(small_dir, S.FEED_ROUTES_SQL)
+    assert rows(store.training_counts()) == batch_result(small_dir, S.TRAINING_COUNTS_SQL)
 
 
 def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
@@ -64,10 +64,10 @@ def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
     # The query stopped; a new file lands and the job is started again.
     land_parts(small_dir, feed, (2,))
     store = run(spark, f"{scratch}/tables", feed, small_dir, f"{scratch}/ckpt")
-    assert rows(store.table_sizes()) == reference(small_dir, S.INGEST_TABLE_SIZES_SQL)
+    assert rows(store.table_sizes()) == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
     # Starting once more with nothing new changes nothing.
     store = run(spark, f"{scratch}/tables", feed, small_dir, f"{scratch}/ckpt")
-    assert rows(store.joined()) == reference(small_dir, S.STREAM_JOIN_SQL)
+    assert rows(store.joined()) == batch_result(small_dir, S.STREAM_JOIN_SQL)
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
@@ -78,7 +78,7 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     before = rows(store.table_sizes())
     store.process_batch(feed, 0)
     store.bootstrap(extract_lines(spark, small_dir))
-    assert rows(store.table_sizes()) == before == reference(small_dir, S.INGEST_TABLE_SIZES_SQL)
+    assert rows(store.table_sizes()) == before == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
 
 
 def test_stream_counter_survives_restart(spark, small_dir, scratch):
@@ -89,7 +89,7 @@ def test_stream_counter_survives_restart(spark, small_dir, scratch):
     land_parts(small_dir, feed, (2, 0))
     counter = StreamCounter(spark, f"{scratch}/counter")
     counter.start(read_feed_files(spark, feed, max_files_per_trigger=1), f"{scratch}/ckpt")
-    assert rows(counter.totals()) == reference(small_dir, S.STREAM_COUNTER_SQL)
+    assert rows(counter.totals()) == batch_result(small_dir, S.STREAM_COUNTER_SQL)
 
 
 def test_message_values_decode_byte_for_byte(spark):
