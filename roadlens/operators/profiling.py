@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from roadlens.session import ensure_checkpoint_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
@@ -46,28 +49,117 @@ def _q(name: str) -> str:
     return "'" + name.replace("'", "\\'") + "'"
 
 
+# Largest number of distinct values of one column whose quartiles are merged in one task.
+DISTINCT_LIMIT = 1_000_000
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, v, c): how often each non-missing value occurs in each column.
+
+    Rows are unpivoted and counted with map-side combining, so a coded column
+    shrinks to a handful of rows per task before anything is shuffled.
+    """
+    stack = ", ".join(f"{_q(c)}, CAST(`{c}` AS DOUBLE)" for c in columns)
+    long = df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, v)")
+    return (long.where(F.col("v").isNotNull() & ~F.isnan("v"))
+            .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
+
+
+def _rank_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles from value counts, without one task per column.
+
+    The counts are range-partitioned by (column, value) and checkpointed, which fixes
+    each row's partition. Per-partition totals (partitions x columns rows) give each
+    partition's starting rank; a running sum inside each partition then gives every
+    value's rank interval, and the values at the two ranks around each quantile are
+    picked out with a join against one small row per (column, quantile).
+    """
+    spark = counts.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (counts.repartitionByRange(parts, "column_name", "v")
+              .withColumn("pid", F.spark_partition_id()).checkpoint())
+    totals = ranged.groupBy("column_name", "pid").agg(F.sum("c").alias("pc"))
+    before = Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column_name", "pid", F.coalesce(F.sum("pc").over(before), F.lit(0)).alias("off"))
+    inside = Window.partitionBy("column_name", "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = (ranged.join(F.broadcast(offsets), ["column_name", "pid"])
+             .select("column_name", "v", (F.col("off") + F.sum("c").over(inside)).alias("end"), "c"))
+    n = totals.groupBy("column_name").agg(F.sum("pc").alias("n"))
+    targets = n.select("column_name", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"), "n")
+    h = (F.col("n") - 1) * F.col("p")
+    targets = targets.select("column_name", "p", F.floor(h).alias("lo"), F.ceil(h).alias("hi"),
+                             (h - F.floor(h)).alias("frac"))
+    start = F.col("end") - F.col("c")
+    hit_lo = (start <= F.col("lo")) & (F.col("lo") < F.col("end"))
+    hit_hi = (start <= F.col("hi")) & (F.col("hi") < F.col("end"))
+    picked = ranks.join(F.broadcast(targets), "column_name").where(hit_lo | hit_hi)
+    return (picked.groupBy("column_name", "p")
+            .agg(F.max(F.when(hit_lo, F.col("v"))).alias("v_lo"), F.max(F.when(hit_hi, F.col("v"))).alias("v_hi"),
+                 F.first("frac").alias("frac"))
+            .select("column_name", "p",
+                    (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q")))
+
+
+def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES,
+                    distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
+    """(column_name, p, q): exact quantiles with linear interpolation from value counts.
+
+    Columns with at most ``distinct_limit`` distinct values merge their counts in one
+    task per column; the others take the distributed rank route, so no task ever holds
+    an unbounded set of values.
+    """
+    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()
+    small = [r.column_name for r in distinct if r.d <= distinct_limit]
+    large = [r.column_name for r in distinct if r.d > distinct_limit]
+    parts = []
+    if small:
+        pct = F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs]), F.col("c"))
+        merged = (counts.where(F.col("column_name").isin(small)).groupBy("column_name")
+                  .agg(pct.alias("qs")))
+        parts.append(merged.select("column_name", F.posexplode("qs").alias("i", "q"))
+                     .select("column_name", F.element_at(F.array(*[F.lit(p) for p in probs]),
+                                                         F.col("i") + 1).alias("p"), "q"))
+    if large:
+        parts.append(_rank_quantiles(counts.where(F.col("column_name").isin(large)), probs))
+    if not parts:
+        return counts.sparkSession.createDataFrame([], "column_name string, p double, q double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False,
-             accuracy: int = 10000) -> DataFrame:
+             accuracy: int = 10000, distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
     """Per numeric column: n, mean, sample std, min, quartiles (linear interpolation), max.
 
-    One aggregation pass over the table. Exact quartiles keep a map of distinct values
-    per column and task (bounded by the column's distinct values, not by its rows);
-    ``approximate=True`` uses fixed-size quantile sketches instead, with rank error
-    at most n / ``accuracy``.
+    Count, mean, deviation and range come from one code-generated aggregation pass.
+    Exact quartiles come from value counts (:func:`exact_quantiles`): bounded per task
+    whatever the data size. ``approximate=True`` uses fixed-size quantile sketches
+    instead, in the same pass, with rank error at most n / ``accuracy``.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
         v = _present(df, c)
-        q = (F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approximate
-             else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 q.alias(f"q{i}"), F.max(v).alias(f"max{i}")]
+                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+        if approximate:
+            aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
-    rows = [(_q(c), f"n{i}", f"mean{i}", f"std{i}", f"min{i}",
-             f"q{i}[0]", f"q{i}[1]", f"q{i}[2]", f"max{i}") for i, c in enumerate(cols)]
-    out = _stack(wide, rows, "column_name, n, mean, std, min, p25, p50, p75, max")
+    if approximate:
+        rows = [(_q(c), f"n{i}", f"mean{i}", f"std{i}", f"min{i}",
+                 f"q{i}[0]", f"q{i}[1]", f"q{i}[2]", f"max{i}") for i, c in enumerate(cols)]
+        out = _stack(wide, rows, "column_name, n, mean, std, min, p25, p50, p75, max")
+    else:
+        rows = [(_q(c), f"n{i}", f"mean{i}", f"std{i}", f"min{i}", f"max{i}") for i, c in enumerate(cols)]
+        moments = _stack(wide, rows, "column_name, n, mean, std, min, max")
+        qs = exact_quantiles(value_counts(df, cols), QUARTILES, distinct_limit)
+        pivot = qs.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name)
+                                                for p, name in zip(QUARTILES, ("p25", "p50", "p75"))])
+        out = moments.join(pivot, "column_name", "left")
     return out.select(
         "column_name", F.col("n").cast("bigint").alias("n"),
         *[F.col(s).cast("double").alias(s) for s in DESCRIBE_STATS[1:]],

@@ -79,3 +79,13 @@ def run_jobs(*jobs: Callable[[], T], max_workers: int | None = None) -> list[T]:
     with ThreadPoolExecutor(max_workers=max_workers or len(jobs)) as pool:
         futures = [pool.submit(wrap(job)) for job in jobs]
         return [f.result() for f in futures]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared folder; return the folder in use."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = posixpath.join(checkpoint_root(spark), "rdd")
+    spark.sparkContext.setCheckpointDir(path)
+    return path

@@ -75,3 +75,14 @@ def test_approximate_quartiles_are_values_near_the_rank(spark, small_dir):
             lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right") - 1
             target = q * (n - 1)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_distributed_quantiles_equal_merged_ones(spark, small_dir):
+    df = vehicle_records(spark, small_dir)
+    cols = profiling.numeric_columns(df)
+    counts = profiling.value_counts(df, cols)
+    merged = {(r.column_name, r.p): r.q for r in profiling.exact_quantiles(counts).collect()}
+    ranked = {(r.column_name, r.p): r.q for r in profiling.exact_quantiles(counts, distinct_limit=0).collect()}
+    assert merged.keys() == ranked.keys()
+    for k, v in merged.items():
+        assert ranked[k] == pytest.approx(v, abs=1e-9)
