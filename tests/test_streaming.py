@@ -99,3 +99,9 @@ def test_message_values_decode_byte_for_byte(spark):
                                   zip(["t1", "t2", "t3"], texts)], "topic string, value binary")
     got = decode_messages(msgs, "t1, t2").collect()
     assert sorted(r.value for r in got) == sorted(texts[:2])
+
+
+def test_archived_lines_equal_the_feed(spark, small_dir):
+    got = rows(S.stream_lines(spark, small_dir))
+    want = rows(spark.read.parquet(f"{small_dir}/feed_lines.parquet").select("line_id", "received_at", "value"))
+    assert got == want
