@@ -7,10 +7,12 @@ driver or a single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,16 +105,20 @@ def _rank_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
 
 
 def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES,
-                    distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
+                    distinct_limit: int = DISTINCT_LIMIT,
+                    distinct: dict[str, int] | None = None) -> DataFrame:
     """(column_name, p, q): exact quantiles with linear interpolation from value counts.
 
     Columns with at most ``distinct_limit`` distinct values merge their counts in one
     task per column; the others take the distributed rank route, so no task ever holds
-    an unbounded set of values.
+    an unbounded set of values. ``distinct`` may pass the distinct-value count per
+    column when the caller already has it.
     """
-    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()
-    small = [r.column_name for r in distinct if r.d <= distinct_limit]
-    large = [r.column_name for r in distinct if r.d > distinct_limit]
+    if distinct is None:
+        distinct = {r.column_name: r.d for r in
+                    counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()}
+    small = [c for c, d in distinct.items() if d <= distinct_limit]
+    large = [c for c, d in distinct.items() if d > distinct_limit]
     parts = []
     if small:
         pct = F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs]), F.col("c"))
@@ -131,39 +137,61 @@ def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES,
     return out
 
 
+DESCRIBE_SCHEMA = ("column_name string, n bigint, mean double, std double, min double, p25 double, "
+                   "p50 double, p75 double, max double")
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False,
              accuracy: int = 10000, distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
     """Per numeric column: n, mean, sample std, min, quartiles (linear interpolation), max.
 
-    Count, mean, deviation and range come from one code-generated aggregation pass.
-    Exact quartiles come from value counts (:func:`exact_quantiles`): bounded per task
-    whatever the data size. ``approximate=True`` uses fixed-size quantile sketches
-    instead, in the same pass, with rank error at most n / ``accuracy``.
+    Exact statistics read the rows once, into value counts per (column, value) with
+    map-side combining; the moments, the range and the quartiles
+    (:func:`exact_quantiles`) are then aggregates of that much smaller table, and the
+    result (one row per column) is assembled on the driver. ``approximate=True``
+    instead computes everything in one pass over the rows, quartiles from fixed-size
+    sketches with rank error at most n / ``accuracy``.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _present(df, c)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
-        if approximate:
-            aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q{i}"))
-    wide = df.agg(*aggs)
     if approximate:
+        aggs = []
+        for i, c in enumerate(cols):
+            v = _present(df, c)
+            aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
+                     F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
+                     F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q{i}"),
+                     F.max(v).alias(f"max{i}")]
         rows = [(_q(c), f"n{i}", f"mean{i}", f"std{i}", f"min{i}",
                  f"q{i}[0]", f"q{i}[1]", f"q{i}[2]", f"max{i}") for i, c in enumerate(cols)]
-        out = _stack(wide, rows, "column_name, n, mean, std, min, p25, p50, p75, max")
-    else:
-        rows = [(_q(c), f"n{i}", f"mean{i}", f"std{i}", f"min{i}", f"max{i}") for i, c in enumerate(cols)]
-        moments = _stack(wide, rows, "column_name, n, mean, std, min, max")
-        qs = exact_quantiles(value_counts(df, cols), QUARTILES, distinct_limit)
-        pivot = qs.groupBy("column_name").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name)
-                                                for p, name in zip(QUARTILES, ("p25", "p50", "p75"))])
-        out = moments.join(pivot, "column_name", "left")
-    return out.select(
-        "column_name", F.col("n").cast("bigint").alias("n"),
-        *[F.col(s).cast("double").alias(s) for s in DESCRIBE_STATS[1:]],
-    )
+        out = _stack(df.agg(*aggs), rows, "column_name, n, mean, std, min, p25, p50, p75, max")
+        return out.select("column_name", F.col("n").cast("bigint").alias("n"),
+                          *[F.col(s).cast("double").alias(s) for s in DESCRIBE_STATS[1:]])
+
+    spark = df.sparkSession
+    counts = value_counts(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = {r.column_name: r for r in counts.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("d"), F.sum("c").alias("n"), F.sum(F.col("v") * F.col("c")).alias("sv"),
+            F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+        means = spark.createDataFrame([(c, r.sv / r.n) for c, r in first.items()] or [("", 0.0)],
+                                      "column_name string, mean double")
+        # Sum of squared deviations from the exact mean: a second pass, over the counts only.
+        ss = {r.column_name: r.ss for r in counts.join(F.broadcast(means), "column_name")
+              .groupBy("column_name").agg(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2).alias("ss"))
+              .collect()}
+        quart = {(r.column_name, r.p): r.q for r in
+                 exact_quantiles(counts, QUARTILES, distinct_limit, {c: r.d for c, r in first.items()}).collect()}
+    finally:
+        counts.unpersist()
+    rows = []
+    for c in cols:
+        r = first.get(c)
+        if r is None:
+            rows.append((c, 0, None, None, None, None, None, None, None))
+            continue
+        std = math.sqrt(ss[c] / (r.n - 1)) if r.n > 1 else None
+        rows.append((c, int(r.n), r.sv / r.n, std, r.lo, *[quart.get((c, p)) for p in QUARTILES], r.hi))
+    return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
 def null_map(df: DataFrame, band: str = "all") -> DataFrame:
