@@ -353,3 +353,22 @@ def profile_long(df: DataFrame, corr_start: int = 2) -> DataFrame:
     corr = cr.selectExpr("'corr' AS section", "column_a", "column_b", "'r' AS statistic",
                          "r AS value")
     return desc.unionByName(nulls).unionByName(corr)
+
+
+def severity_by_condition(df: DataFrame, conditions: Sequence[str], severity: str = "accident_severity") -> DataFrame:
+    """Accidents per value of each condition column, split by severity (1 fatal, 2 serious, 3 slight).
+
+    One pass: the condition columns are unpivoted and counted with map-side combining,
+    so a hot value is pre-aggregated in every task. NULL is a value of its own.
+    """
+    stack = ", ".join(f"{_q(c)}, CAST(`{c}` AS INT)" for c in conditions)
+    long = df.selectExpr(f"stack({len(conditions)}, {stack}) AS (condition, value)", f"`{severity}` AS s")
+    sev = F.col("s")
+    return (long.groupBy("condition", "value")
+            .agg(F.count(F.lit(1)).alias("n_accidents"),
+                 F.count(F.when(sev == 1, 1)).alias("n_fatal"),
+                 F.count(F.when(sev == 2, 1)).alias("n_serious"),
+                 F.count(F.when(sev == 3, 1)).alias("n_slight"))
+            .select("condition", "value", "n_accidents", "n_fatal", "n_serious", "n_slight",
+                    ((F.col("n_fatal") + F.col("n_serious")) / F.col("n_accidents")).alias("severe_share")))
+

@@ -19,6 +19,7 @@ from roadlens.schemas import (
     ANALYSIS_TEXT_COLUMNS,
     CASUALTY_COLUMNS,
     PROFILE_COLUMNS,
+    SEVERITY_STUDY,
     VEHICLE_COLUMNS,
 )
 from roadlens.session import run_jobs, work_path
@@ -131,6 +132,11 @@ def accident_pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.pair_distributions(joint, PROFILE_COLUMNS)
 
 
+def severity_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and their severity mix per value of each coded road and weather condition."""
+    return profiling.severity_by_condition(accident_records(spark, data_dir), SEVERITY_STUDY.features)
+
+
 # DuckDB SQL stating what the jobs above return, over the same tables registered as
 # views under their names. Tests compare each job with its statement.
 
@@ -214,3 +220,11 @@ CORRELATE_CASUALTIES_SQL = _corr_sql("casualty_records", CASUALTY_COLUMNS)
 PROFILE_ACCIDENTS_SQL = _profile_sql("accident_records", ACCIDENT_COLUMNS)
 PROFILE_VEHICLES_SQL = _profile_sql("vehicle_records", VEHICLE_COLUMNS)
 PROFILE_CASUALTIES_SQL = _profile_sql("casualty_records", CASUALTY_COLUMNS)
+
+SEVERITY_BY_CONDITIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS condition, CAST({c} AS INTEGER) AS value, CAST(count(*) AS BIGINT) AS n_accidents, "
+    "CAST(count(*) FILTER (WHERE accident_severity = 1) AS BIGINT) AS n_fatal, "
+    "CAST(count(*) FILTER (WHERE accident_severity = 2) AS BIGINT) AS n_serious, "
+    "CAST(count(*) FILTER (WHERE accident_severity = 3) AS BIGINT) AS n_slight, "
+    "count(*) FILTER (WHERE accident_severity IN (1, 2)) / count(*) AS severe_share "
+    f"FROM accident_records GROUP BY {c}" for c in SEVERITY_STUDY.features)
