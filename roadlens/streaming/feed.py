@@ -14,6 +14,21 @@ from roadlens.sources.tables import FEED_LINES_SCHEMA
 
 TRIGGER_INTERVAL = "5 seconds"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk rather than in executor memory.
+
+    The feed jobs remember every line id they have seen, so their state grows with the
+    feed. Applies to queries started afterwards (a restarted query keeps the store its
+    checkpoint was made with); a provider chosen explicitly by the caller is left alone.
+    """
+    if spark.conf.get(STATE_STORE_CONF, IN_MEMORY_STATE_STORE) == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+
 
 def read_feed_files(spark: SparkSession, path: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:

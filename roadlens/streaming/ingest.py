@@ -196,8 +196,9 @@ class FeedStore:
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str = "5 seconds"):
         """Run the ingest over a feed stream; returns the streaming query."""
-        from roadlens.streaming.feed import run_to_end
+        from roadlens.streaming.feed import run_to_end, use_disk_state_store
 
+        use_disk_state_store(self.spark)
         deduped = feed.select("line_id", "value").dropDuplicates(["line_id"])
         writer = deduped.writeStream.foreachBatch(self.process_batch)
         return run_to_end(writer, checkpoint, available_now, interval)

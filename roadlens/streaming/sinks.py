@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 from roadlens.schemas import ACCIDENT
 from roadlens.sources.lines import parse_records, route_lines
-from roadlens.streaming.feed import run_to_end
+from roadlens.streaming.feed import run_to_end, use_disk_state_store
 
 SNAPSHOT = "snapshot"
 SLOT = "slot"
@@ -52,6 +52,7 @@ class StreamCounter:
          .partitionBy(SLOT).parquet(self.path))
 
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True):
+        use_disk_state_store(self.spark)
         counts = (road_speed_keys(feed.select("line_id", "value").dropDuplicates(["line_id"]))
                   .groupBy("counter_key").agg(F.count(F.lit(1)).alias("total")))
         writer = counts.writeStream.outputMode("complete").foreachBatch(self._write)
