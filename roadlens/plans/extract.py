@@ -1,8 +1,8 @@
 """Jobs over the positional extract: load it into typed tables and check its lines.
 
-``load_extract`` is the loading job: one map-only pass per output turns lines into
-typed accident, vehicle and casualty tables and a rejects table, each written with
-an explicit schema and replaced (never appended to) on a rerun.
+``load_extract`` is the loading job: one map-only pass turns lines into typed
+accident, vehicle and casualty tables and a rejects table (partitions of one
+written table), with an explicit schema, replaced (never appended to) on a rerun.
 """
 
 from __future__ import annotations
@@ -20,58 +20,67 @@ from roadlens.operators.routing import (
 )
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, CASUALTY, LAYOUTS, TABLE_BY_KIND, VEHICLE
-from roadlens.session import run_jobs, work_path
-from roadlens.sources.lines import parse_records, rejected_lines
+from roadlens.session import work_path
+from roadlens.sources.lines import (
+    OUTCOME,
+    REJECTED,
+    parse_records,
+    records_of,
+    rejected_lines,
+    rejects_of,
+    routed_records,
+)
 from roadlens.sources.tables import extract_lines
 
 REJECTS = "rejects"
 PROVENANCE = ("line_id", "file_name")
+RECORDS = "records"
 
 
-def load_extract(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the typed record tables and the rejects of ``lines`` below ``out_dir``.
+def load_extract(lines: DataFrame, out_dir: str) -> str:
+    """Write every line of ``lines``, typed by its own layout, below ``out_dir``; return the path.
 
-    Returns the path of each written table by name ('accidents', 'vehicles',
-    'casualties', 'rejects'). Typed tables keep ``line_id`` and ``file_name`` in front
-    of the record fields.
+    One scan and one split of every line produce all outputs: the table is partitioned
+    by outcome, so the typed accidents, vehicles and casualties and the rejected lines
+    are its partitions (see :func:`extract_tables`). The schema is explicit, and a rerun
+    replaces the table.
     """
-    src = lines.select("line_id", "file_name", "line_no", "value")
-    outputs = {TABLE_BY_KIND[layout.kind]: parse_records(src, layout, keep=PROVENANCE) for layout in LAYOUTS}
-    outputs[REJECTS] = rejected_lines(src)
-    paths = {name: posixpath.join(out_dir, name) for name in outputs}
+    path = posixpath.join(out_dir, RECORDS)
+    (routed_records(lines.select("line_id", "file_name", "line_no", "value"))
+     .write.mode("overwrite").partitionBy(OUTCOME).parquet(path))
+    return path
+
 
-    def writer(name: str):
-        return lambda: outputs[name].write.mode("overwrite").parquet(paths[name])
+def extract_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The typed record tables ('accidents', 'vehicles', 'casualties') and 'rejects' of a load.
 
-    run_jobs(*[writer(name) for name in outputs])
-    return paths
+    Each reads only its own partition and its own columns; typed tables keep
+    ``line_id`` and ``file_name`` in front of the record fields.
+    """
+    routed = spark.read.parquet(path)
+    tables = {TABLE_BY_KIND[lay.kind]: records_of(routed, lay, keep=PROVENANCE) for lay in LAYOUTS}
+    tables[REJECTS] = rejects_of(routed)
+    return tables
 
 
-def file_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def file_report(spark: SparkSession, path: str) -> DataFrame:
     """Per file: all lines, accepted lines of each kind and rejected lines by reason.
 
-    Built from the written outputs (their ``file_name`` column only), so the counts
-    describe exactly what was stored.
+    Built from the written table (its ``file_name``, outcome and reason only), so the
+    counts describe exactly what was stored.
     """
-    parts = []
-    for layout in LAYOUTS:
-        name = TABLE_BY_KIND[layout.kind]
-        parts.append(spark.read.parquet(paths[name]).select("file_name", F.lit(f"n_{name}").alias("outcome")))
-    parts.append(spark.read.parquet(paths[REJECTS])
-                 .select("file_name", F.concat(F.lit("n_"), F.col("reason")).alias("outcome")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    outcomes = ["n_accidents", "n_vehicles", "n_casualties", "n_field_count", "n_bad_integer"]
-    return (stacked.groupBy("file_name")
+    routed = spark.read.parquet(path)
+    outcome = F.when(F.col(OUTCOME) == REJECTED, F.col("reason")).otherwise(F.col(OUTCOME))
+    names = {"accident": "n_accidents", "vehicle": "n_vehicles", "casualty": "n_casualties",
+             "field_count": "n_field_count", "bad_integer": "n_bad_integer"}
+    return (routed.select("file_name", outcome.alias("o")).groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 *[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in outcomes]))
+                 *[F.count(F.when(F.col("o") == k, 1)).alias(n) for k, n in names.items()]))
 
 
 def extract_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the positional extract into typed tables and rejects, and report per file."""
-    paths = load_extract(extract_lines(spark, data_dir), work_path(spark, "extract"))
-    return file_report(spark, paths)
+    return file_report(spark, load_extract(extract_lines(spark, data_dir), work_path(spark, "extract")))
 
 
 def accident_lines(spark: SparkSession, data_dir: str) -> DataFrame:

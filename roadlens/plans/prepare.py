@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.operators.joins import join_severity
 from roadlens.operators.rows import append_rows
 from roadlens.operators.sampling import with_key_side
-from roadlens.plans.extract import load_extract
+from roadlens.plans.extract import extract_tables, load_extract
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, LAYOUTS
 from roadlens.session import run_jobs, work_path
@@ -30,10 +30,8 @@ SPLIT_SEED = 1
 def prepare_sets(spark: SparkSession, lines: DataFrame, out_dir: str,
                  fraction: float = SPLIT_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
     """Load, join and split; returns the four set sizes read from the stored sets."""
-    paths = load_extract(lines, posixpath.join(out_dir, "typed"))
-    acc = spark.read.parquet(paths["accidents"])
-    veh = spark.read.parquet(paths["vehicles"])
-    cas = spark.read.parquet(paths["casualties"])
+    typed = extract_tables(spark, load_extract(lines, posixpath.join(out_dir, "typed")))
+    acc, veh, cas = typed["accidents"], typed["vehicles"], typed["casualties"]
     joined_path = posixpath.join(out_dir, "joined")
     acc_path = posixpath.join(out_dir, "accident_sets")
     run_jobs(

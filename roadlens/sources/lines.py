@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.fields import (
     accepted,
+    accepted_sql,
     field_count,
     record_kind,
     reject_reason,
     split_fields,
+    strict_int_sql,
     typed_fields,
 )
-from roadlens.schemas import RecordLayout
+from roadlens.schemas import LAYOUTS, RecordLayout
 
 FIELDS = "_fields"
 
@@ -74,3 +76,50 @@ def rejected_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_n
     f = with_fields(lines, value).withColumn("reason", reject_reason(FIELDS))
     return f.where(F.col("reason").isNotNull()).select(*keep, value, "reason")
 
+
+OUTCOME = "outcome"
+REJECTED = "rejected"
+
+
+def routed_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "line_no"),
+                   value: str = "value") -> DataFrame:
+    """Every line once, typed by its own layout: one pass for all record kinds and rejects.
+
+    ``outcome`` is the record kind of an accepted line or 'rejected'. The fields of
+    every layout are columns (shared names such as ``accident_index`` once), filled
+    only for lines of that kind; a rejected line keeps its ``value`` and ``reason``.
+    Written partitioned by ``outcome``, this gives each kind's typed table and the
+    rejects from a single scan and a single split of every line.
+    """
+    f = with_fields(lines, value)
+    kind = ("CASE " + " ".join(f"WHEN {accepted_sql(FIELDS, lay)} THEN '{lay.kind}'" for lay in LAYOUTS)
+            + f" ELSE '{REJECTED}' END")
+    routed = f.select("*", F.expr(kind).alias(OUTCOME))
+    fields: dict[str, list[tuple[RecordLayout, int]]] = {}
+    for lay in LAYOUTS:
+        for i, name in enumerate(lay.columns):
+            fields.setdefault(name, []).append((lay, i))
+    cols = [F.col(c) for c in keep]
+    for name, where in fields.items():
+        cases = " ".join(
+            f"WHEN {OUTCOME} = '{lay.kind}' THEN "
+            f"{strict_int_sql(f'get({FIELDS}, {i})') if i in lay.int_positions else f'get({FIELDS}, {i})'}"
+            for lay, i in where)
+        dtype = "INT" if where[0][1] in where[0][0].int_positions else "STRING"
+        cols.append(F.expr(f"CAST(CASE {cases} END AS {dtype})").alias(name))
+    reason = reject_reason(FIELDS)
+    cols += [F.when(F.col(OUTCOME) == REJECTED, F.col(value)).alias(value),
+             F.when(F.col(OUTCOME) == REJECTED, reason).alias("reason"), F.col(OUTCOME)]
+    return routed.select(*cols)
+
+
+def records_of(routed: DataFrame, layout: RecordLayout, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The typed records of one kind from a routed table (partition and column pruned)."""
+    return routed.where(F.col(OUTCOME) == layout.kind).select(*keep, *layout.columns)
+
+
+def rejects_of(routed: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "line_no"),
+               value: str = "value") -> DataFrame:
+    """The rejected lines of a routed table with their reason."""
+    return routed.where(F.col(OUTCOME) == REJECTED).select(*keep, value, "reason")
+

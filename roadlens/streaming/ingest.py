@@ -1,11 +1,12 @@
 """Growing the record tables, their severity join and the set sizes from the mixed feed.
 
 The stored tables start from the positional extract (stored as batch -1) and gain
-one partition per micro-batch of the feed:
+partitions per micro-batch of the feed:
 
-* ``accidents``, ``vehicles``, ``casualties``: typed records with ``line_id`` and
-  ``origin`` ('extract' or 'feed');
-* ``rejects``: lines that fit no layout, with the reason;
+* ``records``: every line once, routed and typed in a single pass and partitioned by
+  outcome and batch; its partitions are the ``accidents``, ``vehicles`` and
+  ``casualties`` tables (typed records with ``line_id`` and ``origin``, 'extract' or
+  'feed') and the ``rejects`` (lines that fit no layout, with the reason);
 * ``joined``: the rows of the accident severity join that the batch completes;
 * ``sizes``: the batch's additions to the train/test set sizes.
 
@@ -35,9 +36,10 @@ from roadlens.operators.joins import join_severity, split_sizes
 from roadlens.operators.sampling import key_side
 from roadlens.schemas import KEY, LAYOUTS, TABLE_BY_KIND
 from roadlens.session import run_jobs
-from roadlens.sources.lines import parse_records, rejected_lines
+from roadlens.sources.lines import OUTCOME, REJECTED, routed_records
 
 EXTRACT_BATCH = -1
+RECORDS = "records"
 BATCH = "batch_id"
 ORIGIN = "origin"
 SPLIT_FRACTION = 0.75
@@ -67,13 +69,12 @@ class FeedStore:
         return posixpath.join(self.root, name)
 
     def _schema(self, name: str) -> T.StructType:
-        base = T.StructType([T.StructField("line_id", T.LongType()), T.StructField(ORIGIN, T.StringType())])
         kinds = {TABLE_BY_KIND[lay.kind]: lay for lay in LAYOUTS}
-        if name in kinds:
-            fields = base.fields + kinds[name].schema.fields
-        elif name == "rejects":
-            fields = base.fields + [T.StructField("value", T.StringType()),
-                                    T.StructField("reason", T.StringType())]
+        if name == RECORDS:
+            empty = self.spark.createDataFrame([], "line_id bigint, value string")
+            routed = routed_records(empty, keep=("line_id",)).withColumn(ORIGIN, F.lit("").cast("string"))
+            fields = [f for f in routed.schema.fields if f.name != OUTCOME]
+            fields.append(T.StructField(OUTCOME, T.StringType()))
         elif name == "joined":
             empty = {n: self.spark.createDataFrame([], kinds[n].schema) for n in kinds}
             fields = join_severity(empty["accidents"], empty["vehicles"], empty["casualties"]).schema.fields
@@ -83,37 +84,47 @@ class FeedStore:
             raise KeyError(name)
         return T.StructType(list(fields) + [T.StructField(BATCH, T.LongType())])
 
-    def read(self, name: str) -> DataFrame:
-        """A stored table with its ``batch_id`` column (empty before anything was written)."""
+    def _read_stored(self, name: str) -> DataFrame:
         try:
             return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], self._schema(name))
 
+    def read(self, name: str) -> DataFrame:
+        """A stored table with its ``batch_id`` column (empty before anything was written).
+
+        The record tables and the rejects are partitions of one routed table; each is
+        read with its own partition and columns only.
+        """
+        kinds = {TABLE_BY_KIND[lay.kind]: lay for lay in LAYOUTS}
+        if name in kinds:
+            return (self._read_stored(RECORDS).where(F.col(OUTCOME) == kinds[name].kind)
+                    .select("line_id", ORIGIN, *kinds[name].columns, BATCH))
+        if name == "rejects":
+            return (self._read_stored(RECORDS).where(F.col(OUTCOME) == REJECTED)
+                    .select("line_id", ORIGIN, "value", "reason", BATCH))
+        return self._read_stored(name)
+
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path(name)))
 
     def has_batch(self, batch_id: int) -> bool:
-        return self.read("sizes").where(F.col(BATCH) == batch_id).limit(1).count() > 0
+        return self._read_stored("sizes").where(F.col(BATCH) == batch_id).limit(1).count() > 0
 
     # ------------------------------------------------------------------ batches
 
     def _store_lines(self, lines: DataFrame, origin: str, batch_id: int) -> None:
-        """Write the batch's typed records of each kind and its rejects, as concurrent jobs."""
-        src = lines.select("line_id", "value")
-        outputs = {}
-        for layout in LAYOUTS:
-            recs = parse_records(src, layout, keep=("line_id",)).withColumn(ORIGIN, F.lit(origin))
-            outputs[TABLE_BY_KIND[layout.kind]] = recs.select("line_id", ORIGIN, *layout.columns)
-        rej = rejected_lines(src, keep=("line_id",)).withColumn(ORIGIN, F.lit(origin))
-        outputs["rejects"] = rej.select("line_id", ORIGIN, "value", "reason")
-
-        def writer(name: str):
-            return lambda: self._write(outputs[name], name, batch_id)
-
-        run_jobs(*[writer(name) for name in outputs])
+        """Write the batch's typed records of every kind and its rejects in one pass.
+
+        One routed table holds them all, partitioned by outcome and batch; only this
+        batch's partitions are replaced.
+        """
+        routed = (routed_records(lines.select("line_id", "value"), keep=("line_id",))
+                  .withColumn(ORIGIN, F.lit(origin)).withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+        (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(OUTCOME, BATCH).parquet(self.path(RECORDS)))
 
     def _sizes(self, joined_sets: DataFrame, accident_sets: DataFrame, batch_id: int) -> None:
         """Write the batch's additions to the four set sizes, computed in one job.

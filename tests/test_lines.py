@@ -6,7 +6,7 @@ All lines here are made up for the tests.
 from pyspark.sql import functions as F
 
 from roadlens.operators.routing import bad_integer_counts, field_count_profile, header_names
-from roadlens.plans.extract import file_report, load_extract
+from roadlens.plans.extract import extract_tables, file_report, load_extract
 from roadlens.schemas import ACCIDENT, ACCIDENT_COLUMNS, CASUALTY, VEHICLE
 from roadlens.sources.lines import parse_records, rejected_lines
 
@@ -77,14 +77,16 @@ def test_repeated_line_gives_repeated_records(spark):
 
 def test_load_report_adds_up(spark, scratch):
     values = [accident_line(), vehicle_line(), casualty_line(), "", accident_line(severity="x")]
-    paths = load_extract(lines_df(spark, values), scratch)
-    rep = file_report(spark, paths).first()
+    path = load_extract(lines_df(spark, values), scratch)
+    rep = file_report(spark, path).first()
     assert (rep.n_lines, rep.n_accidents, rep.n_vehicles, rep.n_casualties, rep.n_field_count,
             rep.n_bad_integer) == (5, 1, 1, 1, 1, 1)
     # Rerunning replaces the outputs instead of adding to them.
-    paths = load_extract(lines_df(spark, values), scratch)
-    assert spark.read.parquet(paths["accidents"]).count() == 1
-    typed = spark.read.parquet(paths["casualties"]).schema
+    path = load_extract(lines_df(spark, values), scratch)
+    tables = extract_tables(spark, path)
+    assert tables["accidents"].count() == 1
+    assert tables["rejects"].count() == 2
+    typed = tables["casualties"].schema
     assert typed["casualty_imd_decile"].dataType.simpleString() == "int"
     assert typed["casualty_class"].dataType.simpleString() == "string"
 
