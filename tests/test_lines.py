@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.operators.routing import bad_integer_counts, field_count_profile, header_names
 from roadlens.plans.extract import extract_tables, file_report, load_extract
 from roadlens.schemas import ACCIDENT, ACCIDENT_COLUMNS, CASUALTY, VEHICLE
-from roadlens.sources.lines import parse_records, rejected_lines
+from roadlens.sources.lines import parse_records, records_of, rejected_lines, rejects_of, routed_records
 
 
 def accident_line(key="201501000AAAA", severity="3", last="E01000001", **over):
@@ -132,3 +132,15 @@ def test_colliding_header_names_fail(spark):
 def test_nothing_but_value_is_needed(spark):
     df = lines_df(spark, [accident_line()]).select("line_id", F.col("value"))
     assert parse_records(df, ACCIDENT).count() == 1
+
+
+def test_routed_records_equal_the_per_kind_parse(spark):
+    values = [accident_line(), vehicle_line(), casualty_line(), "", accident_line(severity="x"),
+              vehicle_line(ref="2"), casualty_line(cas="2")]
+    lines = lines_df(spark, values)
+    routed = routed_records(lines)
+    for layout in (ACCIDENT, VEHICLE, CASUALTY):
+        want = sorted(map(tuple, parse_records(lines, layout).collect()))
+        got = sorted(map(tuple, records_of(routed, layout).collect()))
+        assert got == want
+    assert sorted(map(tuple, rejects_of(routed).collect())) == sorted(map(tuple, rejected_lines(lines).collect()))
