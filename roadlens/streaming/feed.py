@@ -77,15 +77,31 @@ def decode_messages(messages: DataFrame, topics: str | None = None) -> DataFrame
 
 
 def run_to_end(writer, checkpoint: str, available_now: bool = True,
-               interval: str = TRIGGER_INTERVAL):
+               interval: str = TRIGGER_INTERVAL, state_partitions: int | None = None):
     """Start a stream writer with its checkpoint; drain what is available, or run every ``interval``.
 
     With ``available_now`` the query processes everything present and stops, which
     is how a scheduled run or a test drains the feed; otherwise it runs until stopped.
+
+    A new query fixes its number of state partitions for good at its first start.
+    They default to one per core of the cluster (its default parallelism) rather than
+    the session's batch shuffle setting: every micro-batch commits every state
+    partition, so far more partitions than cores only adds commits. A restarted query
+    keeps the number its checkpoint was made with.
     """
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    q = w.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    # The query copies the session settings when it starts, so the setting is only
+    # needed around start().
+    spark.conf.set(key, str(parts))
+    try:
+        q = w.start()
+    finally:
+        spark.conf.set(key, previous)
     if available_now:
         q.awaitTermination()
     return q
