@@ -65,7 +65,10 @@ def pair_counts_by_key(accidents: DataFrame, vehicles: DataFrame, casualties: Da
     shuffles one row per key and table instead of every record, and never
     materialises the v x c fan-out of a pile-up.
     """
-    a = accidents.groupBy(KEY, "accident_severity").agg(F.count(F.lit(1)).alias("n_a"))
+    # Partitioning the accidents by key once serves both the per-(key, severity) count and
+    # the join on key; keys are nearly unique, so a map-side count would save nothing.
+    a = (accidents.select(KEY, "accident_severity").repartition(KEY)
+         .groupBy(KEY, "accident_severity").agg(F.count(F.lit(1)).alias("n_a")))
     v = key_counts(vehicles, "n_v")
     c = key_counts(casualties, "n_c")
     return (a.join(v, KEY).join(c, KEY)
