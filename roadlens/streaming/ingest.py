@@ -163,12 +163,11 @@ class FeedStore:
             self.bootstrap(extract_lines)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of de-duplicated feed lines and the join rows it completes."""
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._store_lines(batch, "feed", batch_id)
-        finally:
-            batch.unpersist()
+        """Store one micro-batch of de-duplicated feed lines and the join rows it completes.
+
+        The batch is read once, by the routed write, so it is not cached.
+        """
+        self._store_lines(batch, "feed", batch_id)
         upto = F.col(BATCH) <= batch_id
         acc, veh, cas = (self.read(n).where(upto) for n in ("accidents", "vehicles", "casualties"))
         now = F.col(BATCH) == batch_id
