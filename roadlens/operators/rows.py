@@ -17,6 +17,7 @@ def preview_rows(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
     """
     order = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in df.columns if c != key]
     top = df.orderBy(*order).limit(n)
+    # The ranking window sees only the n rows left after the limit.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *df.columns)
 
 
