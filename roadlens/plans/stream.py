@@ -30,7 +30,11 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, available_now: bool = True) -> FeedStore:
-    """Load the extract once, then grow the stored tables and join from the whole feed."""
+    """Load the extract once, then grow the stored tables and join from the whole feed.
+
+    With ``available_now=False`` the stream keeps running every five seconds; its query
+    is ``store.query`` (await or stop it there).
+    """
     tag = input_tag(table_path(data_dir, "extract_lines"), table_path(data_dir, "feed_lines"))
     root = work_path(spark, "stream", "ingest", tag)
     store = FeedStore(spark, posixpath.join(root, "tables"))

@@ -62,6 +62,7 @@ class FeedStore:
         self.root = root
         self.fraction = fraction
         self.seed = seed
+        self.query = None
 
     # ------------------------------------------------------------------ storage
 
@@ -211,7 +212,8 @@ class FeedStore:
         use_disk_state_store(self.spark)
         deduped = feed.select("line_id", "value").dropDuplicates(["line_id"])
         writer = deduped.writeStream.foreachBatch(self.process_batch)
-        return run_to_end(writer, checkpoint, available_now, interval)
+        self.query = run_to_end(writer, checkpoint, available_now, interval)
+        return self.query
 
     # ------------------------------------------------------------------ views
 
