@@ -105,3 +105,16 @@ def test_archived_lines_equal_the_feed(spark, small_dir):
     got = rows(S.stream_lines(spark, small_dir))
     want = rows(spark.read.parquet(f"{small_dir}/feed_lines.parquet").select("line_id", "received_at", "value"))
     assert got == want
+
+
+def test_continuous_trigger_processes_the_feed(spark, small_dir, scratch):
+    land_parts(small_dir, f"{scratch}/feed", (0, 1, 2))
+    store = FeedStore(spark, f"{scratch}/tables")
+    store.bootstrap_once(extract_lines(spark, small_dir))
+    store.start(read_feed_files(spark, f"{scratch}/feed", max_files_per_trigger=1), f"{scratch}/ckpt",
+                available_now=False)
+    try:
+        store.query.processAllAvailable()
+    finally:
+        store.query.stop()
+    assert rows(store.table_sizes()) == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
