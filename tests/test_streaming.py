@@ -118,3 +118,17 @@ def test_continuous_trigger_processes_the_feed(spark, small_dir, scratch):
     finally:
         store.query.stop()
     assert rows(store.table_sizes()) == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
+
+
+def test_console_preview_keeps_first_rows_of_each_batch(spark, small_dir):
+    shown = S.stream_console_preview(spark, small_dir).collect()
+    assert shown
+    per_batch = {}
+    for r in shown:
+        per_batch.setdefault(r.batch_id, []).append(r)
+    assert all(len(v) <= 5 for v in per_batch.values())
+    routes = {r[0]: (r[1], r[2]) for r in batch_result(small_dir, S.FEED_ROUTES_SQL)}
+    for r in shown:
+        kind, reason = routes[r.line_id]
+        assert r.reason == reason
+        assert r.record_kind == (kind if reason is None else r.record_kind)
