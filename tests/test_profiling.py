@@ -86,3 +86,14 @@ def test_distributed_quantiles_equal_merged_ones(spark, small_dir):
     assert merged.keys() == ranked.keys()
     for k, v in merged.items():
         assert ranked[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_describe_is_the_same_through_either_quartile_route(spark, small_dir):
+    df = vehicle_records(spark, small_dir)
+    merged = {r.column_name: r for r in profiling.describe(df).collect()}
+    ranked = {r.column_name: r for r in profiling.describe(df, distinct_limit=0).collect()}
+    assert merged.keys() == ranked.keys()
+    for name, r in merged.items():
+        for stat in ("n", "mean", "std", "min", "p25", "p50", "p75", "max"):
+            a, b = getattr(r, stat), getattr(ranked[name], stat)
+            assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9)
