@@ -273,5 +273,5 @@ def personal_data_digests(docs: DataFrame) -> DataFrame:
     """Per document the matches of each fixed pattern, a SHA-256 of them, and all spans as text."""
     found = personal_data(docs, fit_field(docs))
     joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.expr(f"size(filter(base, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
