@@ -103,14 +103,16 @@ def labelled_domain(quality: str = "quality", toxic: str = "toxic") -> Column:
 
 
 def mixed(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS, *,
-          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+          id_col: str = "doc_id", text_col: str = "text", sample: int = 5000) -> DataFrame:
     """``docs`` with the columns ``n_tokens``, ``domains`` (one probability per domain) and ``rate``.
 
-    Learns from the documents that ``labels`` covers and mixes all of them. ``docs`` must not have columns of these names.
+    Learns from at most ``sample`` of the documents that ``labels`` covers and mixes all of them. ``docs`` must not have columns of these names.
     """
     known = labels.select(F.col(id_col).alias("labelled_id"), labelled_domain().alias("domain")).where("domain is not null")
+    # Labels are sampled before their texts are looked up, so what is sent to the tasks is bounded.
+    known = F.broadcast(known.orderBy(F.xxhash64("labelled_id"), "domain").limit(sample))
     chosen = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
     chosen = chosen.join(known, F.col("own_id") == F.col("labelled_id"))
-    model = fit_domains(chosen, len(DOMAINS))
+    model = fit_domains(chosen, len(DOMAINS), sample=sample)
     rows = stored(posteriors(docs, model, len(DOMAINS), text_col), "domains")
     return with_rates(rows, list(targets)).select("row.*", "n_tokens", "domains", "rate")

@@ -4,8 +4,8 @@ Every document becomes the set of its word shingles and a short sketch of minwis
 tokens. Independent trees branch the documents: at each node a few groups of sketch
 positions are chosen, and documents that agree on such a group meet in a child node.
 Small nodes are compared exhaustively. A larger node first compares its documents with
-one pivot; those confirmed as similar to it belong together already, so only the
-others remain. If they are few they are compared with the whole node, otherwise the
+one pivot; once the confirmed links are followed, the documents of its largest component belong
+together already, so only the others remain. If they are few they are compared with the whole node, otherwise the
 node branches again. Every link that counts is confirmed on the full sets.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from roadlens.llm.words import SPACED_LOWER, Words, mix, rolling, signed, slices
 
 POSITIONS = 64
 """Minwise tokens per sketch, each kept as 16 bits."""
+BLOCK = 2048
+"""Documents of a block of a crowded node; a task holds two blocks at a time."""
 
 
 @dataclass(frozen=True)
@@ -34,14 +37,16 @@ class Trees:
     A child node is reached by agreeing on ``tokens`` sketch positions; every node offers
     ``branches`` such groups. A pair of similarity 0.8 meets in a tree with a chance of at
     least 0.96, so three trees miss about one in 20,000 of the pairs at the threshold, and
-    fewer of the closer ones. Nodes of up to ``small`` documents are compared exhaustively;
-    after ``depth`` branchings every node is.
+    fewer of the closer ones. Nodes of up to ``small`` documents are compared exhaustively,
+    and so are larger ones if at most ``loose`` documents are outside their largest component; after ``depth``
+    branchings every node is.
     """
 
     trees: int = 3
     branches: int = 5
     tokens: int = 3
     small: int = 64
+    loose: int = 4096
     depth: int = 2
 
 
@@ -140,18 +145,18 @@ def _branch(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.Reco
             children.append(child)
         take = pa.array(np.tile(at, trees.branches))
         yield pa.RecordBatch.from_arrays(
-            [signed(np.concatenate(children)), batch.column("id").take(take), batch.column("sketch").take(take)],
-            ["node", "id", "sketch"])
+            [signed(np.concatenate(children)), *(batch.column(c).take(take) for c in ("id", "own", "sketch"))],
+            ["node", "id", "own", "sketch"])
 
 
 def _least_agreement(percent: int) -> int:
-    """Equal sketch positions below which a pair can't reach the similarity, save for about one in 10**6."""
+    """Equal sketch positions below which a pair can't reach the similarity, save for about one in 10**4 at the threshold."""
     p = percent / 100
-    return max(1, int(POSITIONS * p - 5 * (POSITIONS * p * (1 - p)) ** 0.5))
+    return max(1, int(POSITIONS * p - 4 * (POSITIONS * p * (1 - p)) ** 0.5))
 
 
 def _probe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Compare each document with the few documents listed beside it; yield the promising pairs."""
+    """Compare each document with the few listed beside it; yield the promising pairs that are not connected yet."""
     for batch in batches:
         lists = batch.column("others")
         counts = np.diff(np.asarray(lists.offsets))
@@ -160,25 +165,28 @@ def _probe(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
         own, others = _tokens(batch.column("sketch")), lists.flatten()
         theirs, ids = _tokens(others.field("sketch")), np.asarray(others.field("id"))
         mine = np.asarray(batch.column("id"))
+        groups, other_groups = np.asarray(batch.column("own")), np.asarray(others.field("own"))
         row = np.repeat(np.arange(batch.num_rows), counts)
         for lo in range(0, len(row), 1 << 16):
             part = slice(lo, lo + (1 << 16))
             good = (own[row[part]] == theirs[part]).sum(axis=1) >= least
-            a, b = mine[row[part]][good], ids[part][good]
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+            good &= groups[row[part]] != other_groups[part]
+            yield pa.RecordBatch.from_arrays([pa.array(mine[row[part]][good]), pa.array(ids[part][good])], ["a", "b"])
 
 
 def _within(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Compare all documents of each small node; yield the promising pairs."""
+    """Compare all documents of each small node; yield the promising pairs that are not connected yet."""
     for batch in batches:
         members = batch.column("members")
         counts = np.diff(np.asarray(members.offsets))
         if not counts.sum():
             continue
         tokens, ids = _tokens(members.flatten().field("sketch")), np.asarray(members.flatten().field("id"))
+        own = np.asarray(members.flatten().field("own"))
         left = np.repeat(np.cumsum(counts), counts) - np.arange(len(ids))  # documents of the node from here on
         for step in range(1, int(counts.max())):
             first = np.flatnonzero(left > step)
+            first = first[own[first] != own[first + step]]
             for part in np.array_split(first, len(first) // (1 << 16) + 1):
                 good = part[(tokens[part] == tokens[part + step]).sum(axis=1) >= least]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[good]), pa.array(ids[good + step])], ["a", "b"])
@@ -188,11 +196,11 @@ def _links(rows: DataFrame, sets: DataFrame, size: int, percent: int, trees: Tre
     """Confirmed links ``(a, b)`` between different sets, enough of them to connect all that are linked."""
     least = _least_agreement(percent)
     roots = F.explode(F.array(*[F.lit(-1 - t).cast("long") for t in range(trees.trees)]))
-    nodes, document = sets.select(roots.alias("node"), "id", "sketch"), F.struct("id", "sketch")
-    links = known = rest = None
+    nodes, document = sets.select(roots.alias("node"), "id", F.col("id").alias("own"), "sketch"), F.struct("id", "own", "sketch")
+    links = known = None
     for level in range(1, trees.depth + 1):
-        children = nodes.select("node", "id", "sketch").mapInArrow(
-            lambda batches: _branch(batches, trees), "node long, id long, sketch binary")
+        children = nodes.select("node", "id", "own", "sketch").mapInArrow(
+            lambda batches: _branch(batches, trees), "node long, id long, own long, sketch binary")
         sizes = (children.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
                  .where("n > 1"))
         members = stored(children.join(sizes, "node"), "nodes")
@@ -201,27 +209,65 @@ def _links(rows: DataFrame, sets: DataFrame, size: int, percent: int, trees: Tre
                  .select("members").mapInArrow(lambda b: _within(b, least), "a long, b long"))
         pivots = large.where("id = pivot").select("node", F.array(document).alias("others")).distinct()
         found = found.unionByName(_beside(large.join(pivots, "node"), least))
-        links, known = _confirmed(rows, found if rest is None else found.unionByName(rest), links, known, size, percent)
-        # A document connected to the pivot needs no more links to the others that are.
-        loose = stored(large.join(known.toDF("id", "own"), "id", "left")
-                       .join(known.toDF("pivot", "common"), "pivot", "left")
-                       .where(F.coalesce("own", "id") != F.coalesce("common", "pivot"))
-                       .select("node", "id", "sketch"), "loose")
+        links, known = _confirmed(rows, found, links, known, size, percent)
+        # Documents of the largest component of a node need no more links to each other.
+        large = stored(large.drop("own").join(known.toDF("id", "found"), "id", "left")
+                       .select("node", "id", F.coalesce("found", "id").alias("own"), "sketch"), "crowded")
+        common = (large.groupBy("node", "own").agg(F.count("*").alias("n"))
+                  .groupBy("node").agg(F.expr("max_by(own, struct(n, own))").alias("common")))
+        loose = stored(large.join(common, "node").where("own <> common").drop("common"), "loose")
         if loose.isEmpty():
             return links
-        counts = loose.groupBy("node").agg(F.count("*").alias("n_loose"))
-        settled = counts if level == trees.depth else counts.where(F.col("n_loose") <= trees.small)
-        # The loose documents of a node are listed in portions of bounded size.
-        portion = F.pmod(F.xxhash64("id"), F.ceil(2 * F.col("n_loose") / trees.small))
-        listed = (loose.join(settled, "node").groupBy("node", portion.alias("portion"))
-                  .agg(F.collect_list(document).alias("others")))
-        rest = _beside(large.join(listed, "node"), least)
-        nodes = large.join(counts.where(F.col("n_loose") > trees.small), "node", "left_semi")
-    return _confirmed(rows, rest, links, known, size, percent)[0]
+        counts = (large.groupBy("node").agg(F.count("*").alias("n"))
+                  .join(loose.groupBy("node").agg(F.count("*").alias("n_loose")), "node"))
+        settled = counts if level == trees.depth else counts.where(F.col("n_loose") <= trees.loose)
+        links = links.unionByName(_in_blocks(rows, large, loose, settled, least, size, percent))
+        nodes = stored(large.join(counts.where(F.col("n_loose") > trees.loose), "node", "left_semi"), "open")
+        if nodes.isEmpty():
+            break
+    return links
 
 
 def _beside(rows: DataFrame, least: int) -> DataFrame:
-    return rows.select("id", "sketch", "others").mapInArrow(lambda b: _probe(b, least), "a long, b long")
+    return rows.select("id", "own", "sketch", "others").mapInArrow(lambda b: _probe(b, least), "a long, b long")
+
+
+def _in_blocks(rows: DataFrame, large: DataFrame, loose: DataFrame, counts: DataFrame, least: int,
+               size: int, percent: int) -> DataFrame:
+    """Links of the loose documents of each node with all of its documents, compared in blocks of bounded size.
+
+    The blocks hold the full sets, so pairs that are not similar enough never leave them. A loose
+    document needs one link to a component.
+    """
+    key, columns = ["node", "a", "b"], ["id", "own", "sketch", "shingles"]
+    some = stored(large.join(counts, "node"), "settled")
+    sets = stored(_full_sets(rows, some.select("id"), size), "shingles")
+    blocks, portions = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "n_loose"))
+    mine = (some.withColumn("a", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn("b", F.explode(F.sequence(F.lit(0), portions - 1))).join(sets, "id"))
+    theirs = (loose.join(counts, "node").withColumn("b", F.pmod(F.xxhash64("id"), portions).cast("int"))
+              .withColumn("a", F.explode(F.sequence(F.lit(0), blocks - 1))).join(sets, "id"))
+
+    def compare(mine: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(mine) and len(theirs):
+            left, right = (np.frombuffer(b"".join(p.sketch), np.uint16).reshape(len(p), -1) for p in (mine, theirs))
+            ids, own, shingles = mine.id.to_numpy(), mine.own.to_numpy(), mine.shingles.to_numpy()
+            for i, (other, group, its) in enumerate(zip(theirs.id, theirs.own, theirs.shingles, strict=True)):
+                near = np.flatnonzero((own != group) & ((left == right[i]).sum(axis=1) >= least))
+                if not len(near):
+                    continue
+                its, sizes = np.sort(its), np.array([len(shingles[k]) for k in near])
+                flat = np.concatenate(shingles[near])
+                hits = its[np.minimum(np.searchsorted(its, flat), len(its) - 1)] == flat
+                shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+                near = near[100 * shared >= percent * (sizes + len(its) - shared)]
+                found += [(ids[near[k]], other) for k in np.unique(own[near], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    return stored(mine.select(*key, *columns).toDF(*key, *columns).groupBy(*key)
+                  .cogroup(theirs.select(*key, *columns).toDF(*key, *columns).groupBy(*key))
+                  .applyInPandas(compare, "a long, b long").distinct(), "confirmed")
 
 
 def _confirmed(rows: DataFrame, pairs: DataFrame, links: DataFrame | None, known: DataFrame | None,
@@ -250,12 +296,18 @@ def _apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _similar(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.
-
-    The sets are made again from the texts, only for documents that occur in a pair.
-    """
+    """The pairs whose full shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
-    wanted = bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(id_slot("id")))
+    sets = _full_sets(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")), size)
+    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .withColumn("shared", F.size(F.array_intersect("left", "right"))))
+    union = F.size("left") + F.size("right") - F.col("shared")
+    return stored(both.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct(), "confirmed")
+
+
+def _full_sets(rows: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``(id, shingles)`` of at least the documents in ``ids``, made again from their texts."""
+    wanted = bitmap(ids.select(id_slot("id")))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,9 +319,5 @@ def _similar(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
                     [some.column("id").slice(lo, hi - lo),
                      pa.ListArray.from_arrays(pa.array(ends), signed(np.concatenate(sets)))], ["id", "shingles"])
 
-    sets = (rows.where("id is not null").select("id", "text", id_slot("id"))
+    return (rows.where("id is not null").select("id", "text", id_slot("id"))
             .mapInArrow(full_sets, "id long, shingles array<long>"))
-    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .withColumn("shared", F.size(F.array_intersect("left", "right"))))
-    union = F.size("left") + F.size("right") - F.col("shared")
-    return stored(both.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct(), "confirmed")

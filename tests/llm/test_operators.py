@@ -80,7 +80,7 @@ def test_near_duplicates_match_all_pairs(docs, texts, size):
     missing = sets.pop(None)
     want = linked(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
     # Small nodes make the trees branch and use pivots even on few rows.
-    for trees in (near_duplicates.Trees(), near_duplicates.Trees(small=4)):
+    for trees in (near_duplicates.Trees(), near_duplicates.Trees(small=4, loose=2)):
         found = near_duplicates.near_duplicates(docs, shingle_words=size, trees=trees).collect()
         assert len(found) == len(texts)
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is not None} == {
