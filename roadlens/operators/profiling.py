@@ -51,8 +51,6 @@ def _q(name: str) -> str:
     return "'" + name.replace("'", "\\'") + "'"
 
 
-# Largest number of distinct values of one column whose quartiles are merged in one task.
-DISTINCT_LIMIT = 1_000_000
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -68,8 +66,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
 
 
-def _rank_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Exact interpolated quantiles from value counts, without one task per column.
+def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """(column_name, p, q): exact interpolated quantiles from value counts, without one task per column.
 
     The counts are range-partitioned by (column, value) and checkpointed, which fixes
     each row's partition. Per-partition totals (partitions x columns rows) give each
@@ -104,45 +102,12 @@ def _rank_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
                     (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q")))
 
 
-def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES,
-                    distinct_limit: int = DISTINCT_LIMIT,
-                    distinct: dict[str, int] | None = None) -> DataFrame:
-    """(column_name, p, q): exact quantiles with linear interpolation from value counts.
-
-    Columns with at most ``distinct_limit`` distinct values merge their counts in one
-    task per column; the others take the distributed rank route, so no task ever holds
-    an unbounded set of values. ``distinct`` may pass the distinct-value count per
-    column when the caller already has it.
-    """
-    if distinct is None:
-        distinct = {r.column_name: r.d for r in
-                    counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()}
-    small = [c for c, d in distinct.items() if d <= distinct_limit]
-    large = [c for c, d in distinct.items() if d > distinct_limit]
-    parts = []
-    if small:
-        pct = F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs]), F.col("c"))
-        merged = (counts.where(F.col("column_name").isin(small)).groupBy("column_name")
-                  .agg(pct.alias("qs")))
-        parts.append(merged.select("column_name", F.posexplode("qs").alias("i", "q"))
-                     .select("column_name", F.element_at(F.array(*[F.lit(p) for p in probs]),
-                                                         F.col("i") + 1).alias("p"), "q"))
-    if large:
-        parts.append(_rank_quantiles(counts.where(F.col("column_name").isin(large)), probs))
-    if not parts:
-        return counts.sparkSession.createDataFrame([], "column_name string, p double, q double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 DESCRIBE_SCHEMA = ("column_name string, n bigint, mean double, std double, min double, p25 double, "
                    "p50 double, p75 double, max double")
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False,
-             accuracy: int = 10000, distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
+             accuracy: int = 10000) -> DataFrame:
     """Per numeric column: n, mean, sample std, min, quartiles (linear interpolation), max.
 
     Exact statistics read the rows once, into value counts per (column, value) with
@@ -171,7 +136,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
     counts = value_counts(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = {r.column_name: r for r in counts.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("d"), F.sum("c").alias("n"), F.sum(F.col("v") * F.col("c")).alias("sv"),
+            F.sum("c").alias("n"), F.sum(F.col("v") * F.col("c")).alias("sv"),
             F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
         means = spark.createDataFrame([(c, r.sv / r.n) for c, r in first.items()] or [("", 0.0)],
                                       "column_name string, mean double")
@@ -180,7 +145,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
               .groupBy("column_name").agg(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2).alias("ss"))
               .collect()}
         quart = {(r.column_name, r.p): r.q for r in
-                 exact_quantiles(counts, QUARTILES, distinct_limit, {c: r.d for c, r in first.items()}).collect()}
+                 exact_quantiles(counts).collect()}
     finally:
         counts.unpersist()
     rows = []

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,6 @@ BATCH = "batch_id"
 ORIGIN = "origin"
 SPLIT_FRACTION = 0.75
 SPLIT_SEED = 1
-# Largest number of batch keys broadcast to prune history; beyond it the semi-join shuffles.
-BROADCAST_KEY_LIMIT = 2_000_000
 
 
 def input_tag(*paths: str) -> str:
@@ -174,9 +173,6 @@ class FeedStore:
         now = F.col(BATCH) == batch_id
         keys = (acc.where(now).select(KEY).unionByName(veh.where(now).select(KEY))
                 .unionByName(cas.where(now).select(KEY)).distinct())
-        n_keys = keys.count()
-        if n_keys <= BROADCAST_KEY_LIMIT:
-            keys = F.broadcast(keys)
         a_r = acc.join(keys, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         v_r = veh.join(keys, KEY, "left_semi")
         c_r = cas.join(keys, KEY, "left_semi")
@@ -205,12 +201,16 @@ class FeedStore:
     # ------------------------------------------------------------------ stream
 
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True,
-              interval: str = "5 seconds"):
-        """Run the ingest over a feed stream; returns the streaming query."""
+              interval: str = "5 seconds", unique: Sequence[str] = ("line_id",)):
+        """Run the ingest over a feed stream; returns the streaming query.
+
+        ``unique`` names the columns that identify a delivery, so that a repeated one is stored
+        once. Pass none for a source without such columns, as a socket is: then every line is stored.
+        """
         from roadlens.streaming.feed import run_to_end, use_disk_state_store
 
         use_disk_state_store(self.spark)
-        deduped = feed.select("line_id", "value").dropDuplicates(["line_id"])
+        deduped = feed.select("line_id", "value").dropDuplicates(list(unique)) if unique else feed.select("line_id", "value")
         writer = deduped.writeStream.foreachBatch(self.process_batch)
         self.query = run_to_end(writer, checkpoint, available_now, interval)
         return self.query

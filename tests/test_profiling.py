@@ -77,23 +77,10 @@ def test_approximate_quartiles_are_values_near_the_rank(spark, small_dir):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_distributed_quantiles_equal_merged_ones(spark, small_dir):
+def test_quartiles_do_not_depend_on_partitioning(spark, small_dir):
     df = vehicle_records(spark, small_dir)
-    cols = profiling.numeric_columns(df)
-    counts = profiling.value_counts(df, cols)
-    merged = {(r.column_name, r.p): r.q for r in profiling.exact_quantiles(counts).collect()}
-    ranked = {(r.column_name, r.p): r.q for r in profiling.exact_quantiles(counts, distinct_limit=0).collect()}
-    assert merged.keys() == ranked.keys()
-    for k, v in merged.items():
-        assert ranked[k] == pytest.approx(v, abs=1e-9)
-
-
-def test_describe_is_the_same_through_either_quartile_route(spark, small_dir):
-    df = vehicle_records(spark, small_dir)
-    merged = {r.column_name: r for r in profiling.describe(df).collect()}
-    ranked = {r.column_name: r for r in profiling.describe(df, distinct_limit=0).collect()}
-    assert merged.keys() == ranked.keys()
-    for name, r in merged.items():
-        for stat in ("n", "mean", "std", "min", "p25", "p50", "p75", "max"):
-            a, b = getattr(r, stat), getattr(ranked[name], stat)
-            assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9)
+    one = {r.column_name: r for r in profiling.describe(df.coalesce(1)).collect()}
+    many = {r.column_name: r for r in profiling.describe(df.repartition(7)).collect()}
+    assert one.keys() == many.keys()
+    for name, r in one.items():
+        assert (r.p25, r.p50, r.p75) == (many[name].p25, many[name].p50, many[name].p75)
