@@ -1,15 +1,9 @@
 """Durable accident counters keyed by '<road_type>_<speed_limit>'.
 
-Increments arrive in batches, and a batch may be replayed. The store keeps one
-total per (batch_id, counter_key), computed over distinct increment ids, so a
-replayed increment or batch never counts twice. Each apply writes a new snapshot
-of the store in which the applied batches replace their earlier totals; readers
-use the newest snapshot. A key's total is the sum over batches; a key never seen
-reads as 0.
-
-Snapshots alternate between two slots, each row carrying its snapshot number: an
-apply overwrites the older slot only, so the newest complete snapshot is never the
-one being written, and the store holds at most two snapshots however long it runs.
+Increments arrive in batches; a batch may arrive in parts, and any part may be replayed.
+The store keeps every increment once, by its id, so a replay adds nothing and a later part
+adds only what is new. A key's total is the sum over its increments; a key never seen reads as 0.
+Each apply only appends, so one that fails half-way can simply be repeated.
 """
 
 from __future__ import annotations
@@ -18,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-SNAPSHOT = "snapshot"
-SLOT = "slot"
+INCREMENT_SCHEMA = "increment_id bigint, batch_id bigint, counter_key string, amount int"
 
 
 def batch_totals(increments: DataFrame) -> DataFrame:
@@ -38,53 +31,34 @@ def batch_totals(increments: DataFrame) -> DataFrame:
 
 
 class CounterStore:
-    """A keyed counter table stored as Parquet snapshots under one path."""
+    """The increments applied so far, as Parquet files under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _all(self) -> DataFrame | None:
+    def _applied(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
+            return self.spark.read.schema(INCREMENT_SCHEMA).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def _latest(self) -> tuple[DataFrame | None, int]:
-        df = self._all()
-        if df is None:
-            return None, -1
-        latest = df.agg(F.max(SNAPSHOT)).first()[0]
-        if latest is None:
-            return None, -1
-        return (df.where((F.col(SLOT) == latest % 2) & (F.col(SNAPSHOT) == F.lit(latest)))
-                .drop(SNAPSHOT, SLOT), int(latest))
-
-    def apply(self, increments: DataFrame) -> int:
-        """Apply logged increments; returns the new snapshot number.
-
-        Batches present in ``increments`` replace their stored totals, so applying the
-        same batch again leaves every total unchanged.
-        """
-        new = batch_totals(increments)
-        current, latest = self._latest()
-        if current is not None:
-            kept = current.join(new.select("batch_id").distinct(), "batch_id", "left_anti")
-            new = kept.unionByName(new)
-        snap = latest + 1
-        # Materialise the new snapshot before it replaces the older slot: it is computed
-        # from the newest slot, which this write leaves alone.
-        (new.withColumn(SNAPSHOT, F.lit(snap).cast("bigint")).withColumn(SLOT, F.lit(snap % 2))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SLOT).parquet(self.path))
-        return snap
+    def apply(self, increments: DataFrame) -> None:
+        """Add the increments whose ids are not stored yet."""
+        new = increments.select("increment_id", "batch_id", "counter_key", "amount").distinct()
+        applied = self._applied()
+        if applied is not None:
+            new = new.join(applied.select("increment_id"), "increment_id", "left_anti")
+        new.write.mode("append").parquet(self.path)
 
     def totals(self) -> DataFrame:
         """One row per counter_key with its total (BIGINT)."""
-        current, _ = self._latest()
-        if current is None:
+        applied = self._applied()
+        if applied is None:
             return self.spark.createDataFrame([], "counter_key string, total bigint")
-        return current.groupBy("counter_key").agg(F.sum("total").cast("bigint").alias("total"))
+        return applied.groupBy("counter_key").agg(F.sum(F.col("amount").cast("bigint")).alias("total"))
 
 
 def totals_of(increments: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from roadlens.functions.fields import counter_key
 from roadlens.operators.counters import CounterStore, lookup, totals_of
 from roadlens.session import work_path
 from roadlens.sources.tables import accident_records, counter_increments
+from roadlens.streaming.ingest import input_tag
 
 
 def road_speed_counter_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the logged increments to the durable road-type/speed-limit counter; return its totals."""
-    store = CounterStore(spark, work_path(spark, "counters", "road_speed"))
+    store = CounterStore(spark, work_path(spark, "counters", "road_speed", input_tag(data_dir)))
     store.apply(counter_increments(spark, data_dir))
     return store.totals()
 

@@ -9,7 +9,7 @@ A study takes the rows whose label and features are all present, splits them
 * the same linear model tuned over 18 settings on the square-root label, choosing
   by RMSE on a fixed 80/20 division of the training rows and refitting the winner.
 
-Codes, including -1, are used as plain numbers, as in the original analysis.
+Codes, including -1, are used as plain numbers.
 
 The elastic-net penalty is stated on coefficients of features scaled to unit
 sample standard deviation: ``reg * (mix * |w'|_1 + (1 - mix) / 2 * |w'|_2^2)``.
@@ -30,10 +30,9 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.sampling import row_side
 from roadlens.schemas import (
     CASUALTY_CLASS_STUDY,
     SEVERITY_STUDY,
@@ -57,6 +56,9 @@ TREE_SEED = 12
 # ten rows per leaf keeps held-out error below that of the mean at every input size.
 TREE_MIN_ROWS = 10
 LINEAR_REG = 0.3
+# Records are divided by buckets of their key.
+RECORD_KEYS = ("accident_index", "vehicle_reference", "casualty_reference")
+BUCKET, BUCKETS = "record_bucket", 1 << 16
 LINEAR_MIX = 0.8
 LINEAR_ITER = 20
 # Tuning fits run side by side as concurrent Spark jobs, at most this many at once.
@@ -66,18 +68,43 @@ TUNING_PARALLELISM = 6
 # ----------------------------------------------------------------------------- data
 
 
-def usable_rows(df: DataFrame, study: Study) -> DataFrame:
-    """Label and features as DOUBLE, keeping only rows where all of them are present."""
+def usable_rows(df: DataFrame, study: Study, *more: Column) -> DataFrame:
+    """Label and features as DOUBLE, and ``more``, keeping only rows where label and features are present."""
     cols = [study.label, *study.features]
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
     return df.where(present).select(
         F.col(study.label).cast("double").alias("label"),
-        *[F.col(c).cast("double").alias(c) for c in study.features],
+        *[F.col(c).cast("double").alias(c) for c in study.features], *more,
     )
 
 
+def record_bucket(df: DataFrame) -> Column:
+    """One of ``BUCKETS`` buckets for a record, by a hash of its key.
+
+    Many records have the same label and features, so a hash of those would send them all to one side.
+    """
+    keys = [c for c in RECORD_KEYS if c in df.columns]
+    return F.pmod(F.xxhash64(*(keys or df.columns)), F.lit(BUCKETS)).alias(BUCKET)
+
+
+def fitted_side(df: DataFrame, fraction: float, seed: int) -> Column:
+    """'train' or 'test' per bucket, cut where the share of training rows comes nearest to ``fraction``.
+
+    At most ``BUCKETS`` counts reach the driver, however many rows there are.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col(BUCKET)), F.lit(1 << 31))
+    counts = df.groupBy(place.alias("place")).agg(F.count(F.lit(1)).alias("n")).orderBy("place").collect()
+    total = sum(r.n for r in counts)
+    cut, best, seen = -1, fraction * total, 0
+    for row in counts:
+        seen += row.n
+        if abs(seen - fraction * total) < best:
+            cut, best = row.place, abs(seen - fraction * total)
+    return F.when(place <= cut, "train").otherwise("test")
+
+
 def null_report(df: DataFrame, study: Study) -> DataFrame:
     """Rows read, rows usable and rows left out because a label or feature is NULL."""
     present = F.lit(True)
@@ -102,8 +129,8 @@ def assembled(df: DataFrame, study: Study) -> DataFrame:
 
 def split(usable: DataFrame, fraction: float = TRAIN_FRACTION,
           seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """90/10 train/test division by a seeded hash of each row."""
-    side = row_side(usable, fraction, seed)
+    """90/10 train/test division of rows that carry their :func:`record_bucket`."""
+    side = fitted_side(usable, fraction, seed)
     return usable.where(side == "train"), usable.where(side == "test")
 
 
@@ -121,7 +148,7 @@ class StudyData:
 
 
 def prepare(df: DataFrame, study: Study) -> StudyData:
-    usable = usable_rows(df, study)
+    usable = usable_rows(df, study, record_bucket(df))
     train, test = split(usable)
     level = StorageLevel.MEMORY_AND_DISK
     return StudyData(study, train.persist(level), test.persist(level))
@@ -205,10 +232,8 @@ def tune_linear(study: Study, train: DataFrame, spark: SparkSession) -> Tuned:
     and is refit on all of ``train``.
     """
     prep = Pipeline(stages=[assembler(study), sqrt_stage()]).fit(train)
-    rows = prep.transform(train).select("features", "label", "label1",
-                                        vector_to_array("features").alias("f"))
-    side = row_side(rows.select("label", "label1", "f"), VALIDATION_TRAIN_RATIO, VALIDATION_SEED)
-    with_side = rows.withColumn("_side", side).drop("f")
+    rows = prep.transform(train).select("features", "label", "label1", BUCKET)
+    with_side = rows.withColumn("_side", fitted_side(rows, VALIDATION_TRAIN_RATIO, VALIDATION_SEED))
     level = StorageLevel.MEMORY_AND_DISK
     fit_part = with_side.where(F.col("_side") == "train").drop("_side").persist(level)
     val_part = with_side.where(F.col("_side") == "test").drop("_side").persist(level)

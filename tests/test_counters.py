@@ -26,3 +26,10 @@ def test_copies_in_one_log_count_once_and_corrections_count(spark):
     log = incs(spark, [(1, 1, "6_30", 1), (1, 1, "6_30", 1), (2, 1, "6_", 0), (3, 2, "6_30", -1)])
     got = {r.counter_key: r.total for r in totals_of(log).collect()}
     assert got == {"6_30": 0, "6_": 0}
+
+
+def test_a_batch_in_two_parts_adds_up(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counter")
+    store.apply(incs(spark, [(1, 10, "6_30", 2)]))
+    store.apply(incs(spark, [(1, 10, "6_30", 2), (2, 10, "6_30", 3)]))
+    assert [r.total for r in store.totals().collect()] == [5]

@@ -68,7 +68,7 @@ def test_tree_leaves_predict_their_mean_and_depth_is_bounded(spark):
 
 def test_tuning_reports_all_settings_and_one_winner(spark):
     df, _, _ = toy(spark)
-    usable = R.usable_rows(df, STUDY).where("label >= 0")
+    usable = R.usable_rows(df, STUDY, R.record_bucket(df)).where("label >= 0")
     tuned = R.tune_linear(STUDY, usable, spark)
     rows = tuned.report.collect()
     assert len(rows) == 18
@@ -120,3 +120,20 @@ def test_study_beats_the_mean_and_rmse_is_recomputable(spark, odd_dir):
         assert value <= 1.25 * (base[1] if scale == "sqrt_label" else base[0])
     stored = spark.read.parquet(work_path(spark, "studies", "severity", "predictions", "tree"))
     assert R.rmse(stored) == pytest.approx(res[("tree", "label")])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_training_shares_are_as_stated(spark, data_root, folder):
+    from roadlens.schemas import CASUALTY_CLASS_STUDY, SEVERITY_STUDY
+    from roadlens.sources.tables import read_table
+
+    for study in (SEVERITY_STUDY, CASUALTY_CLASS_STUDY):
+        df = read_table(spark, f"{data_root}/{folder}", study.table)
+        usable = R.usable_rows(df, study, R.record_bucket(df))
+        train, test = R.split(usable)
+        assert train.count() / usable.count() == pytest.approx(0.9, abs=0.01)
+        assert train.count() + test.count() == usable.count()
+        again, _ = R.split(usable.repartition(5))
+        assert again.exceptAll(train).isEmpty()
+        inner = train.where(R.fitted_side(train, 0.8, 5) == "train")
+        assert inner.count() / train.count() == pytest.approx(0.8, abs=0.01)
