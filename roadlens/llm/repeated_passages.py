@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.storage import stored
+from roadlens.llm.storage import bitmap, id_slot, is_set, stored
 from roadlens.llm.words import SPACED, mix, rolling, signed, slices, split_words
 
 ROWS = 2
@@ -66,9 +66,21 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         candidates, "window long, more int, id long, version long, start int"), "windows")
     firsts = (found.groupBy("window", "more").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
-    covered = (found.join(firsts, ["window", "more"]).where("id > first")
-               .groupBy("id", "version").agg(F.collect_set("start").alias("starts")))
-    return (rows.join(covered, ["id", "version"], "left").select("id", "text", "starts")
+    covered = stored(found.join(firsts, ["window", "more"]).where("id > first")
+               .groupBy("id", "version").agg(F.collect_set("start").alias("starts")), "covered")
+    # Only documents that may lose words are sent to a join; the others stay where they are.
+    losing = bitmap(covered.select(id_slot("id")))
+
+    def picked(wanted: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                some = is_set(losing, np.asarray(batch.column("slot"))) == wanted
+                yield batch.filter(pa.array(some)).select(["id", "version", "text"])
+
+        return rows.select("id", "version", "text", id_slot("id")).mapInArrow(pick, "id long, version long, text string")
+
+    joined = picked(True).join(covered, ["id", "version"], "left").select("id", "text", "starts")
+    return (joined.unionByName(picked(False).select("id", "text", F.lit(None).cast("array<int>").alias("starts")))
             .mapInPandas(lambda parts: _remove(parts, window),
                          "id long, kept_text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col))
