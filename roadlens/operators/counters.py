@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from roadlens.sources.tables import read_if_written
 
 INCREMENT_SCHEMA = "increment_id bigint, batch_id bigint, counter_key string, amount int"
 
@@ -38,12 +39,7 @@ class CounterStore:
         self.path = path
 
     def _applied(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(INCREMENT_SCHEMA).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return read_if_written(self.spark, self.path, INCREMENT_SCHEMA)
 
     def apply(self, increments: DataFrame) -> None:
         """Add the increments whose ids are not stored yet."""

@@ -43,10 +43,12 @@ def load_extract(lines: DataFrame, out_dir: str) -> str:
     One scan and one split of every line produce all outputs: the table is partitioned
     by outcome, so the typed accidents, vehicles and casualties and the rejected lines
     are its partitions (see :func:`extract_tables`). The schema is explicit, and a rerun
-    replaces the table.
+    replaces the table. ``lines`` needs ``file_name`` and ``value``, as a scan of text files
+    gives them; ``line_id`` and ``line_no`` are kept where it has them and NULL otherwise.
     """
     path = posixpath.join(out_dir, RECORDS)
-    (routed_records(lines.select("line_id", "file_name", "line_no", "value"))
+    numbers = [F.col(c) if c in lines.columns else F.lit(None).cast("bigint").alias(c) for c in ("line_id", "line_no")]
+    (routed_records(lines.select("file_name", "value", *numbers))
      .write.mode("overwrite").partitionBy(OUTCOME).parquet(path))
     return path
 

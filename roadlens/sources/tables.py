@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 # Schema of the positional extract: one row per text line of a file.
 EXTRACT_LINES_SCHEMA = T.StructType([
@@ -36,6 +37,19 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there.
+
+    Any other failure is raised, so a store that can't be read never passes for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -17,8 +17,8 @@ reads partitions of earlier, committed batches.
 
 The join is maintained incrementally: a batch adds exactly the (accident, vehicle,
 casualty) triples whose newest record arrived in it. Only history rows whose key
-occurs in the batch are read into that join: a semi-join against the batch's keys,
-broadcast when their counted number is small, prunes history before any shuffle.
+occurs in the batch enter that join: a semi-join against the batch's keys leaves out
+the others first.
 """
 
 from __future__ import annotations
@@ -31,13 +31,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from roadlens.operators.joins import join_severity, split_sizes
 from roadlens.operators.sampling import key_side
 from roadlens.schemas import KEY, LAYOUTS, TABLE_BY_KIND
 from roadlens.session import run_jobs
 from roadlens.sources.lines import OUTCOME, REJECTED, routed_records
+from roadlens.sources.tables import read_if_written
 
 EXTRACT_BATCH = -1
 RECORDS = "records"
@@ -85,10 +85,9 @@ class FeedStore:
         return T.StructType(list(fields) + [T.StructField(BATCH, T.LongType())])
 
     def _read_stored(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], self._schema(name))
+        schema = self._schema(name)
+        stored = read_if_written(self.spark, self.path(name), schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its ``batch_id`` column (empty before anything was written).

@@ -6,14 +6,15 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from roadlens.schemas import ACCIDENT
 from roadlens.sources.lines import parse_records, route_lines
+from roadlens.sources.tables import read_if_written
 from roadlens.streaming.feed import run_to_end, use_disk_state_store
 
 SNAPSHOT = "snapshot"
 SLOT = "slot"
+TOTALS_SCHEMA = f"counter_key string, total bigint, {SNAPSHOT} bigint, {SLOT} int"
 
 
 def archive_lines(feed: DataFrame, path: str, checkpoint: str, available_now: bool = True):
@@ -59,9 +60,8 @@ class StreamCounter:
         return run_to_end(writer, checkpoint, available_now)
 
     def totals(self) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        df = read_if_written(self.spark, self.path, TOTALS_SCHEMA)
+        if df is None:
             return self.spark.createDataFrame([], "counter_key string, total bigint")
         latest = df.agg(F.max(SNAPSHOT)).first()[0]
         return (df.where((F.col(SLOT) == latest % 2) & (F.col(SNAPSHOT) == F.lit(latest)))

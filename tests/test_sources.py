@@ -5,9 +5,13 @@ Files here are written by the tests from made-up rows.
 
 import os
 
+import pytest
+from pyspark.sql.utils import AnalysisException
+
+from roadlens.plans.extract import extract_tables, load_extract
 from roadlens.sources.csv import inferred_types, read_csv_inferred, write_header_csv
 from roadlens.sources.lines import scan_text_lines
-from roadlens.sources.tables import accident_records
+from roadlens.sources.tables import accident_records, extract_lines, read_if_written
 
 
 def test_text_scan_keeps_every_line(spark, scratch):
@@ -19,6 +23,26 @@ def test_text_scan_keeps_every_line(spark, scratch):
     assert all(r.file_name.endswith("201501_000.csv") for r in rows)
 
 
+def test_text_files_load_like_the_stored_lines(spark, small_dir, scratch):
+    lines = extract_lines(spark, small_dir)
+    lines.select("value").write.text(os.path.join(scratch, "in"))
+    scanned = scan_text_lines(spark, os.path.join(scratch, "in"))
+    from_files = extract_tables(spark, load_extract(scanned, os.path.join(scratch, "a")))
+    from_table = extract_tables(spark, load_extract(lines, os.path.join(scratch, "b")))
+    for name, table in from_table.items():
+        columns = [c for c in table.columns if c not in ("line_id", "line_no", "file_name")]
+        got, want = from_files[name].select(columns), table.select(columns)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty()
+
+
+def test_only_a_missing_table_reads_as_not_written(spark, scratch):
+    assert read_if_written(spark, os.path.join(scratch, "none"), "a int") is None
+    spark.range(3).write.parquet(os.path.join(scratch, "some"))
+    with pytest.raises(AnalysisException):
+        read_if_written(spark, os.path.join(scratch, "some"), "id bigint, id bigint")
+
+
 def test_csv_round_trip_infers_the_table_schema(spark, small_dir, scratch):
     df = accident_records(spark, small_dir)
     write_header_csv(df, os.path.join(scratch, "acc"))
