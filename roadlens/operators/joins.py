@@ -109,3 +109,33 @@ def split_sizes(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame
         "stack(4, 'joined_train', joined_train, 'joined_test', joined_test, "
         "'accident_train', accident_train, 'accident_test', accident_test) AS (dataset, n_rows)"
     )
+
+
+def reconcile(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame) -> DataFrame:
+    """Per ``accident_index`` of any table its different records, and whether they fit together.
+
+    Rows equal in all columns are one record. A stray casualty names no vehicle, or one that the accident does
+    not have. ``counts_agree`` compares the numbers that the accident reports with the different vehicle and casualty
+    references; it is NULL without an accident record, and false if its records contradict each other.
+
+    Each table is reduced to one row per key before the three are put together, so no row fan-out arises.
+    """
+    found = vehicles.select(KEY, F.col("vehicle_reference").alias("_ref")).where("_ref is not null").distinct()
+    people = casualties.distinct().select(KEY, "vehicle_reference", "casualty_reference")
+    own = found.withColumnRenamed(KEY, "_key").withColumn("_found", F.lit(True))
+    people = people.join(own, (F.col(KEY) == F.col("_key")) & (F.col("vehicle_reference") == F.col("_ref")), "left")
+    reported = ("number_of_vehicles", "number_of_casualties")
+    n = F.count(F.lit(1))
+    a = accidents.distinct().groupBy(KEY).agg(
+        n.alias("n_accidents"),
+        # The reported number if all records give the same one, otherwise NULL.
+        *[F.when((F.min(c) == F.max(c)) & (F.count(c) == n), F.min(c)).alias(c) for c in reported])
+    v = vehicles.distinct().groupBy(KEY).agg(n.alias("n_vehicles"), F.count_distinct("vehicle_reference").alias("_vehicles"))
+    c = people.groupBy(KEY).agg(n.alias("n_casualties"), F.count(F.when(F.col("_found").isNull(), 1)).alias("n_stray_casualties"),
+                                F.count_distinct("casualty_reference").alias("_people"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    agree = (F.col(reported[0]) == zero("_vehicles")) & (F.col(reported[1]) == zero("_people"))
+    counts = ("n_accidents", "n_vehicles", "n_casualties", "n_stray_casualties")
+    return a.join(v, KEY, "full").join(c, KEY, "full").select(
+        KEY, *[zero(name).alias(name) for name in counts],
+        F.when(F.col("n_accidents").isNotNull(), F.coalesce(agree, F.lit(False))).alias("counts_agree"))

@@ -159,16 +159,22 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, approximate: b
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
-def null_map(df: DataFrame, band: str = "all") -> DataFrame:
-    """Missing values per column (NULL, or NaN in a floating column) with the row count."""
+def null_map(df: DataFrame, band: Column | None = None) -> DataFrame:
+    """Missing values per column (NULL, or NaN in a floating column) with the row count.
+
+    With ``band``, an expression over the columns, rows are counted per value of it; otherwise 'all' is the only band.
+    """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, c in enumerate(df.columns):
         missing = F.col(c).isNull()
         if _is_float(df, c):
             missing = missing | F.isnan(F.col(c))
         aggs.append(F.count(F.when(missing, 1)).alias(f"m{i}"))
-    wide = df.agg(*aggs)
-    rows = [(_q(band), _q(c), f"m{i}", "n_rows") for i, c in enumerate(df.columns)]
+    if band is None:
+        wide = df.agg(*aggs).withColumn("band", F.lit("all"))
+    else:
+        wide = df.groupBy(band.alias("band")).agg(*aggs)
+    rows = [("band", _q(c), f"m{i}", "n_rows") for i, c in enumerate(df.columns)]
     out = _stack(wide, rows, "band, column_name, n_null, n_rows")
     return out.select("band", "column_name", F.col("n_null").cast("bigint"),
                       F.col("n_rows").cast("bigint"))

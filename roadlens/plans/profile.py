@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import profiling
 from roadlens.operators.rows import preview_rows
@@ -102,6 +103,18 @@ def null_map_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_map(casualty_records(spark, data_dir))
 
 
+def null_map_bands(spark: SparkSession, data_dir: str, band: Column | None = None) -> DataFrame:
+    """Missing values per column and band of rows in the three tables, to see where values are missing.
+
+    By default a band holds the accidents that one police force recorded in a year, the first six signs of the key.
+    """
+    band = F.substring("accident_index", 1, 6) if band is None else band
+    tables = {"accidents": accident_records, "vehicles": vehicle_records, "casualties": casualty_records}
+    maps = [profiling.null_map(read(spark, data_dir), band).select(F.lit(name).alias("table_name"), "*")
+            for name, read in tables.items()]
+    return maps[0].unionByName(maps[1]).unionByName(maps[2])
+
+
 def correlate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of the accident table's numeric columns from the third column on."""
     df = accident_records(spark, data_dir)
@@ -153,12 +166,13 @@ def _describe_sql(table: str, columns: tuple[str, ...]) -> str:
         f"FROM {table}" for c in _numeric(columns))
 
 
-def _null_map_sql(table: str, columns: tuple[str, ...]) -> str:
+def _null_map_sql(table: str, columns: tuple[str, ...], band: str = "'all'") -> str:
     def missing(c: str) -> str:
         return f"{c} IS NULL OR isnan({c})" if c in ANALYSIS_DOUBLE_COLUMNS else f"{c} IS NULL"
+    groups = "" if band == "'all'" else " GROUP BY 1"
     return " UNION ALL ".join(
-        f"SELECT 'all' AS band, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {missing(c)}) AS BIGINT) "
-        f"AS n_null, CAST(count(*) AS BIGINT) AS n_rows FROM {table}" for c in columns)
+        f"SELECT {band} AS band, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {missing(c)}) AS BIGINT) "
+        f"AS n_null, CAST(count(*) AS BIGINT) AS n_rows FROM {table}{groups}" for c in columns)
 
 
 def _corr_sql(table: str, columns: tuple[str, ...]) -> str:
@@ -214,6 +228,11 @@ DESCRIBE_CASUALTIES_SQL = _describe_sql("casualty_records", CASUALTY_COLUMNS)
 NULL_MAP_ACCIDENTS_SQL = _null_map_sql("accident_records", ACCIDENT_COLUMNS)
 NULL_MAP_VEHICLES_SQL = _null_map_sql("vehicle_records", VEHICLE_COLUMNS)
 NULL_MAP_CASUALTIES_SQL = _null_map_sql("casualty_records", CASUALTY_COLUMNS)
+NULL_MAP_BANDS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, * FROM ({_null_map_sql(table, columns, 'substr(accident_index, 1, 6)')})"
+    for name, table, columns in (("accidents", "accident_records", ACCIDENT_COLUMNS),
+                                 ("vehicles", "vehicle_records", VEHICLE_COLUMNS),
+                                 ("casualties", "casualty_records", CASUALTY_COLUMNS)))
 CORRELATE_ACCIDENTS_SQL = _corr_sql("accident_records", ACCIDENT_COLUMNS)
 CORRELATE_VEHICLES_SQL = _corr_sql("vehicle_records", VEHICLE_COLUMNS)
 CORRELATE_CASUALTIES_SQL = _corr_sql("casualty_records", CASUALTY_COLUMNS)

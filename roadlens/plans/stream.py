@@ -73,6 +73,24 @@ def stream_route_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, data_dir).feed_routes()
 
 
+SEVERITY_INVOLVEMENT_QUERY = """
+WITH keys AS (SELECT DISTINCT accident_severity, accident_index FROM accident)
+SELECT accident_severity, sum(a) AS n_accidents, sum(v) AS n_vehicles, sum(c) AS n_casualties
+FROM (SELECT accident_severity, 1 AS a, 0 AS v, 0 AS c FROM accident
+      UNION ALL SELECT accident_severity, 0, 1, 0 FROM vehicle JOIN keys USING (accident_index)
+      UNION ALL SELECT accident_severity, 0, 0, 1 FROM casualty JOIN keys USING (accident_index))
+GROUP BY accident_severity"""
+
+
+def query_stored_tables(spark: SparkSession, data_dir: str, query: str = SEVERITY_INVOLVEMENT_QUERY) -> DataFrame:
+    """Answer a SQL query over the stored ``accident``, ``vehicle`` and ``casualty`` tables after the whole feed.
+
+    By default it counts the records involved per accident severity.
+    """
+    ingest(spark, data_dir).register_views()
+    return spark.sql(query)
+
+
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered feed line, unchanged, archived from the stream."""
     root = work_path(spark, "stream", "lines", input_tag(table_path(data_dir, "feed_lines")))
@@ -152,3 +170,13 @@ FEED_ROUTES_SQL = (
 STREAM_COUNTER_SQL = (
     "SELECT road_type || '_' || CAST(speed_limit AS VARCHAR) AS counter_key, CAST(count(*) AS BIGINT) AS total "
     f"FROM {sql.parsed(_FEED, ACCIDENT)} GROUP BY 1")
+
+SEVERITY_INVOLVEMENT_SQL = f"""
+WITH a AS {_STORED['accident']}, v AS {_STORED['vehicle']}, c AS {_STORED['casualty']},
+s AS (SELECT accident_severity, count(*) AS n FROM a GROUP BY 1)
+SELECT accident_severity, CAST(n AS BIGINT) AS n_accidents,
+  (SELECT count(*) FROM v WHERE accident_index IN (
+     SELECT accident_index FROM a WHERE a.accident_severity = s.accident_severity)) AS n_vehicles,
+  (SELECT count(*) FROM c WHERE accident_index IN (
+     SELECT accident_index FROM a WHERE a.accident_severity = s.accident_severity)) AS n_casualties
+FROM s"""

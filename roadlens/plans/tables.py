@@ -67,11 +67,20 @@ def sampled_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy(KEY, "split").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def modelling_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accident rows split 90/10 (seed 12) by a hash of each row; rows per side."""
+def modelling_rows(spark: SparkSession, data_dir: str, seed: int = 12) -> DataFrame:
+    """Every accident row with its side of the 90/10 modelling split, by a seeded hash of the row."""
     df = accident_records(spark, data_dir)
-    return (df.select(sampling.row_side(df, 0.9, 12).alias("split"))
-            .groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")))
+    return df.withColumn("split", sampling.row_side(df, 0.9, seed))
+
+
+def modelling_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident rows per side of the 90/10 modelling split."""
+    return modelling_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def reconciled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the vehicles and casualties of each accident exist, belong together and match its reported numbers."""
+    return joins.reconcile(*_tables(spark, data_dir))
 
 
 def accident_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +154,26 @@ SAMPLED_JOINED_SQL = (
     f"SELECT accident_index, {sql.key_side('accident_index')} AS split, CAST(count(*) AS BIGINT) AS n_rows "
     f"FROM ({SEVERITY_JOIN_SQL}) GROUP BY accident_index")
 
+RECONCILED_SQL = """
+WITH a AS (SELECT DISTINCT * FROM accident_records), v AS (SELECT DISTINCT * FROM vehicle_records),
+c AS (SELECT DISTINCT * FROM casualty_records),
+k AS (SELECT accident_index FROM a UNION SELECT accident_index FROM v UNION SELECT accident_index FROM c),
+nv AS (SELECT accident_index, count(*) AS n, count(DISTINCT vehicle_reference) AS refs FROM v GROUP BY 1),
+nc AS (SELECT accident_index, count(*) AS n, count(DISTINCT casualty_reference) AS refs,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.accident_index = c.accident_index
+                                            AND v.vehicle_reference = c.vehicle_reference)) AS stray
+       FROM c GROUP BY 1),
+na AS (SELECT a.accident_index, count(*) AS n,
+         bool_and(coalesce(number_of_vehicles = coalesce(nv.refs, 0), false)
+                  AND coalesce(number_of_casualties = coalesce(nc.refs, 0), false)) AS agree
+       FROM a LEFT JOIN nv ON a.accident_index = nv.accident_index
+       LEFT JOIN nc ON a.accident_index = nc.accident_index GROUP BY 1)
+SELECT k.accident_index, CAST(coalesce(na.n, 0) AS BIGINT) AS n_accidents, CAST(coalesce(nv.n, 0) AS BIGINT) AS n_vehicles,
+  CAST(coalesce(nc.n, 0) AS BIGINT) AS n_casualties, CAST(coalesce(nc.stray, 0) AS BIGINT) AS n_stray_casualties,
+  na.agree AS counts_agree
+FROM k LEFT JOIN na ON k.accident_index = na.accident_index LEFT JOIN nv ON k.accident_index = nv.accident_index
+LEFT JOIN nc ON k.accident_index = nc.accident_index"""
+
 _ORDER_ALL = ", ".join(f"{c} ASC NULLS FIRST" for c in ACCIDENT_COLUMNS)
 ACCIDENT_PREVIEW_SQL = (
     f"SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ALL}) AS INTEGER) AS rank, * "

@@ -27,13 +27,17 @@ from roadlens.schemas import LAYOUTS, RecordLayout
 FIELDS = "_fields"
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, any_line_end: bool = False) -> DataFrame:
     """One row per line of the text files at ``path``: ``file_name`` and ``value``.
 
-    Nothing is skipped, not even a header line; line breaks are not part of the value.
+    Nothing is skipped, not even a header line; line breaks are not part of the value. Lines end
+    at a line feed; with ``any_line_end`` also at a carriage return, alone or before a line feed.
+    ``file_name`` is the path of the file, or the partition's name in a folder partitioned by ``file_name``.
     """
-    return (spark.read.option("lineSep", "\n").text(path)
-            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
+    files = spark.read if any_line_end else spark.read.option("lineSep", "\n")
+    lines = files.text(path)
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.col("_metadata.file_path")
+    return lines.select(name.alias("file_name"), "value")
 
 
 def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -216,6 +216,14 @@ class FeedStore:
 
     # ------------------------------------------------------------------ views
 
+    def register_views(self, prefix: str = "") -> None:
+        """Make the stored records queryable in SQL as ``accident``, ``vehicle`` and ``casualty``.
+
+        A query sees what is stored when the views are registered; register them again to see later batches.
+        """
+        for lay in LAYOUTS:
+            self.read(TABLE_BY_KIND[lay.kind]).drop(BATCH).createOrReplaceTempView(prefix + lay.kind)
+
     def table_sizes(self) -> DataFrame:
         parts = [self.read(n).select(F.lit(n).alias("table_name"))
                  for n in ("accidents", "vehicles", "casualties", "rejects", "joined")]

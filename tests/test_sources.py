@@ -63,3 +63,12 @@ def test_csv_header_names_normalise(spark, scratch):
                           "was_vehicle_left_hand_drive"]
     assert dict(df.dtypes)["engine_capacity"] == "int"
     assert df.where("engine_capacity IS NULL").count() == 1
+
+
+def test_lines_may_end_in_carriage_returns(spark, scratch):
+    path = os.path.join(scratch, "file_name=a%2Fb.csv")
+    os.makedirs(path)
+    with open(os.path.join(path, "part.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("﻿one\r\ntwo\rthree\n\nlast")
+    rows = scan_text_lines(spark, scratch, any_line_end=True).collect()
+    assert [tuple(r) for r in rows] == [("a/b.csv", v) for v in ("one", "two", "three", "", "last")]

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from roadlens.plans import counters, extract, prepare, profile, tables
+from roadlens.plans import counters, extract, prepare, profile, stream, tables
 
 TABLES = ("accident_records", "vehicle_records", "casualty_records", "extract_lines", "feed_lines",
           "counter_increments")
@@ -26,6 +26,9 @@ CASES = [
     (profile.correlate_vehicles, profile.CORRELATE_VEHICLES_SQL),
     (profile.accident_histograms, profile.HISTOGRAMS_SQL),
     (profile.accident_pair_distributions, profile.PAIR_DISTRIBUTIONS_SQL),
+    (profile.null_map_bands, profile.NULL_MAP_BANDS_SQL),
+    (tables.reconciled_records, tables.RECONCILED_SQL),
+    (stream.query_stored_tables, stream.SEVERITY_INVOLVEMENT_SQL),
     (profile.severity_by_conditions, profile.SEVERITY_BY_CONDITIONS_SQL),
 ]
 
