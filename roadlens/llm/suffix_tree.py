@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.storage import stored
-from roadlens.llm.words import SPACED_LOWER, rolling, signed, slices, split_words
+from roadlens.llm.words import SPACED_LOWER, mix, signed, slices, split_words
 
 END = np.uint64(0x5851F42D4C957F2D)
 """Stands for the end of a text, which is counted and predicted like a word."""
@@ -27,20 +27,25 @@ END = np.uint64(0x5851F42D4C957F2D)
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Shares are of all training tokens, so each bounds the size of a table by its inverse.
+    """How much of the training text the tree keeps.
 
-    ``common``: words whose counts every task holds; rarer ones are looked up by a join.
-    ``context``: contexts that may get a state. ``next_word``: next words that a state keeps.
+    ``size`` bounds, at each depth, the contexts that may get a state and the next words that states keep, as a multiple
+    of the fourth root of the number of tokens. So the tree grows with its training text, but slowly enough for
+    every task to hold it: ten thousand times the text has ten times the states.
+    ``common``: the share of all tokens from which every task holds a word's count; rarer words are looked up by a join.
     ``divergence``: relative entropy in nats that a context needs against its parent.
     """
 
     depth: int = 2
     common: float = 2.0**-21
-    context: float = 1e-4
-    next_word: float = 1e-5
+    size: float = 1e4
     divergence: float = 0.02
     discount: float = 0.5
 
+    def least(self, tokens: int) -> float:
+        """The count that contexts and next words need; at most ``size * tokens ** (1 / 4)`` of them can reach it."""
+        return max(2.0, tokens ** (3 / 4) / self.size)
+
 
 @dataclass
 class SuffixTree:
@@ -70,10 +75,13 @@ def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _preceding(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions with ``depth`` words of their own text before them, and the hashes of those words."""
+    """Positions with ``depth`` words of their own text before them, and the contexts that these words make."""
     place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
     at = np.flatnonzero(place >= depth)
-    return at, rolling(tokens, depth)[at - depth] if len(at) else np.zeros(0, np.uint64)
+    context = np.zeros(len(at), np.uint64)
+    for back in range(depth, 0, -1):
+        context = _longer(context, tokens[at - back])
+    return at, context
 
 
 def _counted(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
@@ -107,28 +115,27 @@ def learn(texts: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTr
     tree = SuffixTree(counts, total, distinct)
     common = counts.where(F.col("n") >= settings.common * total).toPandas().sort_values("word", key=_unsigned)
     tree.words, tree.word_counts = _unsigned(common.word), common.n.to_numpy()
-    often = tree.words[tree.word_counts >= settings.next_word * total]
-    usual = tree.word_counts >= settings.context * total
-    contexts, sizes = tree.words[usual], tree.word_counts[usual]
-    contexts = rolling(contexts, 1)
-    order = np.argsort(contexts)
-    contexts, sizes = contexts[order], sizes[order]
+    least = settings.least(total)
+    usual = tree.word_counts >= least
+    often, sizes = tree.words[usual], tree.word_counts[usual]
+    contexts, parents = _longer(np.zeros_like(often), often), np.zeros_like(often)
     for depth in range(1, settings.depth + 1):
+        order = np.argsort(contexts)
+        contexts, parents, sizes = contexts[order], parents[order], sizes[order]
 
         def followed(tokens: np.ndarray, first: np.ndarray, contexts=contexts, depth=depth) -> list[np.ndarray]:
             at, before = _preceding(tokens, first, depth)
             good = _find(contexts, before)[1] & _find(often, tokens[at])[1]
-            at, before = at[good], before[good]
-            longer = rolling(tokens, depth + 1)[at - depth] if len(at) else before
-            shorter = rolling(tokens, depth - 1)[at - depth + 1] if depth > 1 and len(at) else np.zeros_like(before)
-            return [before, tokens[at], longer, shorter]
-
-        found = (_counted(texts, followed, ["context", "word", "longer", "shorter"])
-                 .where(F.col("n") >= settings.next_word * total).toPandas())
-        tree.states.append(_states(tree, found, contexts, sizes, settings))
-        grown = found[(found.n >= settings.context * total) & (_unsigned(found.word) != END)]
-        grown = grown.sort_values("longer", key=_unsigned)
-        contexts, sizes = _unsigned(grown.longer), grown.n.to_numpy()
+            return [before[good], tokens[at[good]]]
+
+        found = _counted(texts, followed, ["context", "word"]).where(F.col("n") >= least).toPandas()
+        context, word, n = _unsigned(found.context), _unsigned(found.word), found.n.to_numpy()
+        at, _ = _find(contexts, context)
+        shorter = parents[at] if len(at) else context
+        tree.states.append(_states(tree, contexts, sizes, at, word, n, shorter, settings))
+        # A context and its next word make a context of the next depth, whose parent lacks the first word.
+        going = word != END
+        contexts, parents, sizes = _longer(context, word)[going], _longer(shorter, word)[going], n[going]
     return tree
 
 
@@ -136,12 +143,13 @@ def _unsigned(column: pd.Series) -> np.ndarray:
     return column.to_numpy(np.int64).view(np.uint64)
 
 
-def _states(tree: SuffixTree, found: pd.DataFrame, contexts: np.ndarray, sizes: np.ndarray,
-            settings: TreeSettings) -> dict[str, np.ndarray]:
-    """The contexts that diverge from their parent, with the shares of their next words."""
-    context, word, shorter = (_unsigned(found[c]) for c in ("context", "word", "shorter"))
-    at, _ = _find(contexts, context)
-    share = (found.n.to_numpy() - settings.discount) / sizes[at] if len(at) else np.zeros(0)
+def _states(tree: SuffixTree, contexts: np.ndarray, sizes: np.ndarray, at: np.ndarray, word: np.ndarray, n: np.ndarray,
+            shorter: np.ndarray, settings: TreeSettings) -> dict[str, np.ndarray]:
+    """The contexts that diverge from their parent, with the shares of their next words.
+
+    ``word`` follows the context at ``at`` ``n`` times, and ``shorter`` is that context's parent.
+    """
+    share = (n - settings.discount) / sizes[at] if len(at) else np.zeros(0)
     i, _ = _find(tree.words, word)
     parent = (tree.word_counts[i] + 1) / (tree.tokens + tree.distinct + 1) if len(i) else np.zeros(0)
     for states in tree.states[-1:]:
@@ -153,7 +161,7 @@ def _states(tree: SuffixTree, found: pd.DataFrame, contexts: np.ndarray, sizes:
     divergence = np.bincount(at, gain, len(contexts)) + rest * np.log(np.maximum(rest, 1e-12) / np.maximum(left, 1e-12))
     kept = divergence >= settings.divergence
     good = kept[at] if len(at) else np.zeros(0, bool)
-    pairs = _pair(context[good], word[good])
+    pairs = _pair(contexts[at[good]], word[good]) if good.any() else np.zeros(0, np.uint64)
     order = np.argsort(pairs)
     return {"contexts": contexts[kept], "rest": rest[kept], "pairs": pairs[order], "shares": share[good][order]}
 
@@ -162,6 +170,11 @@ def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context * np.uint64(0x9E3779B97F4A7C15) + word
 
 
+def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The context that ``word`` makes with the words before it; 0 stands for no words."""
+    return mix(_pair(context, word))
+
+
 def _refined(states: dict[str, np.ndarray], context: np.ndarray, word: np.ndarray, parent: np.ndarray) -> np.ndarray:
     """Probabilities of words after their contexts, given those of the parent state."""
     at, known = _find(states["contexts"], context)

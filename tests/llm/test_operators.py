@@ -184,13 +184,18 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
     cut = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for i, t in texts}
     counts = Counter(w for i, t in texts for w in [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None])
     total, distinct = sum(counts.values()), len(counts)
-    settings = suffix_tree.TreeSettings(common=1e-3, context=1e-3, next_word=1e-4, divergence=0.01)
+    settings = suffix_tree.TreeSettings(common=1e-3, divergence=0.01)
     tree = suffix_tree.learn(docs.select("text"), settings)
     found = {r.doc_id: r for r in suffix_tree.score(docs, tree).collect()}
     for i, words in cut.items():
         base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words)
         assert found[i].base_score == pytest.approx(base) and found[i].n_tokens == found[i].n_known == len(words)
-    # After any word, the chances of all next tokens and of an unseen one sum to 1.
+    # What the states give to next words and what they leave to their parents sums to 1 for each state.
+    for states in tree.states:
+        assert len(states["contexts"]) and (states["rest"] > 0).all()
+        assert states["rest"].sum() + states["shares"].sum() == pytest.approx(len(states["contexts"]))
+    # The tree may grow with its training text, ten times for ten thousand times the text.
+    assert 1e12 / settings.least(10**12) == pytest.approx(10 * 1e8 / settings.least(10**8))
     nexts = [w for w in counts if w] + ["unseen-word"]
     one = suffix_tree.score(spark.createDataFrame([(0, "ban")], "doc_id long, text string"), tree).first().score
     start = math.log10((counts["ban"] + 1) / (total + distinct + 1))
