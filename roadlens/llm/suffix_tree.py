@@ -54,9 +54,9 @@ class SuffixTree:
     counts: DataFrame
     tokens: int
     distinct: int
-    words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    words: pd.Index = field(default_factory=lambda: pd.Index(np.zeros(0, np.uint64)))
     word_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    states: list[dict[str, np.ndarray]] = field(default_factory=list)
+    states: list[dict[str, np.ndarray | pd.Index]] = field(default_factory=list)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -66,12 +66,10 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield lo, hi, np.insert(words.hash, words.first[1:], END), words.first + np.arange(hi - lo + 1)
 
 
-def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``values`` stand in the sorted ``keys``, and whether they do."""
-    if not len(keys):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return at, keys[at] == values
+def _find(keys: pd.Index, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` stand in ``keys``, and whether they do."""
+    at = keys.get_indexer(values)
+    return np.maximum(at, 0), at >= 0
 
 
 def _preceding(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,54 +82,52 @@ def _preceding(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.nd
     return at, context
 
 
-def _counted(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
-    """Sum up how often each combination of ``keys`` occurs, first within each partition."""
+def _counted(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], limit: int = 8_000_000) -> DataFrame:
+    """``(key, n)``: how often each of the ``keys`` occurs, counted first for up to ``limit`` of them at a time."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-
-        def total() -> pd.DataFrame:
-            return pd.concat(held).groupby(names, sort=False, as_index=False).sum()
+    def total(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([signed(found), pa.array(n.astype(np.int64))], ["key", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for _, _, tokens, first in _tokens(batch.column("text")):
-                part = pd.DataFrame(dict(zip(names, (k.view(np.int64) for k in keys(tokens, first)), strict=True)))
-                part = part.assign(n=1).groupby(names, sort=False, as_index=False).sum()
-                held, rows = [*held, part], rows + len(part)
-                if rows > 4_000_000:
-                    yield pa.RecordBatch.from_pandas(total(), preserve_index=False)
-                    held, rows = [], 0
+                held.append(keys(tokens, first))
+                size += len(held[-1])
+                if size > limit:
+                    yield total(held)
+                    held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_pandas(total(), preserve_index=False)
+            yield total(held)
 
-    schema = ", ".join(f"{n} long" for n in [*names, "n"])
-    return texts.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def learn(texts: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Count all words of the column ``text`` and grow the tree. A null text is empty."""
-    counts = stored(_counted(texts, lambda tokens, first: [tokens], ["word"]), "words")
+    counts = stored(_counted(texts, lambda tokens, first: tokens).withColumnRenamed("key", "word"), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = SuffixTree(counts, total, distinct)
-    common = counts.where(F.col("n") >= settings.common * total).toPandas().sort_values("word", key=_unsigned)
-    tree.words, tree.word_counts = _unsigned(common.word), common.n.to_numpy()
+    common = counts.where(F.col("n") >= settings.common * total).toPandas().sort_values("word")
+    words, tree.word_counts = _unsigned(common.word), common.n.to_numpy()
+    tree.words = pd.Index(words)
     least = settings.least(total)
     usual = tree.word_counts >= least
-    often, sizes = tree.words[usual], tree.word_counts[usual]
-    contexts, parents = _longer(np.zeros_like(often), often), np.zeros_like(often)
+    often, sizes = words[usual], tree.word_counts[usual]
+    contexts, parents, next_words = _longer(np.zeros_like(often), often), np.zeros_like(often), pd.Index(often)
     for depth in range(1, settings.depth + 1):
-        order = np.argsort(contexts)
-        contexts, parents, sizes = contexts[order], parents[order], sizes[order]
 
-        def followed(tokens: np.ndarray, first: np.ndarray, contexts=contexts, depth=depth) -> list[np.ndarray]:
+        def followed(tokens: np.ndarray, first: np.ndarray, known=pd.Index(contexts), depth=depth) -> np.ndarray:
+            """The place of each context and that of its next word, as one number."""
             at, before = _preceding(tokens, first, depth)
-            good = _find(contexts, before)[1] & _find(often, tokens[at])[1]
-            return [before[good], tokens[at[good]]]
+            context, word = known.get_indexer(before), next_words.get_indexer(tokens[at])
+            good = (context >= 0) & (word >= 0)
+            return context[good] * len(next_words) + word[good]
 
-        found = _counted(texts, followed, ["context", "word"]).where(F.col("n") >= least).toPandas()
-        context, word, n = _unsigned(found.context), _unsigned(found.word), found.n.to_numpy()
-        at, _ = _find(contexts, context)
-        shorter = parents[at] if len(at) else context
+        found = _counted(texts, followed).where(F.col("n") >= least).toPandas().sort_values("key")
+        at, place = np.divmod(found.key.to_numpy(np.int64), max(1, len(often)))
+        context, shorter, word, n = contexts[at], parents[at], often[place], found.n.to_numpy()
         tree.states.append(_states(tree, contexts, sizes, at, word, n, shorter, settings))
         # A context and its next word make a context of the next depth, whose parent lacks the first word.
         going = word != END
@@ -162,8 +158,7 @@ def _states(tree: SuffixTree, contexts: np.ndarray, sizes: np.ndarray, at: np.nd
     kept = divergence >= settings.divergence
     good = kept[at] if len(at) else np.zeros(0, bool)
     pairs = _pair(contexts[at[good]], word[good]) if good.any() else np.zeros(0, np.uint64)
-    order = np.argsort(pairs)
-    return {"contexts": contexts[kept], "rest": rest[kept], "pairs": pairs[order], "shares": share[good][order]}
+    return {"contexts": pd.Index(contexts[kept]), "rest": rest[kept], "pairs": pd.Index(pairs), "shares": share[good]}
 
 
 def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
