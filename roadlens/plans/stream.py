@@ -3,8 +3,8 @@
 The feed is read as a stream of Parquet files (``feed_lines.parquet`` in the data
 folder). Each job keeps its stored tables and its checkpoint below the shared work
 folder, in a place specific to its inputs, so running it again resumes from the
-checkpoint and finds the same final tables. Run with ``available_now=False`` they
-keep running with a five-second trigger instead.
+checkpoint and finds the same final tables. To keep running with a five-second trigger
+instead, start ``ingest`` or a function of ``streaming.sinks`` with ``available_now=False``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from roadlens.session import work_path
 from roadlens.sources.tables import extract_lines, table_path
 from roadlens.streaming.feed import read_feed_files
 from roadlens.streaming.ingest import FeedStore, input_tag
-from roadlens.streaming.sinks import StreamCounter, archive_lines, preview_batches
+from roadlens.streaming.sinks import StreamCounter, archive_lines, archive_routes, preview_batches
 
 FEED_FILE = "feed_lines.parquet"
 
@@ -70,7 +70,10 @@ def stream_dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record kind or reject reason of every distinct streamed line."""
-    return ingest(spark, data_dir).feed_routes()
+    root = work_path(spark, "stream", "routes", input_tag(table_path(data_dir, "feed_lines")))
+    path = posixpath.join(root, "lines")
+    archive_routes(feed_stream(spark, data_dir), path, posixpath.join(root, "checkpoint"))
+    return spark.read.parquet(path)
 
 
 SEVERITY_INVOLVEMENT_QUERY = """

@@ -263,15 +263,3 @@ class FeedStore:
     def sizes(self) -> DataFrame:
         return (self.read("sizes").groupBy("dataset")
                 .agg(F.sum("n_rows").cast("bigint").alias("n_rows")))
-
-    def feed_routes(self) -> DataFrame:
-        """Per feed line: its record kind when stored, or NULL and the reject reason."""
-        parts = [self.read(TABLE_BY_KIND[lay.kind]).where(F.col(ORIGIN) == "feed")
-                 .select("line_id", F.lit(lay.kind).alias("record_kind"),
-                         F.lit(None).cast("string").alias("reason")) for lay in LAYOUTS]
-        parts.append(self.read("rejects").where(F.col(ORIGIN) == "feed")
-                     .select("line_id", F.lit(None).cast("string").alias("record_kind"), "reason"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out

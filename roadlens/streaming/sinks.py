@@ -1,4 +1,4 @@
-"""Other streaming jobs over the feed: raw line archive, road-type/speed counter, console preview."""
+"""Other streaming jobs over the feed: raw line archive, line routes, road-type/speed counter, console preview."""
 
 from __future__ import annotations
 
@@ -23,6 +23,17 @@ def archive_lines(feed: DataFrame, path: str, checkpoint: str, available_now: bo
     return run_to_end(writer, checkpoint, available_now)
 
 
+def archive_routes(feed: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Append the record kind of every different line, or why it is none, to a Parquet folder.
+
+    It reads the feed alone: no record is stored or joined.
+    """
+    use_disk_state_store(feed.sparkSession)
+    routed = route_lines(feed.select("line_id", "value").dropDuplicates(["line_id"])).select(
+        "line_id", F.when(F.col("reason").isNull(), F.col("record_kind")).alias("record_kind"), "reason")
+    return run_to_end(routed.writeStream.format("parquet").option("path", path), checkpoint, available_now)
+
+
 def road_speed_keys(lines: DataFrame) -> DataFrame:
     """Counter key of every accepted accident line: road-type text, '_', parsed speed limit."""
     recs = parse_records(lines, ACCIDENT, keep=())

@@ -11,7 +11,7 @@ from roadlens.plans import stream as S
 from roadlens.sources.tables import extract_lines
 from roadlens.streaming.feed import decode_messages, read_feed_files
 from roadlens.streaming.ingest import FeedStore
-from roadlens.streaming.sinks import StreamCounter
+from roadlens.streaming.sinks import StreamCounter, archive_routes
 
 TABLES = ("extract_lines", "feed_lines")
 
@@ -53,10 +53,18 @@ def test_stream_equals_batch_in_any_order(spark, small_dir, scratch, order):
     assert rows(store.table_sizes()) == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
     assert rows(store.joined()) == batch_result(small_dir, S.STREAM_JOIN_SQL)
     assert rows(store.sizes()) == batch_result(small_dir, S.STREAM_SIZES_SQL)
-    assert rows(store.feed_routes()) == batch_result(small_dir, S.FEED_ROUTES_SQL)
     assert rows(store.training_counts()) == batch_result(small_dir, S.TRAINING_COUNTS_SQL)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_routes_need_only_the_feed_and_survive_a_restart(spark, small_dir, scratch, order):
+    for part in order[:2], order[2:]:
+        land_parts(small_dir, f"{scratch}/feed", part)
+        archive_routes(read_feed_files(spark, f"{scratch}/feed", max_files_per_trigger=1), f"{scratch}/routes", f"{scratch}/ckpt")
+    assert rows(spark.read.parquet(f"{scratch}/routes")) == batch_result(small_dir, S.FEED_ROUTES_SQL)
+    assert rows(S.stream_route_feed(spark, small_dir)) == batch_result(small_dir, S.FEED_ROUTES_SQL)
+
+
 def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
     feed = f"{scratch}/feed"
     land_parts(small_dir, feed, (0, 1))
