@@ -270,8 +270,15 @@ def tune_linear(study: Study, train: DataFrame, spark: SparkSession) -> Tuned:
 # ----------------------------------------------------------------------------- jobs
 
 
+def _records(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The study's table; how many of its rows are left out for a NULL is stored beside the study's results."""
+    df = read_table(spark, data_dir, study.table)
+    null_report(df, study).write.mode("overwrite").parquet(work_path(spark, "studies", study.name, "null_report"))
+    return df
+
+
 def _data(spark: SparkSession, data_dir: str, study: Study) -> StudyData:
-    return prepare(read_table(spark, data_dir, study.table), study)
+    return prepare(_records(spark, data_dir, study), study)
 
 
 def tree_summary(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
@@ -342,9 +349,7 @@ def compare_models(spark: SparkSession, data_dir: str, study: Study) -> DataFram
     tuned model on the square-root label and, with predictions squared, on the label.
     """
     out = work_path(spark, "studies", study.name)
-    df = read_table(spark, data_dir, study.table)
-    null_report(df, study).write.mode("overwrite").parquet(posixpath.join(out, "null_report"))
-    d = prepare(df, study)
+    d = _data(spark, data_dir, study)
     try:
         tree, lin, tuned = run_jobs(lambda: fit_tree(study, d.train), lambda: fit_linear(study, d.train),
                                     lambda: tune_linear(study, d.train, spark))
@@ -385,12 +390,12 @@ def casualty_class_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity label and its 16 features packed per usable accident row."""
-    return assembled(read_table(spark, data_dir, SEVERITY_STUDY.table), SEVERITY_STUDY)
+    return assembled(_records(spark, data_dir, SEVERITY_STUDY), SEVERITY_STUDY)
 
 
 def casualty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualty-class label and its 5 features packed per usable casualty row."""
-    return assembled(read_table(spark, data_dir, CASUALTY_CLASS_STUDY.table), CASUALTY_CLASS_STUDY)
+    return assembled(_records(spark, data_dir, CASUALTY_CLASS_STUDY), CASUALTY_CLASS_STUDY)
 
 
 def severity_tree(spark: SparkSession, data_dir: str) -> DataFrame:

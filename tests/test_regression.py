@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from roadlens.operators.rows import sqrt_label
 from roadlens.plans import regression as R
 from roadlens.schemas import Study
+from roadlens.session import work_path
 
 STUDY = Study("toy", "toy", "y", ("a", "b", "c"))
 
@@ -96,6 +97,19 @@ def test_null_features_are_left_out_and_counted(spark):
     assert [(r.label, list(r.features)) for r in packed] == [(1.0, [1.0, 2.0, 3.0])]
 
 
+@pytest.mark.parametrize("job", [R.casualty_features, R.casualty_linear])
+def test_single_jobs_store_how_many_rows_they_leave_out(spark, scratch, job):
+    study = R.CASUALTY_CLASS_STUDY
+    rows = [(f"k{i}", i, 1, 1 + i % 3, *[None if i % 10 == 0 and j == 2 else (i * (j + 3)) % 7 for j in range(len(study.features))])
+            for i in range(100)]
+    names = ["accident_index", "vehicle_reference", "casualty_reference", study.label, *study.features]
+    kinds = ", ".join(f"{n} {'string' if n == 'accident_index' else 'int'}" for n in names)
+    spark.createDataFrame(rows, kinds).write.parquet(f"{scratch}/{study.table}.parquet")
+    job(spark, scratch).collect()
+    report = spark.read.parquet(work_path(spark, "studies", study.name, "null_report")).first()
+    assert (report.n_rows, report.n_usable, report.n_left_out) == (100, 90, 10)
+
+
 def test_assembler_fails_on_null_feature(spark):
     df = spark.createDataFrame([(1.0, None, 2.0, 3.0)], "label double, a double, b double, c double")
     with pytest.raises(Exception):
