@@ -22,11 +22,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats on more than a twentieth of its documents.
+    """Drop the lines that a source repeats on more than a twentieth of its documents, and on three at least.
 
     A document that consists of such lines only is dropped as a whole.
     """
-    found = boilerplate.without_boilerplate(docs, F.col("source"), ratio=0.05)
+    found = boilerplate.without_boilerplate(docs, F.col("source"), ratio=0.05, least=3)
     empty = (F.col("n_dropped") > 0) & (F.trim("text") == "")
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return found.where(~empty).withColumn("n_chars", length.cast("long")).select(*docs.columns)

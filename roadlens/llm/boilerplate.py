@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *,
-                        ratio: float = 0.2, min_pages: int = 5) -> DataFrame:
-    """Drop from ``text_col`` every line found on more than ``ratio`` of the pages of its host.
+                        ratio: float = 0.2, min_pages: int = 5, least: int = 2) -> DataFrame:
+    """Drop from ``text_col`` every line found on ``least`` pages of its host and on more than ``ratio`` of them.
 
     Lines are compared without surrounding white space; empty lines are kept. Hosts with fewer than ``min_pages``
     pages are left alone, as a ratio says little there. Pages without a host form a host of their own. All
@@ -27,7 +27,7 @@ def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *
         "array_distinct(transform(filter(split(text, '\\n'), x -> trim(x) <> ''), x -> xxhash64(trim(x))))")).alias("line"))
     pages = own.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("n")).join(pages, "host")
-              .where(F.col("n") > ratio * F.col("pages"))
+              .where((F.col("n") >= least) & (F.col("n") > ratio * F.col("pages")))
               .groupBy("host").agg(F.collect_list("line").alias("common")))
     split = F.expr("split(text, '\\n')")
     kept = F.expr("filter(split(text, '\\n'), x -> not array_contains(common, xxhash64(trim(x))))")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadlens.llm import (
     archive,
     boilerplate,
@@ -243,6 +244,12 @@ def test_boilerplate_is_relative_to_the_host(spark):
     assert found[32] == (None, 0) and found[33] == ("menu", 0) and len(found) == len(rows)
 
 
+def test_small_sources_of_different_documents_stay_whole(spark):
+    rows = [(1000 * n + i, f"{prose(1000 * n + i, 9)}\n{prose(-1000 * n - i, 9)}", f"s{n}", 1) for n in (5, 10, 19) for i in range(n)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    assert sorted(map(tuple, corpus_pipeline.without_site_lines(spark, df, "").collect())) == sorted(rows)
+
+
 def test_rates_reach_the_targets(spark):
     pick = np.random.default_rng(1)
     rows = [(int(pick.integers(1, 500)), pick.dirichlet([0.3, 0.3, 0.3]).tolist()) for _ in range(500)] + [(0, [1.0, 0.0, 0.0])]
