@@ -24,12 +24,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def without_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the lines that a source repeats on more than a twentieth of its documents, and on three at least.
 
-    A document that consists of such lines only is dropped as a whole.
+    Near duplicates count as one document, and a document that consists of such lines only stays as it is: the next
+    stage keeps one of each group, so no text vanishes with all its copies.
     """
-    found = boilerplate.without_boilerplate(docs, F.col("source"), ratio=0.05, least=3)
-    empty = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    groups = near_duplicates.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    found = boilerplate.without_boilerplate(docs, F.col("source"), ratio=0.05, least=3, copies=groups, keep_whole=True)
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return found.where(~empty).withColumn("n_chars", length.cast("long")).select(*docs.columns)
+    return found.withColumn("n_chars", length.cast("long")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

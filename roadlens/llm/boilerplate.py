@@ -9,29 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.storage import stored
 
-def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *,
-                        ratio: float = 0.2, min_pages: int = 5, least: int = 2) -> DataFrame:
+
+def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *, ratio: float = 0.2, min_pages: int = 5,
+                        least: int = 2, copies: DataFrame | None = None, keep_whole: bool = False) -> DataFrame:
     """Drop from ``text_col`` every line found on ``least`` pages of its host and on more than ``ratio`` of them.
 
-    Lines are compared without surrounding white space; empty lines are kept. Hosts with fewer than ``min_pages``
+    Lines are compared without surrounding white space; empty lines are kept. Pages of a host with the same lines count as
+    one, or else a page with many copies would be boilerplate as a whole. ``copies`` may have ``(doc_id, group)``, one row
+    per id: then pages of one group count as one too. Hosts with fewer than ``min_pages``
     pages are left alone, as a ratio says little there. Pages without a host form a host of their own. All
     other columns and rows stay as they are, and ``n_dropped`` counts the dropped lines; a null text stays null.
+    With ``keep_whole``, a text that would lose all its lines stays as it is.
 
     A host with on average ``m`` different lines a page has at most ``m / ratio`` lines above
     the ratio, so they fit into one row per host, however many pages there are. ``docs`` must not have a column ``n_dropped``.
     """
     own = docs.select(F.struct("*").alias("row"), F.coalesce(host.cast("string"), F.lit("")).alias("host"),
                       F.col(text_col).alias("text"))
-    lines = own.select("host", F.explode(F.expr(
-        "array_distinct(transform(filter(split(text, '\\n'), x -> trim(x) <> ''), x -> xxhash64(trim(x))))")).alias("line"))
-    pages = own.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    common = (lines.groupBy("host", "line").agg(F.count("*").alias("n")).join(pages, "host")
+    lines = F.expr("array_distinct(transform(filter(split(text, '\\n'), x -> trim(x) <> ''), x -> xxhash64(trim(x))))")
+    if copies is None:
+        texts = own.select("host", lines.alias("lines"), F.lit(None).cast("long").alias("group"))
+    else:
+        texts = own.select("host", lines.alias("lines"), "row.doc_id").join(copies, "doc_id", "left")
+    same = F.when(F.col("group").isNull(), F.xxhash64("lines")).alias("same")
+    texts = stored(texts.groupBy("host", "group", same).agg(F.min("lines").alias("lines")), "lines")
+    pages = texts.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    common = (texts.select("host", F.explode("lines").alias("line"))
+              .groupBy("host", "line").agg(F.count("*").alias("n")).join(pages, "host")
               .where((F.col("n") >= least) & (F.col("n") > ratio * F.col("pages")))
               .groupBy("host").agg(F.collect_list("line").alias("common")))
     split = F.expr("split(text, '\\n')")
     kept = F.expr("filter(split(text, '\\n'), x -> not array_contains(common, xxhash64(trim(x))))")
     found = own.join(common, "host", "left").withColumn("kept", F.when(F.col("common").isNotNull(), kept))
+    if keep_whole:
+        found = found.withColumn("kept", F.when(F.exists("kept", lambda x: F.trim(x) != ""), F.col("kept")))
     return found.select(
         F.col("row").withField(text_col, F.coalesce(F.array_join("kept", "\n"), "text")).alias("row"),
         F.coalesce(F.size(split) - F.size("kept"), F.lit(0)).cast("long").alias("n_dropped")).select("row.*", "n_dropped")

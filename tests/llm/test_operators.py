@@ -250,6 +250,19 @@ def test_small_sources_of_different_documents_stay_whole(spark):
     assert sorted(map(tuple, corpus_pipeline.without_site_lines(spark, df, "").collect())) == sorted(rows)
 
 
+def test_one_of_many_copies_outlives_the_site_lines(spark):
+    page = lambda seed: "\n".join(prose(100 * seed + k, 12) for k in range(8))
+    near = page(500).split()
+    texts = [page(i) for i in range(30)] + [page(400)] * 12
+    texts += [page(500).replace(near[8 * i], f"changed{i}", 1) for i in range(12)]
+    df = spark.createDataFrame([(i, f"home news about\n{t}", "s", 1) for i, t in enumerate(texts)] + [(90, "home news about", "s", 1)],
+                               "doc_id long, text string, source string, n_chars long")
+    found = corpus_pipeline.without_site_lines(spark, df, "")
+    assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(texts)) | {90: "home news about"}
+    kept = corpus_pipeline.one_of_each_group(spark, found, "")
+    assert {r.doc_id for r in kept.collect()} == {*range(31), 42, 90}
+
+
 def test_rates_reach_the_targets(spark):
     pick = np.random.default_rng(1)
     rows = [(int(pick.integers(1, 500)), pick.dirichlet([0.3, 0.3, 0.3]).tolist()) for _ in range(500)] + [(0, [1.0, 0.0, 0.0])]
