@@ -35,8 +35,8 @@ class Trees:
     """How documents branch.
 
     A child node is reached by agreeing on ``tokens`` sketch positions; every node offers
-    ``branches`` such groups. A pair of similarity 0.8 meets in a tree with a chance of at
-    least 0.96, so three trees miss about one in 20,000 of the pairs at the threshold, and
+    ``branches`` such groups. A pair of similarity 0.8 meets at the first level of a tree with a chance of
+    0.97, so three trees miss about one in 47,000 of the pairs at the threshold there, and
     fewer of the closer ones. Nodes of up to ``small`` documents are compared exhaustively,
     and so are larger ones if at most ``loose`` documents are outside their largest component; after ``depth``
     branchings every node is.
@@ -127,8 +127,12 @@ def _tokens(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.uint16).reshape(-1, POSITIONS)
 
 
-def _branch(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.RecordBatch]:
-    """Send every document of a node to the child nodes that its tokens choose."""
+def _branch(batches: Iterator[pa.RecordBatch], trees: Trees, level: int) -> Iterator[pa.RecordBatch]:
+    """Send every document of a node to the child nodes that its tokens choose.
+
+    At the first level all groups of all trees have positions of their own, as far as there are enough, so a pair has
+    independent chances to meet.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -138,7 +142,10 @@ def _branch(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.Reco
         for branch in range(trees.branches):
             child = mix(node + np.uint64((branch + 1) * 0x9E3779B97F4A7C15 % 2**64))
             # The positions depend on the node alone, so all its documents are split alike.
-            place, step = child % np.uint64(POSITIONS), np.uint64(1) + (child >> np.uint64(32)) % np.uint64(15)
+            if level == 1:
+                place, step = (~node * np.uint64(trees.branches) + np.uint64(branch)) * np.uint64(trees.tokens), np.uint64(1)
+            else:
+                place, step = child % np.uint64(POSITIONS), np.uint64(1) + (child >> np.uint64(32)) % np.uint64(15)
             for i in range(trees.tokens):
                 chosen = (place + np.uint64(i) * step) % np.uint64(POSITIONS)
                 child = mix(child + tokens[at, chosen.astype(np.int64)] + np.uint64(i))
@@ -200,7 +207,7 @@ def _links(rows: DataFrame, sets: DataFrame, size: int, percent: int, trees: Tre
     links = known = None
     for level in range(1, trees.depth + 1):
         children = nodes.select("node", "id", "own", "sketch").mapInArrow(
-            lambda batches: _branch(batches, trees), "node long, id long, own long, sketch binary")
+            lambda batches, level=level: _branch(batches, trees, level), "node long, id long, own long, sketch binary")
         sizes = (children.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
                  .where("n > 1"))
         members = stored(children.join(sizes, "node"), "nodes")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,21 @@ def linked(sets: dict, similar) -> dict:
     return label
 
 
+def test_first_branches_share_no_sketch_position():
+    trees = near_duplicates.Trees()
+
+    def children(sketch: np.ndarray) -> list[int]:
+        rows = pa.RecordBatch.from_pydict({"node": [-1 - t for t in range(trees.trees)], "id": [1] * trees.trees,
+                                           "own": [1] * trees.trees, "sketch": [sketch.tobytes()] * trees.trees})
+        return next(near_duplicates._branch(iter([rows]), trees, 1)).column("node").to_pylist()
+
+    plain = np.zeros(near_duplicates.POSITIONS, np.uint16)
+    same = children(plain)
+    moved = [sum(a != b for a, b in zip(same, children(np.where(np.arange(len(plain)) == i, 1, plain).astype(np.uint16)), strict=True))
+             for i in range(len(plain))]
+    assert max(moved) == 1 and sum(moved) == trees.trees * trees.branches * trees.tokens
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, texts, size):
     sets = {}
