@@ -9,8 +9,10 @@ longest suffix that has a state at every word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.storage import stored
+from roadlens.llm.storage import FILTER_BITS, bitmap, is_set, stored
 from roadlens.llm.words import SPACED_LOWER, mix, signed, slices, split_words
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -27,36 +29,33 @@ END = np.uint64(0x5851F42D4C957F2D)
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How much of the training text the tree keeps.
+    """What the tree keeps of the training text.
 
-    ``size`` bounds, at each depth, the contexts that may get a state and the next words that states keep, as a multiple
-    of the fourth root of the number of tokens. So the tree grows with its training text, but slowly enough for
-    every task to hold it: ten thousand times the text has ten times the states.
-    ``common``: the share of all tokens from which every task holds a word's count; rarer words are looked up by a join.
+    ``depth``: most words of a context. ``least``: the count that contexts and next words need, in a text of any size.
+    ``common``: the share of all tokens from which every task holds what a run of words adds to a score; rarer ones are looked up by a join.
     ``divergence``: relative entropy in nats that a context needs against its parent.
     """
 
     depth: int = 2
+    least: int = 2
     common: float = 2.0**-21
-    size: float = 1e4
     divergence: float = 0.02
     discount: float = 0.5
 
-    def least(self, tokens: int) -> float:
-        """The count that contexts and next words need; at most ``size * tokens ** (1 / 4)`` of them can reach it."""
-        return max(2.0, tokens ** (3 / 4) / self.size)
-
 
 @dataclass
 class SuffixTree:
-    """``counts`` has every training word; the rest are the common words and the states of each depth."""
+    """``runs`` has what each run of words adds to a score, ``states`` the next words of the states of each depth.
+
+    A state gives a listed next word its share and ``rest`` times the parent's probability, and any other word only the latter. So the
+    log probability of a text is a sum over its runs of words: of ``base`` for single words, and of ``value`` for what states change.
+    """
 
-    counts: DataFrame
+    runs: DataFrame
     tokens: int
     distinct: int
-    words: pd.Index = field(default_factory=lambda: pd.Index(np.zeros(0, np.uint64)))
-    word_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    states: list[dict[str, np.ndarray | pd.Index]] = field(default_factory=list)
+    settings: TreeSettings
+    states: list[DataFrame] = field(default_factory=list)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -66,118 +65,103 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield lo, hi, np.insert(words.hash, words.first[1:], END), words.first + np.arange(hi - lo + 1)
 
 
-def _find(keys: pd.Index, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``values`` stand in ``keys``, and whether they do."""
-    at = keys.get_indexer(values)
-    return np.maximum(at, 0), at >= 0
+def _key(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The key of a run of words, from those of the run without its last and without its first word."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
+
 
+def _runs(tokens: np.ndarray, first: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length where its runs end, their keys, and the keys without the last and without the first word.
 
-def _preceding(tokens: np.ndarray, first: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions with ``depth`` words of their own text before them, and the contexts that these words make."""
+    A single word has the context 0 and its hash in place of a shorter run.
+    """
     place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    at = np.flatnonzero(place >= depth)
-    context = np.zeros(len(at), np.uint64)
-    for back in range(depth, 0, -1):
-        context = _longer(context, tokens[at - back])
-    return at, context
+    keys = tokens
+    for length in range(1, longest + 1):
+        shorter, context = keys, np.zeros_like(keys) if length == 1 else np.concatenate([keys[:1], keys[:-1]])
+        keys = _key(context, shorter)
+        at = np.flatnonzero(place >= length - 1)
+        yield at, keys[at], context[at], shorter[at]
+
+
+def _slots(runs: DataFrame) -> np.ndarray:
+    return bitmap(runs.select(F.pmod("key", F.lit(FILTER_BITS)).alias("slot")))
 
 
-def _counted(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], limit: int = 8_000_000) -> DataFrame:
-    """``(key, n)``: how often each of the ``keys`` occurs, counted first for up to ``limit`` of them at a time."""
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return is_set(bits, (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64))
 
-    def total(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([signed(found), pa.array(n.astype(np.int64))], ["key", "n"])
+
+def _counted(texts: DataFrame, length: int, least: int = 1, known: np.ndarray | None = None, limit: int = 4_000_000) -> DataFrame:
+    """``(key, context, shorter, n)`` of each run of ``length`` words that occurs ``least`` times, counted first for up to ``limit`` at a time.
+
+    ``known`` is a bitmap of the runs that are one word shorter; a run with a part outside it is left out.
+    """
+
+    def total(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, context, shorter = (np.concatenate(x) for x in zip(*held, strict=True))
+        _, at, n = np.unique(keys, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([signed(context[at]), signed(shorter[at]), pa.array(n.astype(np.int64))],
+                                          ["context", "shorter", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, _, tokens, first in _tokens(batch.column("text")):
-                held.append(keys(tokens, first))
-                size += len(held[-1])
+                *_, (_, keys, context, shorter) = _runs(tokens, first, length)
+                if known is not None:
+                    good = _passes(known, context) & _passes(known, shorter)
+                    keys, context, shorter = keys[good], context[good], shorter[good]
+                held.append((keys, context, shorter))
+                size += len(keys)
                 if size > limit:
                     yield total(held)
                     held, size = [], 0
         if held:
             yield total(held)
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.asarray(batch.column(c)).view(np.uint64) for c in ("context", "shorter")]
+            yield pa.RecordBatch.from_arrays([signed(_key(*parts)), *batch.columns], ["key", "context", "shorter", "n"])
+
+    # The two parts tell a run from all others, so its own key need not be shuffled.
+    return (texts.select("text").mapInArrow(count, "context long, shorter long, n long")
+            .groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .mapInArrow(with_key, "key long, context long, shorter long, n long"))
 
 
 def learn(texts: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Count all words of the column ``text`` and grow the tree. A null text is empty."""
-    counts = stored(_counted(texts, lambda tokens, first: tokens).withColumnRenamed("key", "word"), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = SuffixTree(counts, total, distinct)
-    common = counts.where(F.col("n") >= settings.common * total).toPandas().sort_values("word")
-    words, tree.word_counts = _unsigned(common.word), common.n.to_numpy()
-    tree.words = pd.Index(words)
-    least = settings.least(total)
-    usual = tree.word_counts >= least
-    often, sizes = words[usual], tree.word_counts[usual]
-    contexts, parents, next_words = _longer(np.zeros_like(often), often), np.zeros_like(often), pd.Index(often)
+    words = stored(_counted(texts, 1).select("key", "n"), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    none = F.lit(None).cast("double")
+    parts = [words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("value"))]
+    states = []
+    known = words.where(F.col("n") >= settings.least).withColumn("chance", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
     for depth in range(1, settings.depth + 1):
-
-        def followed(tokens: np.ndarray, first: np.ndarray, known=pd.Index(contexts), depth=depth) -> np.ndarray:
-            """The place of each context and that of its next word, as one number."""
-            at, before = _preceding(tokens, first, depth)
-            context, word = known.get_indexer(before), next_words.get_indexer(tokens[at])
-            good = (context >= 0) & (word >= 0)
-            return context[good] * len(next_words) + word[good]
-
-        found = _counted(texts, followed).where(F.col("n") >= least).toPandas().sort_values("key")
-        at, place = np.divmod(found.key.to_numpy(np.int64), max(1, len(often)))
-        context, shorter, word, n = contexts[at], parents[at], often[place], found.n.to_numpy()
-        tree.states.append(_states(tree, contexts, sizes, at, word, n, shorter, settings))
-        # A context and its next word make a context of the next depth, whose parent lacks the first word.
-        going = word != END
-        contexts, parents, sizes = _longer(context, word)[going], _longer(shorter, word)[going], n[going]
-    return tree
-
-
-def _unsigned(column: pd.Series) -> np.ndarray:
-    return column.to_numpy(np.int64).view(np.uint64)
-
-
-def _states(tree: SuffixTree, contexts: np.ndarray, sizes: np.ndarray, at: np.ndarray, word: np.ndarray, n: np.ndarray,
-            shorter: np.ndarray, settings: TreeSettings) -> dict[str, np.ndarray]:
-    """The contexts that diverge from their parent, with the shares of their next words.
-
-    ``word`` follows the context at ``at`` ``n`` times, and ``shorter`` is that context's parent.
-    """
-    share = (n - settings.discount) / sizes[at] if len(at) else np.zeros(0)
-    i, _ = _find(tree.words, word)
-    parent = (tree.word_counts[i] + 1) / (tree.tokens + tree.distinct + 1) if len(i) else np.zeros(0)
-    for states in tree.states[-1:]:
-        parent = _refined(states, shorter, word, parent)
-    rest = 1 - np.bincount(at, share, len(contexts))
-    gain = share * np.log(np.maximum(share, 1e-300) / np.maximum(parent, 1e-300))
-    # What a state leaves to its parent diverges by the change of its total share.
-    left = 1 - np.bincount(at, parent, len(contexts))
-    divergence = np.bincount(at, gain, len(contexts)) + rest * np.log(np.maximum(rest, 1e-12) / np.maximum(left, 1e-12))
-    kept = divergence >= settings.divergence
-    good = kept[at] if len(at) else np.zeros(0, bool)
-    pairs = _pair(contexts[at[good]], word[good]) if good.any() else np.zeros(0, np.uint64)
-    return {"contexts": pd.Index(contexts[kept]), "rest": rest[kept], "pairs": pd.Index(pairs), "shares": share[good]}
-
-
-def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return context * np.uint64(0x9E3779B97F4A7C15) + word
-
-
-def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The context that ``word`` makes with the words before it; 0 stands for no words."""
-    return mix(_pair(context, word))
-
-
-def _refined(states: dict[str, np.ndarray], context: np.ndarray, word: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Probabilities of words after their contexts, given those of the parent state."""
-    at, known = _find(states["contexts"], context)
-    if not known.any():
-        return parent
-    where, listed = _find(states["pairs"], _pair(context, word))
-    share = np.where(listed, states["shares"][where], 0) if len(states["shares"]) else 0
-    return np.where(known, share + states["rest"][at] * parent, parent)
+        found = _counted(texts, depth + 1, settings.least, _slots(known))
+        share = (F.col("n") - settings.discount) / F.col("size")
+        # Both parts of a run that is frequent enough are so too, so no row is lost here.
+        found = stored(found.join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("parent")), "shorter")
+                       .join(known.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
+                       .select("key", "context", "n", "size", "parent", share.alias("share")), "runs")
+        # What a state leaves to its parent diverges by the change of its total share.
+        rest, left = F.col("rest"), F.greatest(F.col("left"), F.lit(1e-12))
+        kept = stored(found.groupBy("context").agg(
+            (1 - F.sum("share")).alias("rest"), (1 - F.sum("parent")).alias("left"), F.max("size").alias("size"),
+            F.sum(F.col("share") * F.log(F.col("share") / F.col("parent"))).alias("gain"))
+            .where(F.col("gain") + rest * F.log(rest / left) >= settings.divergence).select("context", "rest", "size"), "states")
+        found = found.join(kept.select("context", "rest"), "context", "left")
+        chance = F.when(rest.isNotNull(), F.col("share") + rest * F.col("parent")).otherwise(F.col("parent"))
+        known = stored(found.select("key", "context", "n", "share", "rest", "parent", chance.alias("chance")), "known")
+        states.append(known.where("rest is not null").select("context", "share", "rest"))
+        parts += [kept.select(F.col("context").alias("key"), F.col("size").alias("n"), none.alias("base"), F.log10("rest").alias("value")),
+                  known.where("rest is not null").select(
+                      "key", "n", none.alias("base"), F.log10(F.col("chance") / F.col("parent") / rest).alias("value"))]
+    runs = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
+        F.max("n").alias("n"), F.max("base").alias("base"), F.sum("value").alias("value"))
+    return SuffixTree(stored(runs, "tree"), total, distinct, settings, states)
 
 
 def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,28 +170,39 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
     Returns one row per input row: ``(id_col, n_tokens, n_known, train_tokens, base_score, score)``; ``n_known``
     counts tokens seen in training, and ``base_score`` is what the root alone gives. A null text is empty.
     """
-    scale = np.log10(tree.tokens + tree.distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((tree.words, tree.word_counts, tree.states))
+    scale = math.log10(tree.tokens + tree.distinct + 1)
+    usual = F.col("n") >= tree.settings.common * tree.tokens
+    common = tree.runs.where(usual).select("key", "base", "value").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast((
+        pd.Index(common.key.to_numpy(np.int64).view(np.uint64)), common.base.notna().to_numpy(np.int64),
+        common.base.fillna(0).to_numpy(float), common.value.to_numpy(float), _slots(tree.runs.where(~usual))))
+    longest = tree.settings.depth + 1
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, levels = shared.value
+        index, is_word, bases, values, others = shared.value
         for batch in batches:
             for lo, hi, tokens, first in _tokens(batch.column("text")):
-                at, known = _find(words, tokens)
-                base = np.where(known, counts[at] + 1, 1) if len(words) else np.ones(len(tokens))
-                chance = base * 10.0**-scale
-                # A rare word has no share of its own in any state, so its count can be multiplied in later.
-                for depth, states in enumerate(levels, 1):
-                    i, before = _preceding(tokens, first, depth)
-                    chance[i] = _refined(states, before, tokens[i], chance[i])
-                heads = first[:-1]
-                ends = np.searchsorted(np.flatnonzero(~known), first).astype(np.int32)
+                known, base, value = np.zeros(len(tokens), np.int64), np.zeros(len(tokens)), np.zeros(len(tokens))
+                rare, ends = [], []
+                for at, keys, _, _ in _runs(tokens, first, longest):
+                    i = index.get_indexer(keys)
+                    hit, i = at[i >= 0], i[i >= 0]
+                    known[hit] += is_word[i]
+                    base[hit] += bases[i]
+                    value[hit] += values[i]
+                    open_ = np.ones(len(tokens), bool)
+                    open_[hit] = False
+                    open_ = open_[at] & _passes(others, keys)
+                    rare.append(keys[open_])
+                    ends.append(at[open_])
+                ends = np.concatenate(ends)
+                order = np.argsort(ends, kind="stable")
+                heads, lists = first[:-1], np.searchsorted(ends[order], first).astype(np.int32)
+                base = np.add.reduceat(base, heads) - scale * np.diff(first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(lo, hi - lo), pa.array(np.diff(first)),
-                     pa.array(np.add.reduceat(known.astype(np.int64), heads)),
-                     pa.array(np.add.reduceat(np.log10(base), heads) - scale * np.diff(first)),
-                     pa.array(np.add.reduceat(np.log10(chance), heads)),
-                     pa.ListArray.from_arrays(pa.array(ends), signed(tokens[~known]))],
+                    [batch.column("id").slice(lo, hi - lo), pa.array(np.diff(first)), pa.array(np.add.reduceat(known, heads)),
+                     pa.array(base), pa.array(base + np.add.reduceat(value, heads)),
+                     pa.ListArray.from_arrays(pa.array(lists), signed(np.concatenate(rare)[order]))],
                     ["id", "n_tokens", "n_known", "base", "score", "rare"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -215,13 +210,13 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
     rated = stored(rows.mapInArrow(rate, f"id {kind}, n_tokens long, n_known long, base double, score double, "
                                          "rare array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (rated.select("row", F.explode("rare").alias("word")).join(tree.counts, "word")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
-    more, gain = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0))
+    rare = (rated.select("row", F.explode("rare").alias("key")).join(tree.runs.where(~usual), "key")
+            .groupBy("row").agg(F.count("base").alias("more"), F.sum("base").alias("gain"), F.sum("value").alias("change")))
+    more, gain, change = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0)), F.coalesce("change", F.lit(0.0))
     return rated.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + more).alias("n_known"),
         F.lit(tree.tokens).cast("long").alias("train_tokens"), (F.col("base") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"))
+        (F.col("score") + gain + change).alias("score"))
 
 
 def held_out(id_col: str, folds: int = 7, fold: int = 2) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import math
 import random
@@ -209,10 +210,30 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
         assert found[i].base_score == pytest.approx(base) and found[i].n_tokens == found[i].n_known == len(words)
     # What the states give to next words and what they leave to their parents sums to 1 for each state.
     for states in tree.states:
-        assert len(states["contexts"]) and (states["rest"] > 0).all()
-        assert states["rest"].sum() + states["shares"].sum() == pytest.approx(len(states["contexts"]))
-    # The tree may grow with its training text, ten times for ten thousand times the text.
-    assert 1e12 / settings.least(10**12) == pytest.approx(10 * 1e8 / settings.least(10**8))
+        rows = states.toPandas().groupby("context").agg({"share": "sum", "rest": "first"})
+        assert len(rows) and (rows.rest > 0).all()
+        assert (rows.share + rows.rest).to_numpy() == pytest.approx(1)
+    # The same scores word by word, from the counts of all runs of up to three words.
+    runs = Counter(tuple(w[k: k + n]) for i, t in texts for w in [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None]]
+                   for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    after = {}
+    for run, n in runs.items():
+        if n >= 2:
+            after.setdefault(run[:-1], {})[run[-1]] = n
+
+    @functools.cache
+    def chance(context, word):
+        if not context:
+            return (counts[word] + 1) / (total + distinct + 1)
+        shares = {w: (n - 0.5) / runs[context] for w, n in after.get(context, {}).items()}
+        parents = {w: chance(context[1:], w) for w in shares}
+        rest, left = 1 - sum(shares.values()), max(1e-12, 1 - sum(parents.values()))
+        gain = sum(p * math.log(p / parents[w]) for w, p in shares.items()) + rest * math.log(rest / left)
+        own = chance(context[1:], word)
+        return shares.get(word, 0) + rest * own if shares and gain >= 0.01 else own
+
+    for i, words in cut.items():
+        assert found[i].score == pytest.approx(sum(math.log10(chance(tuple(words[max(0, k - 2): k]), w)) for k, w in enumerate(words)))
     nexts = [w for w in counts if w] + ["unseen-word"]
     one = suffix_tree.score(spark.createDataFrame([(0, "ban")], "doc_id long, text string"), tree).first().score
     start = math.log10((counts["ban"] + 1) / (total + distinct + 1))
@@ -222,6 +243,15 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
     assert len(after) == len(nexts) and ends.count() == len(nexts) and one < start
 
 
+def test_a_phrase_keeps_its_state_in_a_large_corpus(spark):
+    # Two million other words.
+    large = spark.range(20).select(F.repeat(F.lit("ban "), 100_000).alias("text"))
+    phrase = spark.createDataFrame([("kin mon",)] * 3, "text string")
+    tree = suffix_tree.learn(large.unionByName(phrase))
+    found = suffix_tree.score(spark.createDataFrame([(1, "kin mon")], "doc_id long, text string"), tree).first()
+    assert found.score > found.base_score + 5
+
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde", "bb": "vwxyz", "cc": "абвгд"}
     pick = random.Random(2)
