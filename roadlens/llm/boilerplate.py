@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from roadlens.llm.storage import stored
 
 
-def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *, ratio: float = 0.2, min_pages: int = 5,
+def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *, ratio: float = 0.2,
                         least: int = 2, copies: DataFrame | None = None, keep_whole: bool = False) -> DataFrame:
     """Drop from ``text_col`` every line found on ``least`` pages of its host and on more than ``ratio`` of them.
 
     Lines are compared without surrounding white space; empty lines are kept. Pages of a host with the same lines count as
     one, or else a page with many copies would be boilerplate as a whole. ``copies`` may have ``(doc_id, group)``, one row
-    per id: then pages of one group count as one too. Hosts with fewer than ``min_pages``
-    pages are left alone, as a ratio says little there. Pages without a host form a host of their own. All
+    per id: then pages of one group count as one too. Pages without a host form a host of their own. All
     other columns and rows stay as they are, and ``n_dropped`` counts the dropped lines; a null text stays null.
     With ``keep_whole``, a text that would lose all its lines stays as it is.
 
@@ -35,7 +34,7 @@ def without_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", *
         texts = own.select("host", lines.alias("lines"), "row.doc_id").join(copies, "doc_id", "left")
     same = F.when(F.col("group").isNull(), F.xxhash64("lines")).alias("same")
     texts = stored(texts.groupBy("host", "group", same).agg(F.min("lines").alias("lines")), "lines")
-    pages = texts.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    pages = texts.groupBy("host").agg(F.count("*").alias("pages"))
     common = (texts.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).join(pages, "host")
               .where((F.col("n") >= least) & (F.col("n") > ratio * F.col("pages")))

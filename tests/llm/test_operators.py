@@ -290,6 +290,13 @@ def test_boilerplate_is_relative_to_the_host(spark):
     assert found[32] == (None, 0) and found[33] == ("menu", 0) and len(found) == len(rows)
 
 
+def test_small_hosts_lose_their_menu_too(spark):
+    rows = [(10 * n + i, f"h{n}", f"menu\nonly {i}") for n in (1, 2, 3, 4) for i in range(n)]
+    df = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    found = {r.doc_id: r.text for r in boilerplate.without_boilerplate(df, F.col("host")).collect()}
+    assert found == {i: t if h == "h1" else t.removeprefix("menu\n") for i, h, t in rows}
+
+
 def test_small_sources_of_different_documents_stay_whole(spark):
     rows = [(1000 * n + i, f"{prose(1000 * n + i, 9)}\n{prose(-1000 * n - i, 9)}", f"s{n}", 1) for n in (5, 10, 19) for i in range(n)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
