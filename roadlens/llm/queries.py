@@ -12,6 +12,7 @@ from roadlens.llm import (
     boilerplate,
     decontaminate,
     language,
+    licenses,
     mixing,
     near_duplicates,
     near_vectors,
@@ -80,3 +81,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = mixing.mixed(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels"))
     shares = [F.element_at("domains", i + 1).alias(f"p_{name}") for i, name in enumerate(mixing.DOMAINS)]
     return found.select("doc_id", "n_tokens", *shares, "rate")
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels of every document, by phrases and by whole notices."""
+    return licenses.license_report(_table(spark, data_dir, "documents"))
