@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
-"""Texts are processed in slices of about this many bytes; a longer text is a slice of its own."""
+SLICE_BYTES = 250_000
+"""Texts are processed in slices of about this many bytes, at some 60 bytes of memory each; a longer text is a slice of its own."""
 
 
 def mix(h: np.ndarray) -> np.ndarray:
