@@ -18,14 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.storage import bitmap, id_slot, is_set, stored
+from roadlens.llm.storage import bitmap, counts_twice, id_slot, is_set, repeated_cells, stored
 from roadlens.llm.words import SPACED, mix, rolling, signed, slices, split_words
 
-ROWS = 2
-"""Hash rows of the count-min sketch."""
-BLOCK = 1 << 16
-"""Cells that are merged together."""
-
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                               window: int = 50, max_sketch_bits: int = 30) -> DataFrame:
@@ -44,14 +39,13 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = rows.withColumn("version", F.xxhash64("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(np.clip(np.ceil(np.log2(size / (3 * window) * 8 + 1)), 16, max_sketch_bits))
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_cells(rows, window, bits))
+    repeated = docs.sparkSession.sparkContext.broadcast(
+        repeated_cells(rows.where("id is not null"), lambda texts: _anchors(texts, window), bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, words, anchors, fits in _windows(batch.column("text"), window):
-                fits = fits & np.logical_and.reduce(
-                    [(repeated.value[r][c >> 3] >> (c & 7).astype(np.uint8)) & 1 == 1
-                     for r, c in enumerate(_cells(anchors, bits))])
+                fits = fits & counts_twice(repeated.value, anchors, bits)
                 at = np.flatnonzero(fits)
                 values, text = words.windows(window)[0][at], words.text[at]
                 take = pa.array(lo + text)
@@ -109,49 +103,12 @@ def _windows(texts: pa.Array, window: int) -> Iterator[tuple]:
         yield lo, hi, words, least, fits
 
 
-def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
-    return [(mix(anchors + np.uint64(r + 1)) >> np.uint64(64 - bits)).astype(np.int64) for r in range(ROWS)]
-
-
-def _repeated_cells(rows: DataFrame, window: int, bits: int) -> list[np.ndarray]:
-    """For each row of the sketch a bitmap of the cells that count two or more."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sketch of one partition, as the sorted cells of each block; a cell counted twice is listed twice."""
-        seen = [np.zeros(0, np.uint64)]
-        for batch in batches:
-            for _, _, words, anchors, fits in _windows(batch.column("text"), window):
-                text = words.text[: len(anchors)]
-                new = fits.copy()
-                # One document counts once per run of windows with the same anchor.
-                new[1:] &= (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-                seen.append(anchors[new])
-        anchors = np.concatenate(seen)
-        for r, cells in enumerate(_cells(anchors, bits)):
-            cells = np.sort(cells)
-            cells = cells[np.concatenate([[True, True], cells[2:] != cells[:-2]])[: len(cells)]]
-            block = cells // BLOCK
-            heads = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(cells) else []
-            parts = np.split((cells % BLOCK).astype(np.uint16), heads[1:]) if len(cells) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(parts), r, np.int32)), pa.array(block[heads].astype(np.int32)
-                                                                      if len(cells) else np.zeros(0, np.int32)),
-                 pa.array([p.tobytes() for p in parts], pa.binary())], ["row", "block", "cells"])
-
-    def merge(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(BLOCK, np.int64)
-        for cells in part.cells:
-            np.add.at(counts, np.frombuffer(cells, np.uint16), 1)
-        return pd.DataFrame({"row": [key[0]], "block": [key[1]],
-                             "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
-
-    merged = (rows.where("id is not null").select("text").mapInArrow(partial, "row int, block int, cells binary")
-              .groupBy("row", "block").applyInPandas(merge, "row int, block int, bits binary"))
-    bitmaps = [np.zeros(max(1 << bits, BLOCK) // 8, np.uint8) for _ in range(ROWS)]
-    for row in merged.toLocalIterator():
-        at = row.block * BLOCK // 8
-        bitmaps[row.row][at: at + BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
-    return bitmaps
+def _anchors(texts: pa.Array, window: int) -> Iterator[np.ndarray]:
+    """The anchors of all windows; one text counts once per run of windows with the same anchor."""
+    for _, _, words, anchors, fits in _windows(texts, window):
+        text, new = words.text[: len(anchors)], fits.copy()
+        new[1:] &= (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+        yield anchors[new]
 
 
 def _remove(parts: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:

@@ -1,38 +1,55 @@
-"""Intermediate tables on the shared folder, and fixed-size filters."""
+"""Intermediate tables on the shared folder, and filters of bounded size."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.words import mix
 from roadlens.session import work_path
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FILTER_BITS = 1 << 23
+BLOCK = 1 << 16
+"""Cells of a sketch that are merged together."""
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
-    Later steps start from the files, so a lost executor repeats only the step at hand.
+    Later steps start from the files, so a lost executor repeats only the step at hand. Spark removes the shuffle
+    files of the step at its end rather than when the driver happens to collect its garbage.
     """
     path = work_path(df.sparkSession, "llm", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    before = df.sparkSession.conf.get(CLEANUP, "false")
+    df.sparkSession.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        df.sparkSession.conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bitmap(slots: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits (1 MB) with a bit set for every ``slot``, however many there are."""
+def bitmap(slots: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap of ``size`` bits (1 MB by default) with a bit set for every ``slot``, however many there are."""
     rows = (slots.groupBy((F.col("slot") / 64).cast("int").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    for row in rows:
-        bits[row.word] = row.bits
+            .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(size // 64, np.int64)
+    bits[np.asarray(rows["word"])] = np.asarray(rows["bits"])
     return bits
 
 
+def filter_size(keys: int, most: int = 1 << 27) -> int:
+    """Bits for a bitmap of so many keys, at least 16 for each, up to ``most`` (16 MB by default)."""
+    return min(most, 1 << max(16, (16 * keys).bit_length()))
+
+
 def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Whether the bit of each slot is set."""
     return (bits[slots >> 6] >> (slots & 63)) & 1 == 1
@@ -41,3 +58,61 @@ def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
 def id_slot(column: str) -> Column:
     """The slot of an id. Different ids can share one, so whatever passes a filter still has to be joined."""
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("slot")
+
+
+def sketch_cells(values: np.ndarray, row: int, bits: int) -> np.ndarray:
+    """The cell of each value in a row of a count-min sketch with ``2 ** bits`` cells, 16 bits or more."""
+    return (mix(values + np.uint64(row + 1)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def repeated_cells(texts: DataFrame, values: Callable[[pa.Array], Iterator[np.ndarray]], bits: int, rows: int = 2,
+                   limit: int = 4_000_000) -> list[np.ndarray]:
+    """For each row of a count-min sketch over all ``values`` of the column ``text``, a bitmap of the cells that count two or more.
+
+    Every task sketches up to ``limit`` values at a time, and the partial sketches are merged by adding them, block by block.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for found in values(batch.column("text")):
+                held.append(found)
+                size += len(found)
+                if size > limit:
+                    yield from blocks(np.concatenate(held))
+                    held, size = [], 0
+        if size:
+            yield from blocks(np.concatenate(held))
+
+    def blocks(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The sorted cells of each block; a cell counted twice or more is listed twice."""
+        for r in range(rows):
+            cells = np.sort(sketch_cells(found, r, bits))
+            cells = cells[np.concatenate([[True, True], cells[2:] != cells[:-2]])[: len(cells)]]
+            block = cells // BLOCK
+            heads = np.flatnonzero(np.diff(block, prepend=-1))
+            parts = np.split((cells % BLOCK).astype(np.uint16), heads[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(parts), r, np.int32)), pa.array(block[heads].astype(np.int32)),
+                 pa.array([p.tobytes() for p in parts], pa.binary())], ["row", "block", "cells"])
+
+    def merge(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(BLOCK, np.int64)
+        for cells in part.cells:
+            np.add.at(counts, np.frombuffer(cells, np.uint16), 1)
+        return pd.DataFrame({"row": [key[0]], "block": [key[1]],
+                             "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+
+    merged = (texts.select("text").mapInArrow(partial, "row int, block int, cells binary")
+              .groupBy("row", "block").applyInPandas(merge, "row int, block int, bits binary"))
+    bitmaps = [np.zeros((1 << bits) // 8, np.uint8) for _ in range(rows)]
+    for row in merged.toLocalIterator():
+        at = row.block * BLOCK // 8
+        bitmaps[row.row][at: at + BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
+    return bitmaps
+
+
+def counts_twice(bitmaps: list[np.ndarray], values: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each value may have been counted twice or more; never false for one that was."""
+    cells = (sketch_cells(values, r, bits) for r in range(len(bitmaps)))
+    return np.logical_and.reduce([(b[c >> 3] >> (c & 7).astype(np.uint8)) & 1 == 1 for b, c in zip(bitmaps, cells, strict=True)])
