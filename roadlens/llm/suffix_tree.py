@@ -1,8 +1,8 @@
 """Scoring of texts by a probabilistic suffix tree over words.
 
 The root of the tree predicts the next word from word counts alone. A context, one or more preceding
-words, gets a state of its own if it is frequent and if its next words diverge from what the
-next shorter suffix predicts. Each state keeps the discounted shares of its frequent next words and leaves
+words, gets a state of its own if its next words diverge from what the next shorter suffix
+predicts, by more than so few occurrences would by chance. Each state keeps the discounted shares of its frequent next words and leaves
 the rest to its parent, so every state is a distribution. A text is scored with the
 longest suffix that has a state at every word.
 """
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.storage import FILTER_BITS, bitmap, is_set, stored
+from roadlens.llm.storage import bitmap, counts_twice, filter_size, is_set, repeated_cells, stored
 from roadlens.llm.words import SPACED_LOWER, mix, signed, slices, split_words
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -31,15 +31,14 @@ END = np.uint64(0x5851F42D4C957F2D)
 class TreeSettings:
     """What the tree keeps of the training text.
 
-    ``depth``: most words of a context. ``least``: the count that contexts and next words need, in a text of any size.
+    ``depth``: most words of a context. Every context and next word needs two occurrences.
     ``common``: the share of all tokens from which every task holds what a run of words adds to a score; rarer ones are looked up by a join.
-    ``divergence``: relative entropy in nats that a context needs against its parent.
+    ``divergence``: relative entropy in nats that a context needs against its parent, summed over its occurrences.
     """
 
     depth: int = 2
-    least: int = 2
     common: float = 2.0**-21
-    divergence: float = 0.02
+    divergence: float = 20.0
     discount: float = 0.5
 
 
@@ -84,20 +83,34 @@ def _runs(tokens: np.ndarray, first: np.ndarray, longest: int) -> Iterator[tuple
         yield at, keys[at], context[at], shorter[at]
 
 
-def _slots(runs: DataFrame) -> np.ndarray:
-    return bitmap(runs.select(F.pmod("key", F.lit(FILTER_BITS)).alias("slot")))
+def _slots(runs: DataFrame, count: int) -> np.ndarray:
+    """A bitmap of the column ``key``, sized for ``count`` keys."""
+    size = filter_size(count)
+    return bitmap(runs.select(F.pmod("key", F.lit(size)).alias("slot")), size)
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return is_set(bits, (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64))
+    return is_set(bits, (keys & np.uint64(64 * len(bits) - 1)).astype(np.int64))
 
 
-def _counted(texts: DataFrame, length: int, least: int = 1, known: np.ndarray | None = None, limit: int = 4_000_000) -> DataFrame:
-    """``(key, context, shorter, n)`` of each run of ``length`` words that occurs ``least`` times, counted first for up to ``limit`` at a time.
+def _counted(texts: DataFrame, length: int, known: np.ndarray | None = None, tokens: int = 0, limit: int = 4_000_000) -> DataFrame:
+    """``(key, context, shorter, n)`` of each run of ``length`` words, counted first for up to ``limit`` at a time.
 
-    ``known`` is a bitmap of the runs that are one word shorter; a run with a part outside it is left out.
+    ``known`` is a bitmap of the runs that are one word shorter; then a run with a part outside it is left out, and so is one
+    that occurs once, mostly before it is shuffled: a sketch for ``tokens`` runs tells which may occur more often.
     """
 
+    def runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for _, _, tokens, first in _tokens(texts):
+            *_, (_, keys, context, shorter) = _runs(tokens, first, length)
+            if known is not None:
+                good = _passes(known, context) & _passes(known, shorter)
+                keys, context, shorter = keys[good], context[good], shorter[good]
+            yield keys, context, shorter
+
+    bits = int(np.clip(2 * tokens, 1 << 16, 1 << 28)).bit_length() - 1
+    repeated = None if known is None else repeated_cells(texts, lambda t: (keys for keys, *_ in runs(t)), bits, rows=1)
+
     def total(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         keys, context, shorter = (np.concatenate(x) for x in zip(*held, strict=True))
         _, at, n = np.unique(keys, return_index=True, return_counts=True)
@@ -107,10 +120,9 @@ def _counted(texts: DataFrame, length: int, least: int = 1, known: np.ndarray |
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for _, _, tokens, first in _tokens(batch.column("text")):
-                *_, (_, keys, context, shorter) = _runs(tokens, first, length)
-                if known is not None:
-                    good = _passes(known, context) & _passes(known, shorter)
+            for keys, context, shorter in runs(batch.column("text")):
+                if repeated is not None:
+                    good = counts_twice(repeated, keys, bits)
                     keys, context, shorter = keys[good], context[good], shorter[good]
                 held.append((keys, context, shorter))
                 size += len(keys)
@@ -127,38 +139,42 @@ def _counted(texts: DataFrame, length: int, least: int = 1, known: np.ndarray |
 
     # The two parts tell a run from all others, so its own key need not be shuffled.
     return (texts.select("text").mapInArrow(count, "context long, shorter long, n long")
-            .groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy("context", "shorter").agg(F.sum("n").alias("n")).where("n > 1" if known is not None else "true")
             .mapInArrow(with_key, "key long, context long, shorter long, n long"))
 
 
 def learn(texts: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Count all words of the column ``text`` and grow the tree. A null text is empty."""
     words = stored(_counted(texts, 1).select("key", "n"), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, frequent = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") > 1)).first()
     none = F.lit(None).cast("double")
     parts = [words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("value"))]
     states = []
-    known = words.where(F.col("n") >= settings.least).withColumn("chance", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+    known = words.where("n > 1").select("key", "n", ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("chance"))
     for depth in range(1, settings.depth + 1):
-        found = _counted(texts, depth + 1, settings.least, _slots(known))
-        share = (F.col("n") - settings.discount) / F.col("size")
-        # Both parts of a run that is frequent enough are so too, so no row is lost here.
-        found = stored(found.join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("parent")), "shorter")
-                       .join(known.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
-                       .select("key", "context", "n", "size", "parent", share.alias("share")), "runs")
+        # A run that occurs twice has parts that do so too, so the join loses no row.
+        found = stored(_counted(texts, depth + 1, _slots(known, frequent), total)
+                       .join(known.select(F.col("key").alias("shorter"), F.col("chance").alias("parent")), "shorter")
+                       .select("key", "context", "n", "parent"), "runs")
+        # The divergence of a context is a sum over its next words, to which the count of the context itself is added later.
+        seen = F.col("n") - settings.discount
+        sums = found.groupBy("context").agg(F.sum(seen).alias("seen"), F.sum(seen * F.log(seen / F.col("parent"))).alias("gain"),
+                                            F.sum("parent").alias("parents"))
+        size = F.col("size")
+        rest, left = 1 - F.col("seen") / size, F.greatest(1 - F.col("parents"), F.lit(1e-12))
         # What a state leaves to its parent diverges by the change of its total share.
-        rest, left = F.col("rest"), F.greatest(F.col("left"), F.lit(1e-12))
-        kept = stored(found.groupBy("context").agg(
-            (1 - F.sum("share")).alias("rest"), (1 - F.sum("parent")).alias("left"), F.max("size").alias("size"),
-            F.sum(F.col("share") * F.log(F.col("share") / F.col("parent"))).alias("gain"))
-            .where(F.col("gain") + rest * F.log(rest / left) >= settings.divergence).select("context", "rest", "size"), "states")
-        found = found.join(kept.select("context", "rest"), "context", "left")
-        chance = F.when(rest.isNotNull(), F.col("share") + rest * F.col("parent")).otherwise(F.col("parent"))
-        known = stored(found.select("key", "context", "n", "share", "rest", "parent", chance.alias("chance")), "known")
-        states.append(known.where("rest is not null").select("context", "share", "rest"))
+        gain = F.col("gain") - F.col("seen") * F.log(size) + size * rest * F.log(rest / left)
+        kept = stored(sums.join(known.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
+                      .where(gain >= settings.divergence).select("context", rest.alias("rest"), "size"), "states")
+        share, rest = seen / size, F.col("rest")
+        chance = share + rest * F.col("parent")
+        listed = found.join(kept, "context")
+        states.append(listed.select("context", share.alias("share"), "rest"))
         parts += [kept.select(F.col("context").alias("key"), F.col("size").alias("n"), none.alias("base"), F.log10("rest").alias("value")),
-                  known.where("rest is not null").select(
-                      "key", "n", none.alias("base"), F.log10(F.col("chance") / F.col("parent") / rest).alias("value"))]
+                  listed.select("key", "n", none.alias("base"), F.log10(chance / F.col("parent") / rest).alias("value"))]
+        if depth < settings.depth:
+            frequent = found.count()
+            known = found.join(kept, "context", "left").select("key", "n", F.coalesce(chance, "parent").alias("chance"))
     runs = reduce(DataFrame.unionByName, parts).groupBy("key").agg(
         F.max("n").alias("n"), F.max("base").alias("base"), F.sum("value").alias("value"))
     return SuffixTree(stored(runs, "tree"), total, distinct, settings, states)
@@ -172,10 +188,11 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
     """
     scale = math.log10(tree.tokens + tree.distinct + 1)
     usual = F.col("n") >= tree.settings.common * tree.tokens
+    others = tree.runs.where(~usual).select("key", "base", "value")
     common = tree.runs.where(usual).select("key", "base", "value").toPandas()
     shared = docs.sparkSession.sparkContext.broadcast((
         pd.Index(common.key.to_numpy(np.int64).view(np.uint64)), common.base.notna().to_numpy(np.int64),
-        common.base.fillna(0).to_numpy(float), common.value.to_numpy(float), _slots(tree.runs.where(~usual))))
+        common.base.fillna(0).to_numpy(float), common.value.to_numpy(float), _slots(others, others.count())))
     longest = tree.settings.depth + 1
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,16 +224,20 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    rated = stored(rows.mapInArrow(rate, f"id {kind}, n_tokens long, n_known long, base double, score double, "
-                                         "rare array<long>")
-                   .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (rated.select("row", F.explode("rare").alias("key")).join(tree.runs.where(~usual), "key")
-            .groupBy("row").agg(F.count("base").alias("more"), F.sum("base").alias("gain"), F.sum("value").alias("change")))
-    more, gain, change = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0)), F.coalesce("change", F.lit(0.0))
-    return rated.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + more).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"), (F.col("base") + gain).alias("base_score"),
-        (F.col("score") + gain + change).alias("score"))
+    rated = (rows.mapInArrow(rate, f"id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>")
+             .withColumn("row", F.monotonically_increasing_id()))
+    # A text goes with the first element of its list, which stands for no run; a random key spreads these over the tasks.
+    whole = ["id", "n_tokens", "n_known", "base", "score"]
+    flat = rated.select("row", *whole, F.posexplode(F.concat(F.array(F.xxhash64("row")), "rare")).alias("at", "key")).select(
+        "row", "key", *(F.when(F.col("at") == 0, F.col(c)).alias(c) for c in whole))
+    own = F.col("n_tokens").isNull()
+    found = (flat.join(others.toDF("key", "more", "change"), "key", "left").groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias("id"), F.max("n_tokens").alias("n_tokens"),
+        (F.max("n_known") + F.count(F.when(own, F.col("more")))).alias("n_known"),
+        (F.max("base") + F.coalesce(F.sum(F.when(own, F.col("more"))), F.lit(0.0))).alias("base_score"),
+        (F.max("score") + F.coalesce(F.sum(F.when(own, F.coalesce("more", F.lit(0.0)) + F.col("change"))), F.lit(0.0))).alias("score")))
+    return found.select(F.col("id").alias(id_col), "n_tokens", "n_known",
+                        F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(id_col: str, folds: int = 7, fold: int = 2) -> Column:

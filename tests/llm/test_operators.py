@@ -202,7 +202,7 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
     cut = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None] for i, t in texts}
     counts = Counter(w for i, t in texts for w in [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None])
     total, distinct = sum(counts.values()), len(counts)
-    settings = suffix_tree.TreeSettings(common=1e-3, divergence=0.01)
+    settings = suffix_tree.TreeSettings(common=1e-3, divergence=2)
     tree = suffix_tree.learn(docs.select("text"), settings)
     found = {r.doc_id: r for r in suffix_tree.score(docs, tree).collect()}
     for i, words in cut.items():
@@ -230,7 +230,7 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
         rest, left = 1 - sum(shares.values()), max(1e-12, 1 - sum(parents.values()))
         gain = sum(p * math.log(p / parents[w]) for w, p in shares.items()) + rest * math.log(rest / left)
         own = chance(context[1:], word)
-        return shares.get(word, 0) + rest * own if shares and gain >= 0.01 else own
+        return shares.get(word, 0) + rest * own if shares and runs[context] * gain >= 2 else own
 
     for i, words in cut.items():
         assert found[i].score == pytest.approx(sum(math.log10(chance(tuple(words[max(0, k - 2): k]), w)) for k, w in enumerate(words)))
