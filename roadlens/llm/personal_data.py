@@ -3,7 +3,7 @@
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 their standard notation. The random field adds the same kinds in other notations, such as a
 number without its country code or an address with "(at)". It scores whole spans: the
-shape of a span, its digits, its check sum and the words around it. A dynamic program over the tokens
+shape of a span, its digits, its check sum and whether it is glued to its neighbours. A dynamic program over the tokens
 chooses the spans and their kinds together, with a bound on the length of a span.
 
 The field learns from the pattern matches in a bounded sample of texts, each also
@@ -45,6 +45,12 @@ def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number is at most 255, however many zeros it begins with."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Standard notations, leftmost first and without overlap within a kind; offsets count characters."""
     found: list[Span] = []
@@ -57,7 +63,7 @@ def pattern_spans(text: str) -> list[Span]:
         if match:
             found.append(("email", begin, end := match.end()))
         at = match.end() if match else at + 1
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = digits_of(m[0])
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -227,7 +233,10 @@ def _expected(n: int, segments: list[tuple[int, int]], values: np.ndarray) -> np
 
 
 def fit_field(docs: DataFrame, text_col: str = "text", *, sample: int = 300) -> SpanField:
-    """Learn a field from at most ``sample`` stretches of text with digits or at signs, in the order of a hash."""
+    """Learn a field from at most ``sample`` stretches of text with digits or at signs, in the order of a hash.
+
+    Stretches of 400 characters or more are not learned from; they are searched like all others.
+    """
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

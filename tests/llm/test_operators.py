@@ -347,3 +347,28 @@ def test_empty_tables(spark):
                    boilerplate.without_boilerplate(docs, F.col("lang")), mixing.mixed(docs, labels),
                    near_vectors.near_vectors(docs.selectExpr("doc_id vec_id", "array(1F) embedding"))):
         assert result.count() == 0
+
+
+def test_patterns_match_plain_regular_expressions():
+    """Numbers made up at random, with long runs of zeros."""
+    def plain(text: str) -> list[tuple[str, int, int]]:
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        ips = [m for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+               if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) < 256 for p in m[0].split("."))]
+        cards = [m for m in re.finditer(r"[0-9]([ -]?[0-9])+", text)
+                 if 13 <= len(digits(m)) <= 19 and sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10))
+                                                       for i, c in enumerate(digits(m)[::-1])) % 10 == 0]
+        phones = [m for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+        return [(k, *m.span()) for k, found in (("ip", ips), ("card", cards), ("phone", phones)) for m in found]
+
+    rng = random.Random(4)
+    texts = ["0" * 5000 + ".1.1.1", "1.2.3." + "0" * 6000 + "4", "1.2.3.4.5.6.7.256 1.2.3.4.5"]
+    for _ in range(3000):
+        pieces = rng.choices(["+", ".", "-", " ", "(", ")", "x", "00", *(str(rng.randrange(10 ** rng.randint(1, 5))) for _ in range(12))], k=30)
+        texts.append("".join(pieces))
+    kinds = set()
+    for text in texts:
+        found = [s for s in personal_data.pattern_spans(text) if s[0] != "email"]
+        assert found == plain(text)
+        kinds |= {s[0] for s in found}
+    assert kinds == {"ip", "card", "phone"}
