@@ -12,13 +12,14 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, LAYOUTS
 from roadlens.session import work_path
 from roadlens.sources.tables import extract_lines, table_path
 from roadlens.streaming.feed import read_feed_files
-from roadlens.streaming.ingest import FeedStore, input_tag
+from roadlens.streaming.ingest import FeedStore, Source, input_tag
 from roadlens.streaming.sinks import StreamCounter, archive_lines, archive_routes, preview_batches
 
 FEED_FILE = "feed_lines.parquet"
@@ -35,11 +36,24 @@ def ingest(spark: SparkSession, data_dir: str, available_now: bool = True) -> Fe
     With ``available_now=False`` the stream keeps running every five seconds; its query
     is ``store.query`` (await or stop it there).
     """
-    tag = input_tag(table_path(data_dir, "extract_lines"), table_path(data_dir, "feed_lines"))
-    root = work_path(spark, "stream", "ingest", tag)
+    return ingest_sources(spark, data_dir, feed_stream(spark, data_dir), name=table_path(data_dir, "feed_lines"),
+                          available_now=available_now)
+
+
+def ingest_sources(spark: SparkSession, data_dir: str, *sources: Source | DataFrame, name: str,
+                   available_now: bool = True) -> FeedStore:
+    """Load the extract once, then grow the stored tables and join from any number of live sources.
+
+    ``name`` stands for the sources: a later call with the same name goes on where the last one stopped. If the files of
+    the extract have changed since, the tables are built anew, from the new extract and all that the sources still have.
+    """
+    extract = extract_lines(spark, data_dir)
+    files = extract.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.expr("bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()[0]
+    root = work_path(spark, "stream", "ingest", input_tag(table_path(data_dir, "extract_lines"), str(state), name))
     store = FeedStore(spark, posixpath.join(root, "tables"))
-    store.bootstrap_once(extract_lines(spark, data_dir))
-    store.start(feed_stream(spark, data_dir), posixpath.join(root, "checkpoint"), available_now)
+    store.bootstrap_once(extract)
+    store.start(*sources, checkpoint=posixpath.join(root, "checkpoint"), available_now=available_now)
     return store
 
 

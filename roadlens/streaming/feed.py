@@ -2,7 +2,8 @@
 
 In production the feed comes from a socket or from message topics; files landing
 in a folder are the same stream with replayable offsets, and are what the jobs
-and tests drive. Every source yields ``line_id``, ``received_at`` and ``value``.
+and tests drive. Every source yields the line as ``value``. Files identify it by ``line_id``, messages by their
+topic, partition and offset, and a socket does not.
 """
 
 from __future__ import annotations
@@ -48,8 +49,7 @@ def read_feed_files(spark: SparkSession, path: str, file_glob: str | None = None
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket (no replay: for demonstrations, not for exactly-once jobs)."""
     return (spark.readStream.format("socket").option("host", host).option("port", port).load()
-            .select(F.lit(None).cast("bigint").alias("line_id"),
-                    F.current_timestamp().alias("received_at"), "value"))
+            .select(F.lit(None).cast("bigint").alias("line_id"), "value"))
 
 
 def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str,
@@ -62,16 +62,17 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str
             .load())
 
 
+def subscribed(messages: DataFrame, topics: str) -> DataFrame:
+    """The messages of a comma-separated list of topics, which is what a subscription to them delivers."""
+    return messages.where(F.col("topic").isin([t.strip() for t in topics.split(",") if t.strip()]))
+
+
 def decode_messages(messages: DataFrame, topics: str | None = None) -> DataFrame:
     """``topic`` and the message ``value`` decoded from UTF-8 bytes to text, byte for byte.
 
-    With ``topics`` (comma-separated), keeps only messages of those topics, which is
-    what a subscription to them delivers.
+    With ``topics`` (comma-separated), keeps only messages of those topics.
     """
-    out = messages
-    if topics is not None:
-        wanted = [t.strip() for t in topics.split(",") if t.strip()]
-        out = out.where(F.col("topic").isin(wanted))
+    out = messages if topics is None else subscribed(messages, topics)
     return out.select(F.col("topic").cast("string").alias("topic"),
                       F.col("value").cast("string").alias("value"))
 

@@ -1,24 +1,22 @@
-"""Growing the record tables, their severity join and the set sizes from the mixed feed.
+"""Growing the record tables, their severity join and the set sizes from live sources.
 
 The stored tables start from the positional extract (stored as batch -1) and gain
-partitions per micro-batch of the feed:
+partitions per micro-batch:
 
 * ``records``: every line once, routed and typed in a single pass and partitioned by
   outcome and batch; its partitions are the ``accidents``, ``vehicles`` and
   ``casualties`` tables (typed records with ``line_id`` and ``origin``, 'extract' or
-  'feed') and the ``rejects`` (lines that fit no layout, with the reason);
-* ``joined``: the rows of the accident severity join that the batch completes;
+  the name of their source), the ``rejects`` (lines that fit no layout, with the reason) and
+  ``joined`` (the rows of the accident severity join that the batch completes);
 * ``sizes``: the batch's additions to the train/test set sizes.
 
-Exactly-once: feed rows repeated under one ``line_id`` are dropped by Spark's
-checkpointed de-duplication state, and every batch overwrites only its own
-``batch_id`` partitions, so a replayed batch rewrites the same files. A batch only
-reads partitions of earlier, committed batches.
+Files, message topics and sockets feed one streaming query, each with the columns that identify a delivery.
+Repeated deliveries are dropped by Spark's checkpointed de-duplication state, and every batch
+overwrites only its own ``batch_id`` partitions, so a replayed batch rewrites the same files.
 
-The join is maintained incrementally: a batch adds exactly the (accident, vehicle,
-casualty) triples whose newest record arrived in it. Only history rows whose key
-occurs in the batch enter that join: a semi-join against the batch's keys leaves out
-the others first.
+The join is a stream-stream join: Spark keeps the records of every key, those of the extract included, in
+its state on disk, and a record that arrives meets those that are there already. No batch reads
+records that earlier ones stored. As partners may come years later, the state is never cut.
 """
 
 from __future__ import annotations
@@ -26,21 +24,23 @@ from __future__ import annotations
 import hashlib
 import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.operators.joins import join_severity, split_sizes
+from roadlens.operators.joins import join_severity, joined_columns
 from roadlens.operators.sampling import key_side
-from roadlens.schemas import KEY, LAYOUTS, TABLE_BY_KIND
+from roadlens.schemas import CASUALTY_VEHICLE_REFERENCE, KEY, LAYOUTS, TABLE_BY_KIND
 from roadlens.session import run_jobs
-from roadlens.sources.lines import OUTCOME, REJECTED, routed_records
+from roadlens.sources.lines import OUTCOME, REJECTED, parse_records, routed_records
 from roadlens.sources.tables import read_if_written
 
 EXTRACT_BATCH = -1
 RECORDS = "records"
+JOINED = "joined"
 BATCH = "batch_id"
 ORIGIN = "origin"
 SPLIT_FRACTION = 0.75
@@ -52,6 +52,37 @@ def input_tag(*paths: str) -> str:
     return hashlib.sha1("|".join(paths).encode()).hexdigest()[:12]
 
 
+@dataclass(frozen=True)
+class Source:
+    """A stream of lines in the column ``value``, as text or as UTF-8 bytes.
+
+    ``origin`` names the source, or is a column that does, such as the topic of a message. ``delivery`` has the columns
+    that identify a delivery within it, so that a repeated one is stored once. A line without them, or with a null in one,
+    can't be told from others and is always stored; a socket has such lines only.
+    """
+
+    lines: DataFrame
+    origin: str | Column = "feed"
+    delivery: Sequence[str] = ("line_id",)
+
+    def delivered(self) -> DataFrame:
+        """``(origin, delivery, line_id, value)`` per line, with one text for all columns that identify it."""
+        parts = [F.col(c).cast("string") for c in self.delivery if c in self.lines.columns]
+        known = len(parts) == len(self.delivery) > 0
+        # A null in any part makes the whole text null.
+        key = F.concat(*[x for p in parts for x in (p, F.lit(":"))]) if known else F.lit(None).cast("string")
+        line_id = F.col("line_id") if "line_id" in self.lines.columns else F.lit(None)
+        origin = F.lit(self.origin) if isinstance(self.origin, str) else self.origin
+        return self.lines.select(origin.alias(ORIGIN), key.alias("delivery"), line_id.cast("bigint").alias("line_id"),
+                                 F.col("value").cast("string").alias("value"))
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """Drop repeated deliveries; rows without a delivery key all stay."""
+    keyed = rows.where("delivery is not null").dropDuplicates([ORIGIN, "delivery"])
+    return keyed.unionByName(rows.where("delivery is null"))
+
+
 class FeedStore:
     """The stored tables of one ingest, below ``root``."""
 
@@ -69,15 +100,11 @@ class FeedStore:
         return posixpath.join(self.root, name)
 
     def _schema(self, name: str) -> T.StructType:
-        kinds = {TABLE_BY_KIND[lay.kind]: lay for lay in LAYOUTS}
         if name == RECORDS:
             empty = self.spark.createDataFrame([], "line_id bigint, value string")
             routed = routed_records(empty, keep=("line_id",)).withColumn(ORIGIN, F.lit("").cast("string"))
             fields = [f for f in routed.schema.fields if f.name != OUTCOME]
-            fields.append(T.StructField(OUTCOME, T.StringType()))
-        elif name == "joined":
-            empty = {n: self.spark.createDataFrame([], kinds[n].schema) for n in kinds}
-            fields = join_severity(empty["accidents"], empty["vehicles"], empty["casualties"]).schema.fields
+            fields += [T.StructField(CASUALTY_VEHICLE_REFERENCE, T.StringType()), T.StructField(OUTCOME, T.StringType())]
         elif name == "sizes":
             fields = [T.StructField("dataset", T.StringType()), T.StructField("n_rows", T.LongType())]
         else:
@@ -102,6 +129,8 @@ class FeedStore:
         if name == "rejects":
             return (self._read_stored(RECORDS).where(F.col(OUTCOME) == REJECTED)
                     .select("line_id", ORIGIN, "value", "reason", BATCH))
+        if name == JOINED:
+            return self._read_stored(RECORDS).where(F.col(OUTCOME) == JOINED).select(*joined_columns(), BATCH)
         return self._read_stored(name)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
@@ -114,104 +143,85 @@ class FeedStore:
 
     # ------------------------------------------------------------------ batches
 
-    def _store_lines(self, lines: DataFrame, origin: str, batch_id: int) -> None:
-        """Write the batch's typed records of every kind and its rejects in one pass.
-
-        One routed table holds them all, partitioned by outcome and batch; only this
-        batch's partitions are replaced.
-        """
-        routed = (routed_records(lines.select("line_id", "value"), keep=("line_id",))
-                  .withColumn(ORIGIN, F.lit(origin)).withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _store_rows(self, rows: DataFrame, batch_id: int) -> None:
+        """Write all tables of a batch in one pass; only the partitions of this batch are replaced."""
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(OUTCOME, BATCH).parquet(self.path(RECORDS)))
 
-    def _sizes(self, joined_sets: DataFrame, accident_sets: DataFrame, batch_id: int) -> None:
-        """Write the batch's additions to the four set sizes, computed in one job.
+    def _sizes(self, batch_id: int) -> None:
+        """Write what the batch adds to the four set sizes, from its own partitions.
 
-        Both inputs carry a ``dataset`` column naming the set each row adds to.
+        Every streamed accident joins the training set. The keys of the test set are fixed by the extract.
         """
-        counted = (joined_sets.select("dataset").unionByName(accident_sets.select("dataset"))
-                   .groupBy("dataset").agg(F.count(F.lit(1)).alias("n")))
+        now = F.col(BATCH) == batch_id
+        test = self.spark.read.schema(f"{KEY} string").parquet(self.path("test_keys")).withColumn("is_test", F.lit(True))
+        joined = self.read(JOINED).where(now).groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).join(test, KEY, "left").select(
+            F.when(F.col("is_test"), "joined_test").otherwise("joined_train").alias("dataset"), "n")
+        side = key_side(KEY, self.fraction, self.seed) if batch_id == EXTRACT_BATCH else F.lit("train")
+        added = self.read("accidents").where(now).select(F.concat(F.lit("accident_"), side).alias("dataset"), F.lit(1).alias("n"))
         names = self.spark.createDataFrame(
-            [(n,) for n in ("joined_train", "joined_test", "accident_train", "accident_test")],
-            "dataset string")
-        sizes = names.join(counted, "dataset", "left").select(
-            "dataset", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
-        self._write(sizes, "sizes", batch_id)
+            [(n,) for n in ("joined_train", "joined_test", "accident_train", "accident_test")], "dataset string")
+        counted = joined.unionByName(added).groupBy("dataset").agg(F.sum("n").alias("n"))
+        self._write(names.join(counted, "dataset", "left").select(
+            "dataset", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows")), "sizes", batch_id)
 
     def bootstrap(self, extract_lines: DataFrame) -> None:
-        """Store the extract as batch -1: typed tables, rejects, the join, the test set and sizes."""
-        self._store_lines(extract_lines, "extract", EXTRACT_BATCH)
-        acc = self.read("accidents").where(F.col(BATCH) == EXTRACT_BATCH)
-        veh = self.read("vehicles").where(F.col(BATCH) == EXTRACT_BATCH)
-        cas = self.read("casualties").where(F.col(BATCH) == EXTRACT_BATCH)
-        side = key_side(KEY, self.fraction, self.seed)
-        run_jobs(
-            # The test set is fixed here, once; the stream never adds to it.
-            lambda: acc.where(side == "test").drop(BATCH).write.mode("overwrite").parquet(
-                self.path("test_accidents")),
-            lambda: self._write(join_severity(acc, veh, cas), "joined", EXTRACT_BATCH),
-        )
-        # Every joined row of the extract has an extract accident, so its key's side
-        # decides; the sizes come from per-key counts without reading the join. They
-        # are written last: their presence marks a complete load.
-        self._write(split_sizes(acc, veh, cas, self.fraction, self.seed), "sizes", EXTRACT_BATCH)
+        """Store the extract as batch -1: typed tables, rejects, the test set and sizes. The stream joins it."""
+        self._store_rows(routed_records(extract_lines.select("line_id", "value"), keep=("line_id",))
+                         .withColumn(ORIGIN, F.lit("extract")), EXTRACT_BATCH)
+        # The test set is fixed here, once; the stream never adds to it.
+        test = (self.read("accidents").where(F.col(BATCH) == EXTRACT_BATCH).drop(BATCH)
+                .where(key_side(KEY, self.fraction, self.seed) == "test"))
+        run_jobs(lambda: test.write.mode("overwrite").parquet(self.path("test_accidents")),
+                 lambda: test.select(KEY).distinct().write.mode("overwrite").parquet(self.path("test_keys")))
+        # The sizes are written last: their presence marks a complete load.
+        self._sizes(EXTRACT_BATCH)
 
     def bootstrap_once(self, extract_lines: DataFrame) -> None:
         if not self.has_batch(EXTRACT_BATCH):
             self.bootstrap(extract_lines)
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of de-duplicated feed lines and the join rows it completes.
+    def extract_records(self, kind: str, files_per_trigger: int = 1000) -> DataFrame:
+        """The extract's records of a kind as a stream, so that the join knows them. Their partition never changes."""
+        schema = T.StructType([f for f in self._schema(RECORDS).fields if f.name not in (OUTCOME, BATCH)])
+        path = posixpath.join(self.path(RECORDS), f"{OUTCOME}={kind}", f"{BATCH}={EXTRACT_BATCH}")
+        if read_if_written(self.spark, path, schema) is None:  # no record of this kind
+            self.spark.createDataFrame([], schema).write.parquet(path)
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
+    def new_rows(self, lines: DataFrame, extract: dict[str, DataFrame]) -> DataFrame:
+        """All rows that delivered lines add to the stored tables, each with its ``outcome``.
 
-        The batch is read once, by the routed write, so it is not cached.
+        ``extract`` has the extract's records per kind. Works on streams and on plain tables alike.
         """
-        self._store_lines(batch, "feed", batch_id)
-        upto = F.col(BATCH) <= batch_id
-        acc, veh, cas = (self.read(n).where(upto) for n in ("accidents", "vehicles", "casualties"))
-        now = F.col(BATCH) == batch_id
-        keys = (acc.where(now).select(KEY).unionByName(veh.where(now).select(KEY))
-                .unionByName(cas.where(now).select(KEY)).distinct())
-        a_r = acc.join(keys, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        v_r = veh.join(keys, KEY, "left_semi")
-        c_r = cas.join(keys, KEY, "left_semi")
-        try:
-            # All records of the batch's keys, joined once; a triple is new in this batch
-            # exactly when its newest part arrived in it.
-            parts = ("_ba", "_bv", "_bc")
-            delta = (join_severity(a_r.withColumnRenamed(BATCH, parts[0]),
-                                   v_r.withColumnRenamed(BATCH, parts[1]),
-                                   c_r.withColumnRenamed(BATCH, parts[2]), carry=parts)
-                     .where(F.greatest(*parts) == batch_id).drop(*parts))
-            self._write(delta, "joined", batch_id)
-            side = key_side(KEY, self.fraction, self.seed)
-            # Test keys among the batch's keys: those of extract accidents on the test side.
-            test_keys = (a_r.where((F.col(BATCH) == EXTRACT_BATCH) & (side == "test"))
-                         .select(KEY).distinct().withColumn("is_test", F.lit(True)))
-            joined = (self.read("joined").where(now).select(KEY).join(test_keys, KEY, "left")
-                      .select(F.when(F.col("is_test"), F.lit("joined_test"))
-                              .otherwise(F.lit("joined_train")).alias("dataset")))
-            # Every streamed accident joins the training set.
-            added = a_r.where(now).select(F.lit("accident_train").alias("dataset"))
-            self._sizes(joined, added, batch_id)
-        finally:
-            a_r.unpersist()
+        routed = routed_records(once(lines), keep=("line_id", ORIGIN))
+        parts = []
+        for lay in LAYOUTS:
+            own = once(parse_records(lines, lay, keep=(ORIGIN, "delivery"))).select(*lay.columns)
+            parts.append(own.unionByName(extract[lay.kind].select(*lay.columns)))
+        joined = join_severity(*parts).withColumn(OUTCOME, F.lit(JOINED))
+        return routed.unionByName(joined, allowMissingColumns=True)
+
+    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new rows of a micro-batch. They are computed once, by the one write."""
+        self._store_rows(rows, batch_id)
+        self._sizes(batch_id)
 
     # ------------------------------------------------------------------ stream
 
-    def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True,
-              interval: str = "5 seconds", unique: Sequence[str] = ("line_id",)):
-        """Run the ingest over a feed stream; returns the streaming query.
+    def start(self, *sources: Source | DataFrame, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"):
+        """Run the ingest over one or more sources as one streaming query, and return it.
 
-        ``unique`` names the columns that identify a delivery, so that a repeated one is stored
-        once. Pass none for a source without such columns, as a socket is: then every line is stored.
+        A plain stream is a source with ``line_id``. The query's checkpoint belongs to these sources, in this order.
         """
         from roadlens.streaming.feed import run_to_end, use_disk_state_store
 
         use_disk_state_store(self.spark)
-        deduped = feed.select("line_id", "value").dropDuplicates(list(unique)) if unique else feed.select("line_id", "value")
-        writer = deduped.writeStream.foreachBatch(self.process_batch)
-        self.query = run_to_end(writer, checkpoint, available_now, interval)
+        feeds = [s if isinstance(s, Source) else Source(s) for s in sources]
+        lines = reduce(DataFrame.unionByName, [f.delivered() for f in feeds])
+        rows = self.new_rows(lines, {lay.kind: self.extract_records(lay.kind) for lay in LAYOUTS})
+        self.query = run_to_end(rows.writeStream.foreachBatch(self.process_batch), checkpoint, available_now, interval)
         return self.query
 
     # ------------------------------------------------------------------ views
@@ -236,6 +246,16 @@ class FeedStore:
         return (names.join(counted, "table_name", "left")
                 .select("table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows")))
 
+    def source_report(self, origins: Sequence[str]) -> DataFrame:
+        """Stored records per kind and rejected lines of each of the named origins."""
+        names = self.spark.createDataFrame([(o,) for o in origins], f"{ORIGIN} string")
+        counts = self._read_stored(RECORDS).groupBy(ORIGIN).agg(*[
+            F.count(F.when(F.col(OUTCOME) == kind, 1)).alias(f"n_{table}")
+            for kind, table in [*TABLE_BY_KIND.items(), (REJECTED, REJECTED)]])
+        columns = [c for c in counts.columns if c != ORIGIN]
+        return names.join(counts, ORIGIN, "left").select(
+            F.col(ORIGIN).alias("source"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in columns])
+
     def kind_origin_counts(self) -> DataFrame:
         parts = [self.read(TABLE_BY_KIND[lay.kind]).select(F.lit(lay.kind).alias("record_kind"), ORIGIN)
                  for lay in LAYOUTS]

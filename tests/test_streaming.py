@@ -1,16 +1,19 @@
 """The feed ingest: stream equals batch for any batching, restarts and replays change nothing."""
 
 import os
+import shutil
 import time
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.plans import stream as S
+from roadlens.schemas import LAYOUTS, TABLE_BY_KIND
 from roadlens.sources.tables import extract_lines
 from roadlens.streaming.feed import decode_messages, read_feed_files
-from roadlens.streaming.ingest import FeedStore
+from roadlens.streaming.ingest import FeedStore, Source
 from roadlens.streaming.sinks import StreamCounter, archive_routes
 
 TABLES = ("extract_lines", "feed_lines")
@@ -38,7 +41,7 @@ def land_parts(small_dir, folder, order, n_parts=3):
 def run(spark, store_root, feed_dir, small_dir, checkpoint):
     store = FeedStore(spark, store_root)
     store.bootstrap_once(extract_lines(spark, small_dir))
-    store.start(read_feed_files(spark, feed_dir, max_files_per_trigger=1), checkpoint)
+    store.start(read_feed_files(spark, feed_dir, max_files_per_trigger=1), checkpoint=checkpoint)
     return store
 
 
@@ -81,10 +84,12 @@ def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
 def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     store = FeedStore(spark, f"{scratch}/tables")
     store.bootstrap(extract_lines(spark, small_dir))
-    feed = spark.read.parquet(f"{small_dir}/feed_lines.parquet").select("line_id", "value").dropDuplicates(["line_id"])
-    store.process_batch(feed, 0)
+    feed = Source(spark.read.parquet(f"{small_dir}/feed_lines.parquet")).delivered()
+    extract = {lay.kind: store.read(TABLE_BY_KIND[lay.kind]) for lay in LAYOUTS}
+    store.process_batch(store.new_rows(feed, extract), 0)
     before = rows(store.table_sizes())
-    store.process_batch(feed, 0)
+    extract = {lay.kind: store.read(TABLE_BY_KIND[lay.kind]).where("batch_id = -1") for lay in LAYOUTS}
+    store.process_batch(store.new_rows(feed, extract), 0)
     store.bootstrap(extract_lines(spark, small_dir))
     assert rows(store.table_sizes()) == before == batch_result(small_dir, S.INGEST_TABLE_SIZES_SQL)
 
@@ -119,7 +124,7 @@ def test_continuous_trigger_processes_the_feed(spark, small_dir, scratch):
     land_parts(small_dir, f"{scratch}/feed", (0, 1, 2))
     store = FeedStore(spark, f"{scratch}/tables")
     store.bootstrap_once(extract_lines(spark, small_dir))
-    store.start(read_feed_files(spark, f"{scratch}/feed", max_files_per_trigger=1), f"{scratch}/ckpt",
+    store.start(read_feed_files(spark, f"{scratch}/feed", max_files_per_trigger=1), checkpoint=f"{scratch}/ckpt",
                 available_now=False)
     try:
         store.query.processAllAvailable()
@@ -140,3 +145,45 @@ def test_console_preview_keeps_first_rows_of_each_batch(spark, small_dir):
         kind, reason = routes[r.line_id]
         assert r.reason == reason
         assert r.record_kind == (kind if reason is None else r.record_kind)
+
+
+def test_each_source_has_its_own_delivery_key(spark, scratch):
+    """Lines made up for the test: one casualty and one broken line, repeated in every way."""
+    good, bad = ",".join(["x", "1", "1", "1", "1", "30", "6", "2"] + ["0"] * 8), "too,short"
+    shapes = {"file": "line_id bigint, value string", "topics": "topic string, partition int, offset bigint, value binary",
+              "socket": "value string"}
+    first = {"file": [(1, good), (1, good), (2, good), (None, good), (None, good)],
+             "topics": [("a", 0, 1, good.encode()), ("a", 0, 1, good.encode()), ("a", 1, 1, bad.encode()), ("b", 0, 1, good.encode())],
+             "socket": [(good,), (good,), (bad,)]}
+    again = {"file": [(2, good), (3, good)], "topics": [("a", 0, 1, good.encode()), ("b", 0, 2, bad.encode())], "socket": [(good,)]}
+    for rows_ in first, again:  # the second delivery arrives after a stop
+        for name, shape in shapes.items():
+            spark.createDataFrame(rows_[name], shape).write.mode("append").parquet(f"{scratch}/{name}")
+        store = FeedStore(spark, f"{scratch}/tables")
+        store.bootstrap_once(spark.createDataFrame([(1, good)], "line_id bigint, value string"))
+        streams = {n: spark.readStream.schema(s).parquet(f"{scratch}/{n}") for n, s in shapes.items()}
+        store.start(Source(streams["file"], "file"), Source(streams["topics"], F.col("topic"), ("topic", "partition", "offset")),
+                    Source(streams["socket"], "socket", ()), checkpoint=f"{scratch}/ckpt")
+    report = {r.source: (r.n_casualties, r.n_rejected) for r in store.source_report(["extract", "file", "a", "b", "socket", "none"]).collect()}
+    assert report == {"extract": (1, 0), "file": (5, 0), "a": (1, 1), "b": (1, 1), "socket": (3, 1), "none": (0, 0)}
+
+
+def test_a_batch_reads_no_stored_records_but_its_own(spark, small_dir, scratch):
+    land_parts(small_dir, f"{scratch}/feed", (0, 1))
+    store = run(spark, f"{scratch}/tables", f"{scratch}/feed", small_dir, f"{scratch}/ckpt")
+    sources = [s.description for s in store.query.lastProgress.sources]
+    # The extract is read once, as a stream; the last batch found nothing new there.
+    assert sum("batch_id=-1" in s for s in sources) == 3
+    assert all(s.numInputRows == 0 for s in store.query.lastProgress.sources if "batch_id=-1" in s.description)
+
+
+def test_a_changed_extract_is_loaded_again(spark, small_dir, scratch):
+    shutil.copy(f"{small_dir}/feed_lines.parquet", scratch)
+    extract = pq.read_table(f"{small_dir}/extract_lines.parquet")
+    counts = []
+    for size in (200, 500):
+        pq.write_table(extract.slice(0, size), f"{scratch}/extract_lines.parquet")
+        spark.catalog.refreshByPath(scratch)
+        counts.append({(r.record_kind, r.origin): r.n_rows for r in S.stream_append_tables(spark, scratch).collect()})
+    assert sum(n for (_, o), n in counts[1].items() if o == "extract") > sum(n for (_, o), n in counts[0].items() if o == "extract")
+    assert all(counts[0][k] == n for k, n in counts[1].items() if k[1] == "feed")
