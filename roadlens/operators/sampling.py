@@ -9,7 +9,7 @@ needed; the split is a filter evaluated where the row already is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.schemas import KEY
@@ -63,3 +63,31 @@ def split_rows(df: DataFrame, fraction: float = 0.9, seed: int = 12) -> tuple[Da
     """Disjoint row-level train and test sets, repeatable for a seed under any partitioning."""
     side = row_side(df, fraction, seed)
     return df.where(side == TRAIN), df.where(side == TEST)
+
+
+def sample_per_stratum(df: DataFrame, stratum: str, rows: int | None = None, seed: int = 1) -> DataFrame:
+    """Draw exactly ``rows`` rows of each value of ``stratum``, at random and without replacement.
+
+    By default as many as the rarest value has; a value with fewer rows gives all of them. Rows with a NULL there take no
+    part. Every row has a hash of its content, its number among equal rows and the seed, and those with the smallest hashes are drawn:
+    the same rows in any order and partitioning. ``df`` must not have columns ``_copy``, ``_bucket`` and ``_place``.
+
+    The hashes are counted in 65,536 buckets per value. Only rows in the bucket where the sample ends are ranked, so no
+    task sorts a whole stratum.
+    """
+    columns = df.columns
+    copies = df.where(F.col(stratum).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*columns, F.explode(F.expr("sequence(1L, _copies)")).alias("_copy"))
+    place = F.xxhash64(F.lit(seed), *columns, "_copy")
+    placed = numbered.withColumn("_place", place).withColumn("_bucket", F.shiftrightunsigned(F.col("_place"), 48))
+    order = Window.partitionBy(stratum)
+    counts = placed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("n"))
+    if rows is None:
+        rows = counts.groupBy(stratum).agg(F.sum("n").alias("n")).agg(F.coalesce(F.min("n"), F.lit(0))).first()[0]
+    # How many rows of each bucket belong to the sample: all, some of the last one, or none.
+    wanted = counts.select(stratum, "_bucket", "n", (F.lit(rows) - F.sum("n").over(
+        order.orderBy("_bucket")) + F.col("n")).alias("_wanted")).where("_wanted > 0")
+    found = placed.join(wanted, [stratum, "_bucket"])
+    last = found.where("_wanted < n").withColumn("_rank", F.row_number().over(
+        Window.partitionBy(stratum, "_bucket").orderBy(F.shiftleft("_place", 16), *columns, "_copy")))
+    return found.where("_wanted >= n").select(*columns).unionByName(last.where("_rank <= _wanted").select(*columns))

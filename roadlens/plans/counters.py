@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.fields import counter_key
 from roadlens.operators.counters import CounterStore, lookup, totals_of
-from roadlens.session import work_path
+from roadlens.session import input_tag, work_path
 from roadlens.sources.tables import accident_records, counter_increments
-from roadlens.streaming.ingest import input_tag
 
 
 def road_speed_counter_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 from roadlens.operators.sampling import key_side
 from roadlens.plans.regression import BUCKET, BUCKETS, fit_linear, fit_tree, null_report, tune_linear, usable_rows
 from roadlens.schemas import KEY, Study
-from roadlens.session import run_jobs, work_path
+from roadlens.session import input_tag, run_jobs, work_path
 from roadlens.sources.csv import read_csv_inferred
-from roadlens.streaming.ingest import input_tag
 
 
 def read_study_rows(spark: SparkSession, path: str, label: str, features: Sequence[str], group: str) -> DataFrame:

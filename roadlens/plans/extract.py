@@ -20,7 +20,7 @@ from roadlens.operators.routing import (
 )
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, CASUALTY, LAYOUTS, TABLE_BY_KIND, VEHICLE
-from roadlens.session import work_path
+from roadlens.session import input_tag, work_path
 from roadlens.sources.lines import (
     OUTCOME,
     REJECTED,
@@ -82,7 +82,7 @@ def file_report(spark: SparkSession, path: str) -> DataFrame:
 
 def extract_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the positional extract into typed tables and rejects, and report per file."""
-    return file_report(spark, load_extract(extract_lines(spark, data_dir), work_path(spark, "extract")))
+    return file_report(spark, load_extract(extract_lines(spark, data_dir), work_path(spark, "extract", input_tag(data_dir))))
 
 
 def accident_lines(spark: SparkSession, data_dir: str) -> DataFrame:

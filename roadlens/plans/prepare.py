@@ -19,7 +19,7 @@ from roadlens.operators.sampling import with_key_side
 from roadlens.plans.extract import extract_tables, load_extract
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, LAYOUTS
-from roadlens.session import run_jobs, work_path
+from roadlens.session import input_tag, run_jobs, work_path
 from roadlens.sources.lines import parse_records
 from roadlens.sources.tables import extract_lines, feed_lines
 
@@ -51,7 +51,7 @@ def prepare_sets(spark: SparkSession, lines: DataFrame, out_dir: str,
 
 def prepare_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the positional extract, store the join and the 75/25 sets, and report the four sizes."""
-    return prepare_sets(spark, extract_lines(spark, data_dir), work_path(spark, "model_sets"))
+    return prepare_sets(spark, extract_lines(spark, data_dir), work_path(spark, "model_sets", input_tag(data_dir)))
 
 
 def append_accident_lines(spark: SparkSession, data_dir: str) -> DataFrame:

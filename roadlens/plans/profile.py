@@ -23,7 +23,7 @@ from roadlens.schemas import (
     SEVERITY_STUDY,
     VEHICLE_COLUMNS,
 )
-from roadlens.session import run_jobs, work_path
+from roadlens.session import input_tag, run_jobs, work_path
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
 # The first two columns (the key and the next one) are left out of correlations.
@@ -54,18 +54,18 @@ def profile_table(df: DataFrame, out_dir: str | None = None,
 
 def profile_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents profile: statistics, missing values, correlations; preview and distributions stored."""
-    return profile_table(accident_records(spark, data_dir), work_path(spark, "profile", "accidents"),
+    return profile_table(accident_records(spark, data_dir), work_path(spark, "profile", "accidents", input_tag(data_dir)),
                          PROFILE_COLUMNS)
 
 
 def profile_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles profile: statistics, missing values, correlations; preview stored."""
-    return profile_table(vehicle_records(spark, data_dir), work_path(spark, "profile", "vehicles"))
+    return profile_table(vehicle_records(spark, data_dir), work_path(spark, "profile", "vehicles", input_tag(data_dir)))
 
 
 def profile_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualties profile: statistics, missing values, correlations; preview stored."""
-    return profile_table(casualty_records(spark, data_dir), work_path(spark, "profile", "casualties"))
+    return profile_table(casualty_records(spark, data_dir), work_path(spark, "profile", "casualties", input_tag(data_dir)))
 
 
 def describe_accidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ from roadlens.schemas import (
     TUNING_REG,
     Study,
 )
-from roadlens.session import run_jobs, work_path
+from roadlens.session import input_tag, run_jobs, work_path
 from roadlens.sources.tables import read_table
 
 SPLIT_SEED = 12
@@ -273,7 +273,7 @@ def tune_linear(study: Study, train: DataFrame, spark: SparkSession) -> Tuned:
 def _records(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The study's table; how many of its rows are left out for a NULL is stored beside the study's results."""
     df = read_table(spark, data_dir, study.table)
-    null_report(df, study).write.mode("overwrite").parquet(work_path(spark, "studies", study.name, "null_report"))
+    null_report(df, study).write.mode("overwrite").parquet(work_path(spark, "studies", study.name, input_tag(data_dir), "null_report"))
     return df
 
 
@@ -286,7 +286,7 @@ def tree_summary(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     d = _data(spark, data_dir, study)
     try:
         model = fit_tree(study, d.train)
-        model.write().overwrite().save(work_path(spark, "studies", study.name, "tree_model"))
+        model.write().overwrite().save(work_path(spark, "studies", study.name, input_tag(data_dir), "tree_model"))
         tree = model.stages[-1]
         train_rmse = rmse(model.transform(d.train))
         test_rmse = rmse(model.transform(d.test))
@@ -348,7 +348,7 @@ def compare_models(spark: SparkSession, data_dir: str, study: Study) -> DataFram
     Returns test RMSE per (model, label_scale): tree and linear on the label, the
     tuned model on the square-root label and, with predictions squared, on the label.
     """
-    out = work_path(spark, "studies", study.name)
+    out = work_path(spark, "studies", study.name, input_tag(data_dir))
     d = _data(spark, data_dir, study)
     try:
         tree, lin, tuned = run_jobs(lambda: fit_tree(study, d.train), lambda: fit_linear(study, d.train),

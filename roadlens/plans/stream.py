@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, LAYOUTS
-from roadlens.session import work_path
+from roadlens.session import input_tag, work_path
 from roadlens.sources.tables import extract_lines, table_path
 from roadlens.streaming.feed import read_feed_files
-from roadlens.streaming.ingest import FeedStore, Source, input_tag
+from roadlens.streaming.ingest import FeedStore, Source
 from roadlens.streaming.sinks import StreamCounter, archive_lines, archive_routes, preview_batches
 
 FEED_FILE = "feed_lines.parquet"

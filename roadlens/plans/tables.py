@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.fields import counter_key
-from roadlens.operators import joins, rows, sampling
+from roadlens.operators import association, joins, rows, sampling
 from roadlens.plans import sql_fragments as sql
-from roadlens.schemas import ACCIDENT_COLUMNS, CASUALTY_COLUMNS, KEY, VEHICLE_COLUMNS
-from roadlens.session import work_path
+from roadlens.schemas import ACCIDENT_COLUMNS, CASUALTY_COLUMNS, KEY, SEVERITY_STUDY, VEHICLE_COLUMNS
+from roadlens.session import input_tag, work_path
 from roadlens.sources.csv import inferred_types, read_csv_inferred, write_header_csv
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
@@ -55,7 +55,7 @@ def _store_split(df: DataFrame, path: str, fraction: float, seed: int) -> DataFr
 
 def sampled_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident rows split 75/25 by accident; stores both sets, reports rows per key and side."""
-    stored = _store_split(accident_records(spark, data_dir), work_path(spark, "samples", "accidents"),
+    stored = _store_split(accident_records(spark, data_dir), work_path(spark, "samples", "accidents", input_tag(data_dir)),
                           SPLIT_FRACTION, SPLIT_SEED)
     return stored.groupBy(KEY, "split").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -63,7 +63,7 @@ def sampled_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined severity rows split 75/25 by accident; stores both sets, reports rows per key and side."""
     stored = _store_split(joins.join_severity(*_tables(spark, data_dir)),
-                          work_path(spark, "samples", "joined"), SPLIT_FRACTION, SPLIT_SEED)
+                          work_path(spark, "samples", "joined", input_tag(data_dir)), SPLIT_FRACTION, SPLIT_SEED)
     return stored.groupBy(KEY, "split").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -78,6 +78,23 @@ def modelling_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling_rows(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def balanced_severity(spark: SparkSession, data_dir: str, rows: int | None = None, seed: int = 1) -> DataFrame:
+    """Equally many accidents of every severity, by default as many as the rarest one has."""
+    return sampling.sample_per_stratum(accident_records(spark, data_dir), "accident_severity", rows, seed)
+
+
+def severity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each coded condition, vehicle and casualty attribute goes with the severity of the accident."""
+    accidents, vehicles, casualties = _tables(spark, data_dir)
+    label, keys = SEVERITY_STUDY.label, {KEY, "vehicle_reference", "casualty_reference", "casualty_severity"}
+    severity = accidents.where(F.col(label).isNotNull()).select(KEY, label)
+    found = association.cramers_v(accidents, SEVERITY_STUDY.features, label).withColumn("table_name", F.lit("accidents"))
+    for name, part in ("vehicles", vehicles), ("casualties", casualties):
+        columns = [c for c in part.columns if c not in keys]
+        found = found.unionByName(association.cramers_v(part.join(severity, KEY), columns, label).withColumn("table_name", F.lit(name)))
+    return found.select("table_name", "column_name", "n_rows", "cramers_v")
+
+
 def reconciled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vehicles and casualties of each accident exist, belong together and match its reported numbers."""
     return joins.reconcile(*_tables(spark, data_dir))
@@ -111,7 +128,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails when the read-back row count differs from the table's.
     """
     df = accident_records(spark, data_dir)
-    path = work_path(spark, "csv", "accidents")
+    path = work_path(spark, "csv", "accidents", input_tag(data_dir))
     write_header_csv(df, path)
     back = read_csv_inferred(spark, path)
     n_in, n_back = df.count(), back.count()
@@ -190,3 +207,22 @@ INFERRED_TYPES_SQL = (
     "SELECT CAST(row_number() OVER () - 1 AS INTEGER) AS position, column_name, "
     "CASE column_type WHEN 'VARCHAR' THEN 'STRING' WHEN 'INTEGER' THEN 'INT' ELSE column_type END "
     "AS inferred_type FROM (DESCRIBE accident_records)")
+
+_MEASURED = [
+    *[("accidents", c, "accident_records") for c in SEVERITY_STUDY.features],
+    *[(t, c, f"{r} JOIN (SELECT accident_index, accident_severity FROM accident_records) USING (accident_index)")
+      for t, r, columns in (("vehicles", "vehicle_records", VEHICLE_COLUMNS), ("casualties", "casualty_records", CASUALTY_COLUMNS))
+      for c in columns if c not in (KEY, "vehicle_reference", "casualty_reference", "casualty_severity")],
+]
+SEVERITY_FACTORS_SQL = f"""
+WITH rows AS ({" UNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, CAST({c} AS VARCHAR) AS v, accident_severity AS s FROM {source}" for t, c, source in _MEASURED)}),
+cells AS (SELECT t, c, v, s, count(*)::DOUBLE AS o FROM rows WHERE v IS NOT NULL AND s IS NOT NULL GROUP BY ALL),
+r AS (SELECT t, c, v, sum(o) AS nv FROM cells GROUP BY ALL), k AS (SELECT t, c, s, sum(o) AS ns FROM cells GROUP BY ALL),
+n AS (SELECT t, c, sum(nv) AS n, count(*) - 1 AS a FROM r GROUP BY ALL), m AS (SELECT t, c, count(*) - 1 AS b FROM k GROUP BY ALL),
+x AS (SELECT t, c, any_value(n) AS n, any_value(a) AS a, any_value(b) AS b, sum((coalesce(o, 0) - nv * ns / n) ** 2 / (nv * ns / n)) AS x
+      FROM r JOIN k USING (t, c) JOIN n USING (t, c) JOIN m USING (t, c) LEFT JOIN cells USING (t, c, v, s) GROUP BY t, c)
+SELECT t AS table_name, c AS column_name, CAST(coalesce(n, 0) AS BIGINT) AS n_rows,
+  CASE WHEN n > 1 AND least(a - a * a / (n - 1), b - b * b / (n - 1)) > 0
+    THEN sqrt(greatest(0, x / n - a * b / (n - 1)) / least(a - a * a / (n - 1), b - b * b / (n - 1))) END AS cramers_v
+FROM (SELECT DISTINCT t, c FROM rows) LEFT JOIN x USING (t, c)"""

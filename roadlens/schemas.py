@@ -210,3 +210,8 @@ ANALYSIS_TEXT_COLUMNS = frozenset(
     {"accident_index", "date", "time", "local_authority_highway", "lsoa_of_accident_location"})
 # Floating-point columns of the analysis extract.
 ANALYSIS_DOUBLE_COLUMNS = frozenset({"longitude", "latitude"})
+
+# The accidents of the analysis extract as a table: coded columns as integers.
+ACCIDENT_TABLE = T.StructType([
+    T.StructField(c, T.StringType() if c in ANALYSIS_TEXT_COLUMNS else T.DoubleType() if c in ANALYSIS_DOUBLE_COLUMNS else T.IntegerType())
+    for c in ACCIDENT_COLUMNS])

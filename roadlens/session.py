@@ -7,6 +7,7 @@ shared storage on a cluster, so outputs survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 from collections.abc import Callable
@@ -64,6 +65,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_root(spark), "roadlens", *parts)
 
 
+def input_tag(*paths: str) -> str:
+    """Short stable tag of the inputs, so results of different inputs never mix."""
+    return hashlib.sha1("|".join(paths).encode()).hexdigest()[:12]
+
+
 def run_jobs(*jobs: Callable[[], T], max_workers: int | None = None) -> list[T]:
     """Run independent Spark actions (writes, fits) as concurrent jobs; results in order.
 

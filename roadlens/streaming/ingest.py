@@ -21,7 +21,6 @@ records that earlier ones stored. As partners may come years later, the state is
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -47,11 +46,6 @@ SPLIT_FRACTION = 0.75
 SPLIT_SEED = 1
 
 
-def input_tag(*paths: str) -> str:
-    """Short stable tag of the inputs, so stores of different inputs never mix."""
-    return hashlib.sha1("|".join(paths).encode()).hexdigest()[:12]
-
-
 @dataclass(frozen=True)
 class Source:
     """A stream of lines in the column ``value``, as text or as UTF-8 bytes.

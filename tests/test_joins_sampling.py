@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from roadlens.operators import joins, sampling
+from roadlens.operators.association import cramers_v
 from roadlens.schemas import ACCIDENT_COLUMNS, CASUALTY_COLUMNS, VEHICLE_COLUMNS
 from roadlens.sources.tables import accident_records, casualty_records, vehicle_records
 
@@ -73,3 +74,34 @@ def test_row_split_is_repeatable_under_repartitioning(spark, small_dir):
     tr2, _ = sampling.split_rows(a.repartition(5), 0.9, 12)
     key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ACCIDENT_COLUMNS])
     assert (sorted(r[0] for r in tr.select(key).collect()) == sorted(r[0] for r in tr2.select(key).collect()))
+
+
+def test_strata_give_the_asked_number_of_rows_in_any_partitioning(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/accident_records.parquet")
+    sizes = {r.accident_severity: r["count"] for r in rows.where("accident_severity is not null").groupBy("accident_severity").count().collect()}
+    for asked in (None, 1, 40, 10**6):
+        drawn = sampling.sample_per_stratum(rows, "accident_severity", asked)
+        got = {r.accident_severity: r["count"] for r in drawn.groupBy("accident_severity").count().collect()}
+        assert got == {k: min(n, asked or min(sizes.values())) for k, n in sizes.items()}
+        assert drawn.exceptAll(rows).isEmpty() and drawn.columns == rows.columns
+        again = sampling.sample_per_stratum(rows.repartition(7, "date"), "accident_severity", asked)
+        assert drawn.exceptAll(again).isEmpty()
+    other = sampling.sample_per_stratum(rows, "accident_severity", 40, seed=2)
+    assert not other.exceptAll(sampling.sample_per_stratum(rows, "accident_severity", 40)).isEmpty()
+
+
+def test_many_equal_rows_are_drawn_in_proportion(spark):
+    # Two thirds of a stratum are one row, made up for the test.
+    same = spark.range(4000).select(F.lit("x").alias("s"), F.lit(0).cast("long").alias("v"))
+    rows = same.union(spark.range(1, 2001).select(F.lit("x").alias("s"), F.col("id").alias("v")))
+    drawn = sampling.sample_per_stratum(rows, "s", 1500)
+    assert drawn.count() == 1500 and abs(drawn.where("v = 0").count() - 1000) < 100
+
+
+def test_association_ignores_names_and_finds_nothing_in_noise(spark):
+    rows = spark.range(6000).select(
+        (F.col("id") % 3).alias("s"), (F.col("id") % 3 * 7 + 1).alias("same"), F.pmod(F.xxhash64("id"), F.lit(5)).alias("noise"),
+        F.lit(1).alias("fixed"), F.lit(None).cast("int").alias("none"))
+    got = {r.column_name: (r.n_rows, r.cramers_v) for r in cramers_v(rows, ["same", "noise", "fixed", "none"], "s").collect()}
+    assert got["same"][1] > 0.9999 and got["noise"][1] < 0.05
+    assert got["fixed"] == (6000, None) and got["none"] == (0, None)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from roadlens.operators.rows import sqrt_label
 from roadlens.plans import regression as R
 from roadlens.schemas import Study
-from roadlens.session import work_path
+from roadlens.session import input_tag, work_path
 
 STUDY = Study("toy", "toy", "y", ("a", "b", "c"))
 
@@ -106,7 +106,7 @@ def test_single_jobs_store_how_many_rows_they_leave_out(spark, scratch, job):
     kinds = ", ".join(f"{n} {'string' if n == 'accident_index' else 'int'}" for n in names)
     spark.createDataFrame(rows, kinds).write.parquet(f"{scratch}/{study.table}.parquet")
     job(spark, scratch).collect()
-    report = spark.read.parquet(work_path(spark, "studies", study.name, "null_report")).first()
+    report = spark.read.parquet(work_path(spark, "studies", study.name, input_tag(scratch), "null_report")).first()
     assert (report.n_rows, report.n_usable, report.n_left_out) == (100, 90, 10)
 
 
@@ -120,7 +120,6 @@ def test_study_beats_the_mean_and_rmse_is_recomputable(spark, odd_dir):
     from pyspark.sql import functions as F
 
     from roadlens.schemas import SEVERITY_STUDY
-    from roadlens.session import work_path
 
     res = {(r.model, r.label_scale): r.rmse for r in R.compare_models(spark, odd_dir, SEVERITY_STUDY).collect()}
     d = R._data(spark, odd_dir, SEVERITY_STUDY)
@@ -132,7 +131,7 @@ def test_study_beats_the_mean_and_rmse_is_recomputable(spark, odd_dir):
         d.release()
     for (model, scale), value in res.items():
         assert value <= 1.25 * (base[1] if scale == "sqrt_label" else base[0])
-    stored = spark.read.parquet(work_path(spark, "studies", "severity", "predictions", "tree"))
+    stored = spark.read.parquet(work_path(spark, "studies", "severity", input_tag(odd_dir), "predictions", "tree"))
     assert R.rmse(stored) == pytest.approx(res[("tree", "label")])
 
 
