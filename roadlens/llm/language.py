@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.storage import stored
+
 UNKNOWN = "und"
 LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
 
@@ -76,6 +78,22 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "t
     return docs.mapInArrow(predict, schema)
 
 
+def in_known_language(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", *, spread: float = 5.0) -> DataFrame:
+    """The rows whose text is in a language that the labelled rows teach; columns stay as they are.
+
+    The nearest profile may still be far away, as for a language without labels. So each profile needs a least score: the mean score of
+    its labelled texts less ``spread`` standard deviations. Texts without letters go, too.
+    """
+    found = stored(identify(docs.drop("lang_pred", "score"), learn_profiles(docs, lang_col, text_col), text_col), "languages")
+    right = F.col(lang_col).cast("string") == F.col("lang_pred")
+    least = found.where(right).groupBy("lang_pred").agg(
+        (F.avg("score") - spread * F.stddev_pop("score")).alias("least")).collect()  # one row per language
+    far = F.lit(False)
+    for row in least:
+        far = far | ((F.col("lang_pred") == row.lang_pred) & (F.col("score") < row.least))
+    return found.where((F.col("lang_pred") != UNKNOWN) & ~far).drop("lang_pred", "score")
+
+
 def held_out_languages(docs: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
     """Learn from the documents outside one fold of ``doc_id`` and identify all of them."""
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))

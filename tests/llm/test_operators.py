@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -372,3 +373,27 @@ def test_patterns_match_plain_regular_expressions():
         assert found == plain(text)
         kinds |= {s[0] for s in found}
     assert kinds == {"ip", "card", "phone"}
+
+
+def test_copies_count_as_pages_unless_they_are_merged(spark):
+    """Half of a host's pages are one page, made up for the test."""
+    rows = [(i, "a", "\tmenu \nsame text" if i < 10 else f"menu{i}\nown text {i}") for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    found = {r.doc_id: r.text for r in boilerplate.without_boilerplate(df, F.col("host")).collect()}
+    assert found[3] == "" and found[15] == "menu15\nown text 15"
+    groups = spark.createDataFrame([(i, 0) for i in range(10)], "doc_id long, group long")
+    found = {r.doc_id: r.text for r in boilerplate.without_boilerplate(df, F.col("host"), copies=groups).collect()}
+    assert found == {i: t for i, _, t in rows}
+
+
+def test_page_text_and_hosts(spark):
+    page = ("<html><HEAD><style type='x'>p < 1 {}</style></head><body>\n <p>One  two</p>  \n\n<script>if (a<b) 'x'</SCRIPT >"
+            "</script>three<br/>é &amp; 4 < 5</body><script>left open")
+    assert boilerplate.visible_lines(page).split("\n") == ["One  two", "three", "é &amp; 4 < 5", "left open"]
+    began = time.process_time()
+    for odd in (" " * 1_000_000, "<script>" * 100_000, "<" * 1_000_000, "<style>a</style>" * 50_000, "<script " * 100_000):
+        boilerplate.visible_lines(odd)
+    assert time.process_time() - began < 10
+    rows = spark.createDataFrame([("<p>a</p>", "HTTPS://user@Host.Example:80/x?y"), (None, "no address"), ("", None)], "html string, url string")
+    found = rows.select(boilerplate.page_lines(F.col("html")), boilerplate.url_host(F.col("url"))).collect()
+    assert sorted(map(tuple, found), key=repr) == [("", None), ("a", "host.example"), (None, None)]
