@@ -16,9 +16,8 @@ from roadlens.session import work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents teach; texts without letters go."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Keep documents in a language that the labelled documents teach; texts far from all of them or without letters go."""
+    return language.in_known_language(docs).select(*docs.columns)
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
