@@ -281,12 +281,17 @@ def _data(spark: SparkSession, data_dir: str, study: Study) -> StudyData:
     return prepare(_records(spark, data_dir, study), study)
 
 
+def tree_path(spark: SparkSession, data_dir: str, study: Study) -> str:
+    """Where the study's fitted regression tree is stored."""
+    return work_path(spark, "studies", study.name, input_tag(data_dir), "tree_model")
+
+
 def tree_summary(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """Fit the regression tree, store it, and report depth, leaves and train/test RMSE."""
     d = _data(spark, data_dir, study)
     try:
         model = fit_tree(study, d.train)
-        model.write().overwrite().save(work_path(spark, "studies", study.name, input_tag(data_dir), "tree_model"))
+        model.write().overwrite().save(tree_path(spark, data_dir, study))
         tree = model.stages[-1]
         train_rmse = rmse(model.transform(d.train))
         test_rmse = rmse(model.transform(d.test))

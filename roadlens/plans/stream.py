@@ -136,38 +136,38 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # registered as views under their names: a stream that has read the whole feed equals the
 # batch computation over the extract plus the de-duplicated feed.
 
-_FEED = "(SELECT DISTINCT line_id, value FROM feed_lines)"
-_STORED = {
+FEED_ONCE = "(SELECT DISTINCT line_id, value FROM feed_lines)"
+STORED = {
     lay.kind: (f"(SELECT 'extract' AS origin, * FROM {sql.parsed('extract_lines', lay)} "
-               f"UNION ALL SELECT 'feed' AS origin, * FROM {sql.parsed(_FEED, lay)})")
+               f"UNION ALL SELECT 'feed' AS origin, * FROM {sql.parsed(FEED_ONCE, lay)})")
     for lay in LAYOUTS
 }
 _REJECTS = (f"(SELECT line_id FROM (SELECT {sql.reason('f')} AS reason, line_id FROM "
             f"(SELECT *, {sql.FIELDS} AS f FROM extract_lines)) WHERE reason IS NOT NULL "
             f"UNION ALL SELECT line_id FROM (SELECT {sql.reason('f')} AS reason, line_id FROM "
-            f"(SELECT *, {sql.FIELDS} AS f FROM {_FEED})) WHERE reason IS NOT NULL)")
+            f"(SELECT *, {sql.FIELDS} AS f FROM {FEED_ONCE})) WHERE reason IS NOT NULL)")
 
-STREAM_JOIN_SQL = sql.joined(_STORED["accident"], _STORED["vehicle"], _STORED["casualty"])
+STREAM_JOIN_SQL = sql.joined(STORED["accident"], STORED["vehicle"], STORED["casualty"])
 
 INGEST_TABLE_SIZES_SQL = f"""
-SELECT 'accidents' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {_STORED['accident']}
-UNION ALL SELECT 'vehicles', CAST(count(*) AS BIGINT) FROM {_STORED['vehicle']}
-UNION ALL SELECT 'casualties', CAST(count(*) AS BIGINT) FROM {_STORED['casualty']}
+SELECT 'accidents' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {STORED['accident']}
+UNION ALL SELECT 'vehicles', CAST(count(*) AS BIGINT) FROM {STORED['vehicle']}
+UNION ALL SELECT 'casualties', CAST(count(*) AS BIGINT) FROM {STORED['casualty']}
 UNION ALL SELECT 'rejects', CAST(count(*) AS BIGINT) FROM {_REJECTS}
 UNION ALL SELECT 'joined', CAST(count(*) AS BIGINT) FROM ({STREAM_JOIN_SQL})"""
 
 STORED_KIND_ORIGIN_SQL = " UNION ALL ".join(
     f"SELECT '{lay.kind}' AS record_kind, '{o}' AS origin, "
-    f"CAST(count(*) FILTER (WHERE origin = '{o}') AS BIGINT) AS n_rows FROM {_STORED[lay.kind]}"
+    f"CAST(count(*) FILTER (WHERE origin = '{o}') AS BIGINT) AS n_rows FROM {STORED[lay.kind]}"
     for lay in LAYOUTS for o in ("extract", "feed"))
 
 _SIDE = sql.key_side("accident_index")
 TRAINING_COUNTS_SQL = (
-    f"SELECT accident_index, origin, CAST(count(*) AS BIGINT) AS n_rows FROM {_STORED['accident']} "
+    f"SELECT accident_index, origin, CAST(count(*) AS BIGINT) AS n_rows FROM {STORED['accident']} "
     f"WHERE origin = 'feed' OR {_SIDE} = 'train' GROUP BY accident_index, origin")
 
 STREAM_SIZES_SQL = f"""
-WITH a AS {_STORED['accident']},
+WITH a AS {STORED['accident']},
 test_keys AS (SELECT DISTINCT accident_index FROM a WHERE origin = 'extract' AND {_SIDE} = 'test'),
 j AS ({STREAM_JOIN_SQL})
 SELECT 'accident_train' AS dataset,
@@ -182,14 +182,14 @@ UNION ALL SELECT 'joined_train', CAST(count(*) AS BIGINT) FROM j
 FEED_ROUTES_SQL = (
     f"SELECT line_id, CASE WHEN reason IS NULL THEN kind END AS record_kind, reason FROM "
     f"(SELECT line_id, {sql.kind('f')} AS kind, {sql.reason('f')} AS reason FROM "
-    f"(SELECT *, {sql.FIELDS} AS f FROM {_FEED}))")
+    f"(SELECT *, {sql.FIELDS} AS f FROM {FEED_ONCE}))")
 
 STREAM_COUNTER_SQL = (
     "SELECT road_type || '_' || CAST(speed_limit AS VARCHAR) AS counter_key, CAST(count(*) AS BIGINT) AS total "
-    f"FROM {sql.parsed(_FEED, ACCIDENT)} GROUP BY 1")
+    f"FROM {sql.parsed(FEED_ONCE, ACCIDENT)} GROUP BY 1")
 
 SEVERITY_INVOLVEMENT_SQL = f"""
-WITH a AS {_STORED['accident']}, v AS {_STORED['vehicle']}, c AS {_STORED['casualty']},
+WITH a AS {STORED['accident']}, v AS {STORED['vehicle']}, c AS {STORED['casualty']},
 s AS (SELECT accident_severity, count(*) AS n FROM a GROUP BY 1)
 SELECT accident_severity, CAST(n AS BIGINT) AS n_accidents,
   (SELECT count(*) FROM v WHERE accident_index IN (

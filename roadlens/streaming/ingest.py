@@ -17,6 +17,10 @@ overwrites only its own ``batch_id`` partitions, so a replayed batch rewrites th
 The join is a stream-stream join: Spark keeps the records of every key, those of the extract included, in
 its state on disk, and a record that arrives meets those that are there already. No batch reads
 records that earlier ones stored. As partners may come years later, the state is never cut.
+
+Micro-batches leave many small files. ``compact`` copies the record tables of all finished batches into a new version
+with few files, and makes it known by one small file that is written last. Readers take the newest known version and the
+batches after it. No file that a reader may hold is changed or removed.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +49,10 @@ BATCH = "batch_id"
 ORIGIN = "origin"
 SPLIT_FRACTION = 0.75
 SPLIT_SEED = 1
+LAYOUT_BY_TABLE = {TABLE_BY_KIND[lay.kind]: lay for lay in LAYOUTS}
+COMPACTED = "compacted"
+FILE_BYTES = 256 * 2**20
+"""Aim for the size of compacted files."""
 
 
 @dataclass(frozen=True)
@@ -116,10 +125,9 @@ class FeedStore:
         The record tables and the rejects are partitions of one routed table; each is
         read with its own partition and columns only.
         """
-        kinds = {TABLE_BY_KIND[lay.kind]: lay for lay in LAYOUTS}
-        if name in kinds:
-            return (self._read_stored(RECORDS).where(F.col(OUTCOME) == kinds[name].kind)
-                    .select("line_id", ORIGIN, *kinds[name].columns, BATCH))
+        if name in LAYOUT_BY_TABLE:
+            parts = [part.select(*self._record_columns(name)) for part in self._record_files(name)]
+            return reduce(DataFrame.unionByName, parts)
         if name == "rejects":
             return (self._read_stored(RECORDS).where(F.col(OUTCOME) == REJECTED)
                     .select("line_id", ORIGIN, "value", "reason", BATCH))
@@ -127,6 +135,23 @@ class FeedStore:
             return self._read_stored(RECORDS).where(F.col(OUTCOME) == JOINED).select(*joined_columns(), BATCH)
         return self._read_stored(name)
 
+    def _record_columns(self, name: str) -> list[str]:
+        return ["line_id", ORIGIN, *LAYOUT_BY_TABLE[name].columns, BATCH]
+
+    def _batches(self, name: str) -> DataFrame:
+        """A record table as the batches wrote it."""
+        return self._read_stored(RECORDS).where(F.col(OUTCOME) == LAYOUT_BY_TABLE[name].kind)
+
+    def _record_files(self, name: str) -> list[DataFrame]:
+        """What a reader of a record table opens: its newest compacted version, if there is one, and the batches after it."""
+        version = self.compacted_version()
+        if version is None:
+            return [self._batches(name)]
+        fields = self._schema(RECORDS)
+        schema = T.StructType([fields[c] for c in self._record_columns(name)])
+        compacted = self.spark.read.schema(schema).parquet(posixpath.join(self.path(COMPACTED), version.folder, name))
+        return [compacted, self._batches(name).where(F.col(BATCH) > version.last_batch)]
+
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -153,7 +178,7 @@ class FeedStore:
         joined = self.read(JOINED).where(now).groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).join(test, KEY, "left").select(
             F.when(F.col("is_test"), "joined_test").otherwise("joined_train").alias("dataset"), "n")
         side = key_side(KEY, self.fraction, self.seed) if batch_id == EXTRACT_BATCH else F.lit("train")
-        added = self.read("accidents").where(now).select(F.concat(F.lit("accident_"), side).alias("dataset"), F.lit(1).alias("n"))
+        added = self._batches("accidents").where(now).select(F.concat(F.lit("accident_"), side).alias("dataset"), F.lit(1).alias("n"))
         names = self.spark.createDataFrame(
             [(n,) for n in ("joined_train", "joined_test", "accident_train", "accident_test")], "dataset string")
         counted = joined.unionByName(added).groupBy("dataset").agg(F.sum("n").alias("n"))
@@ -165,7 +190,7 @@ class FeedStore:
         self._store_rows(routed_records(extract_lines.select("line_id", "value"), keep=("line_id",))
                          .withColumn(ORIGIN, F.lit("extract")), EXTRACT_BATCH)
         # The test set is fixed here, once; the stream never adds to it.
-        test = (self.read("accidents").where(F.col(BATCH) == EXTRACT_BATCH).drop(BATCH)
+        test = (self._batches("accidents").where(F.col(BATCH) == EXTRACT_BATCH).select(*self._record_columns("accidents")).drop(BATCH)
                 .where(key_side(KEY, self.fraction, self.seed) == "test"))
         run_jobs(lambda: test.write.mode("overwrite").parquet(self.path("test_accidents")),
                  lambda: test.select(KEY).distinct().write.mode("overwrite").parquet(self.path("test_keys")))
@@ -218,6 +243,47 @@ class FeedStore:
         self.query = run_to_end(rows.writeStream.foreachBatch(self.process_batch), checkpoint, available_now, interval)
         return self.query
 
+    # ------------------------------------------------------------------ compaction
+
+    def compacted_version(self) -> Row | None:
+        """The newest complete version of the compacted record tables: its ``folder`` and the ``last_batch`` in it."""
+        known = read_if_written(self.spark, self.path("versions"), "version bigint, folder string, last_batch bigint")
+        return None if known is None else known.orderBy(F.desc("version")).first()
+
+    def record_files(self) -> dict[str, tuple[int, int]]:
+        """Number and bytes of the data files that a reader of each record table opens."""
+        if read_if_written(self.spark, self.path(RECORDS), self._schema(RECORDS)) is None:
+            return dict.fromkeys(LAYOUT_BY_TABLE, (0, 0))
+        files = [part.select(F.lit(name).alias("name"), "_metadata.file_path", "_metadata.file_size")
+                 for name in LAYOUT_BY_TABLE for part in self._record_files(name)]
+        counts = reduce(DataFrame.unionByName, files).distinct().groupBy("name").agg(F.count("*"), F.sum("file_size")).collect()
+        return dict.fromkeys(LAYOUT_BY_TABLE, (0, 0)) | {name: (n, size) for name, n, size in counts}
+
+    def compact(self) -> None:
+        """Merge the small files of the record tables, if there are any, while the ingest may go on.
+
+        A run that stops midway leaves files that no reader looks at. Replaced files stay where they are, for readers that
+        still use them and for a batch that is replayed.
+        """
+        files = self.record_files()
+        wanted = {name: min(n, 1 + size // FILE_BYTES) for name, (n, size) in files.items()}
+        if all(n == wanted[name] for name, (n, _) in files.items()):
+            return
+        # A batch is finished when its sizes are there, as these are written last.
+        last = self._read_stored("sizes").agg(F.max(BATCH)).first()[0]
+        if last is None:
+            return
+        version = self.compacted_version()
+        number, folder = 1 if version is None else version.version + 1, uuid4().hex
+
+        def writer(name: str):
+            rows = self.read(name).where(F.col(BATCH) <= last)
+            return lambda: rows.coalesce(max(1, wanted[name])).write.parquet(posixpath.join(self.path(COMPACTED), folder, name))
+
+        run_jobs(*[writer(name) for name in LAYOUT_BY_TABLE])
+        (self.spark.createDataFrame([(number, folder, last)], "version bigint, folder string, last_batch bigint").coalesce(1)
+         .write.mode("append").parquet(self.path("versions")))
+
     # ------------------------------------------------------------------ views
 
     def register_views(self, prefix: str = "") -> None:
