@@ -84,13 +84,18 @@ def _runs(tokens: np.ndarray, first: np.ndarray, longest: int) -> Iterator[tuple
 
 
 def _slots(runs: DataFrame, count: int) -> np.ndarray:
-    """A bitmap of the column ``key``, sized for ``count`` keys."""
-    size = filter_size(count)
-    return bitmap(runs.select(F.pmod("key", F.lit(size)).alias("slot")), size)
+    """A bitmap with two bits for each value of the column ``key``, sized for ``count`` keys up to 32 MB."""
+    size = filter_size(count, most=1 << 28)
+    places = F.array(*[F.pmod(k, F.lit(size)) for k in ("key", F.shiftrightunsigned("key", 32))])
+    return bitmap(runs.select(F.explode(places).alias("slot")), size)
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return is_set(bits, (keys & np.uint64(64 * len(bits) - 1)).astype(np.int64))
+    """Whether each key may be in a bitmap; never false for one that is."""
+    last = np.uint64(64 * len(bits) - 1)
+    found = is_set(bits, (keys & last).astype(np.int64))
+    found[found] = is_set(bits, (keys[found] >> np.uint64(32) & last).astype(np.int64))
+    return found
 
 
 def _counted(texts: DataFrame, length: int, known: np.ndarray | None = None, tokens: int = 0, limit: int = 4_000_000) -> DataFrame:
