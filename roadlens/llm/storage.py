@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.words import mix
@@ -20,26 +21,33 @@ BLOCK = 1 << 16
 """Cells of a sketch that are merged together."""
 
 
+@contextmanager
+def dropped_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the shuffle files of a query made here at its end, not when the driver happens to collect its garbage."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
-    Later steps start from the files, so a lost executor repeats only the step at hand. Spark removes the shuffle
-    files of the step at its end rather than when the driver happens to collect its garbage.
+    Later steps start from the files, so a lost executor repeats only the step at hand.
     """
     path = work_path(df.sparkSession, "llm", f"{label}-{uuid.uuid4().hex}")
-    before = df.sparkSession.conf.get(CLEANUP, "false")
-    df.sparkSession.conf.set(CLEANUP, "true")
-    try:
+    with dropped_shuffles(df.sparkSession):
         df.write.parquet(path)
-    finally:
-        df.sparkSession.conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bitmap(slots: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
     """A bitmap of ``size`` bits (1 MB by default) with a bit set for every ``slot``, however many there are."""
-    rows = (slots.groupBy((F.col("slot") / 64).cast("int").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow())
+    with dropped_shuffles(slots.sparkSession):
+        rows = (slots.groupBy((F.col("slot") / 64).cast("int").alias("word"))
+                .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow())
     bits = np.zeros(size // 64, np.int64)
     bits[np.asarray(rows["word"])] = np.asarray(rows["bits"])
     return bits
@@ -103,8 +111,8 @@ def repeated_cells(texts: DataFrame, values: Callable[[pa.Array], Iterator[np.nd
         return pd.DataFrame({"row": [key[0]], "block": [key[1]],
                              "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
 
-    merged = (texts.select("text").mapInArrow(partial, "row int, block int, cells binary")
-              .groupBy("row", "block").applyInPandas(merge, "row int, block int, bits binary"))
+    merged = stored(texts.select("text").mapInArrow(partial, "row int, block int, cells binary")
+                    .groupBy("row", "block").applyInPandas(merge, "row int, block int, bits binary"), "sketch")
     bitmaps = [np.zeros((1 << bits) // 8, np.uint8) for _ in range(rows)]
     for row in merged.toLocalIterator():
         at = row.block * BLOCK // 8
