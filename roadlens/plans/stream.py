@@ -1,7 +1,7 @@
 """Streaming jobs over the record feed, each drained to its end and reported as a table.
 
 The feed is read as a stream of Parquet files (``feed_lines.parquet`` in the data
-folder). Each job keeps its stored tables and its checkpoint below the shared work
+folder, which is one file or a folder of files). Each job keeps its stored tables and its checkpoint below the shared work
 folder, in a place specific to its inputs, so running it again resumes from the
 checkpoint and finds the same final tables. To keep running with a five-second trigger
 instead, start ``ingest`` or a function of ``streaming.sinks`` with ``available_now=False``.
@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, LAYOUTS
 from roadlens.session import input_tag, work_path
-from roadlens.sources.tables import extract_lines, table_path
-from roadlens.streaming.feed import read_feed_files
+from roadlens.sources.tables import FEED_LINES_SCHEMA, extract_lines, read_written, table_path
+from roadlens.streaming.feed import read_table_lines
 from roadlens.streaming.ingest import FeedStore, Source
 from roadlens.streaming.sinks import StreamCounter, archive_lines, archive_routes, preview_batches
 
-FEED_FILE = "feed_lines.parquet"
-
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of ``data_dir`` as a stream of lines."""
-    return read_feed_files(spark, data_dir, file_glob=FEED_FILE)
+    return read_table_lines(spark, data_dir, "feed_lines")
 
 
 def ingest(spark: SparkSession, data_dir: str, available_now: bool = True) -> FeedStore:
@@ -113,7 +111,7 @@ def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "stream", "lines", input_tag(table_path(data_dir, "feed_lines")))
     path = posixpath.join(root, "lines")
     archive_lines(feed_stream(spark, data_dir), path, posixpath.join(root, "checkpoint"))
-    return spark.read.parquet(path)
+    return read_written(spark, path, FEED_LINES_SCHEMA)
 
 
 def stream_road_speed_counter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from roadlens.plans.stream import FEED_ONCE, STORED, feed_stream, ingest
 from roadlens.schemas import ACCIDENT, LAYOUTS, SEVERITY_STUDY, TABLE_BY_KIND
 from roadlens.session import input_tag, work_path
 from roadlens.sources.tables import read_if_written, table_path
-from roadlens.streaming.feed import read_feed_files
+from roadlens.streaming.feed import read_table_lines
 from roadlens.streaming.ingest import Source, once
 from roadlens.streaming.scoring import score_lines
 from roadlens.streaming.statistics import COLUMNS, TableStatistics
@@ -27,7 +27,7 @@ from roadlens.streaming.versions import KEYS, CurrentRecords
 
 def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the extract and then of the feed as one stream, each delivery once."""
-    extract = Source(read_feed_files(spark, data_dir, file_glob="extract_lines.parquet"), "extract", ()).delivered()
+    extract = Source(read_table_lines(spark, data_dir, "extract_lines"), "extract", ()).delivered()
     return once(Source(feed_stream(spark, data_dir)).delivered()).unionByName(extract)
 
 

@@ -50,6 +50,12 @@ def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str)
         return None
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, empty before anything was written there."""
+    table = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))

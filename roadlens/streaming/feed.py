@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.sources.tables import FEED_LINES_SCHEMA
+from roadlens.sources.tables import FEED_LINES_SCHEMA, table_path
 
 TRIGGER_INTERVAL = "5 seconds"
 
@@ -46,6 +46,12 @@ def read_feed_files(spark: SparkSession, path: str, file_glob: str | None = None
     return r.parquet(path)
 
 
+def read_table_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the lines of the table ``name`` of ``data_dir``, whether it is one Parquet file or a folder of them."""
+    # Spark streams from a folder or a pattern, not from a single file. This pattern matches the table's own path only.
+    return read_feed_files(spark, f"{table_path(data_dir, name)[:-1]}[t]")
+
+
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket (no replay: for demonstrations, not for exactly-once jobs)."""
     return (spark.readStream.format("socket").option("host", host).option("port", port).load()

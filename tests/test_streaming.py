@@ -68,6 +68,18 @@ def test_routes_need_only_the_feed_and_survive_a_restart(spark, small_dir, scrat
     assert rows(S.stream_route_feed(spark, small_dir)) == batch_result(small_dir, S.FEED_ROUTES_SQL)
 
 
+def test_a_table_stored_as_a_folder_is_streamed(spark, small_dir, scratch):
+    land_parts(small_dir, f"{scratch}/feed_lines.parquet", (0, 1, 2))
+    delivered = S.stream_lines(spark, scratch).selectExpr("line_id", "unix_micros(received_at)", "value")
+    assert rows(delivered) == batch_result(small_dir, "SELECT line_id, epoch_us(received_at), value FROM feed_lines")
+
+
+@pytest.mark.parametrize("job", [S.stream_lines])
+def test_a_feed_without_files_gives_no_rows(spark, scratch, job):
+    os.mkdir(f"{scratch}/feed_lines.parquet")
+    assert rows(job(spark, scratch)) == []
+
+
 def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
     feed = f"{scratch}/feed"
     land_parts(small_dir, feed, (0, 1))
