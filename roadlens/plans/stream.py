@@ -85,7 +85,7 @@ def stream_route_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "stream", "routes", input_tag(table_path(data_dir, "feed_lines")))
     path = posixpath.join(root, "lines")
     archive_routes(feed_stream(spark, data_dir), path, posixpath.join(root, "checkpoint"))
-    return spark.read.parquet(path)
+    return read_written(spark, path, "line_id bigint, record_kind string, reason string")
 
 
 SEVERITY_INVOLVEMENT_QUERY = """
