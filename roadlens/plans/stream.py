@@ -127,7 +127,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "stream", "preview", input_tag(table_path(data_dir, "feed_lines")))
     path = posixpath.join(root, "rows")
     preview_batches(feed_stream(spark, data_dir), path, posixpath.join(root, "checkpoint"))
-    return spark.read.parquet(path)
+    return read_written(spark, path, "line_id bigint, record_kind string, reason string, value string, batch_id bigint")
 
 
 # DuckDB SQL stating the final results of the jobs above, over the same tables

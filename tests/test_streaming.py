@@ -74,7 +74,7 @@ def test_a_table_stored_as_a_folder_is_streamed(spark, small_dir, scratch):
     assert rows(delivered) == batch_result(small_dir, "SELECT line_id, epoch_us(received_at), value FROM feed_lines")
 
 
-@pytest.mark.parametrize("job", [S.stream_lines, S.stream_route_feed])
+@pytest.mark.parametrize("job", [S.stream_lines, S.stream_route_feed, S.stream_console_preview])
 def test_a_feed_without_files_gives_no_rows(spark, scratch, job):
     os.mkdir(f"{scratch}/feed_lines.parquet")
     assert rows(job(spark, scratch)) == []
