@@ -17,7 +17,7 @@ from roadlens.plans.regression import severity_tree, tree_path
 from roadlens.plans.stream import FEED_ONCE, STORED, feed_stream, ingest
 from roadlens.schemas import ACCIDENT, LAYOUTS, SEVERITY_STUDY, TABLE_BY_KIND
 from roadlens.session import input_tag, work_path
-from roadlens.sources.tables import read_if_written, table_path
+from roadlens.sources.tables import read_if_written, read_written, table_path
 from roadlens.streaming.feed import read_table_lines
 from roadlens.streaming.ingest import Source, once
 from roadlens.streaming.scoring import score_lines
@@ -67,7 +67,7 @@ def score_feed_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = feed_stream(spark, data_dir).select("line_id", "value").dropDuplicates(["line_id"])
     path = posixpath.join(root, "predictions")
     score_lines(lines, model, SEVERITY_STUDY, path, posixpath.join(root, "checkpoint"))
-    scored = spark.read.parquet(path)
+    scored = read_written(spark, path, "line_id bigint, accident_index string, accident_severity int, prediction double")
     (scored.agg(F.count("*").alias("n_accidents"), F.count_if(F.col("prediction").isNull()).alias("n_without_prediction"))
      .write.mode("overwrite").parquet(posixpath.join(root, "report")))
     return scored

@@ -1,5 +1,7 @@
 """Record versions, statistics, predictions and compaction: any order of arrival, restarts and replays give the same."""
 
+import os
+
 import pytest
 
 from roadlens.plans import upkeep as U
@@ -118,3 +120,12 @@ def test_compaction_report(spark, small_dir):
     report = {r.table_name: r for r in U.compact_stored_tables(spark, small_dir).collect()}
     assert set(report) == set(TABLE_BY_KIND.values())
     assert all(r.n_files_after <= min(r.n_files_before, 1 + r.n_bytes / 2**26) for r in report.values())
+
+
+def test_predictions_of_a_feed_stored_as_a_folder(spark, small_dir, scratch):
+    os.symlink(f"{small_dir}/accident_records.parquet", f"{scratch}/accident_records.parquet")
+    os.mkdir(f"{scratch}/feed_lines.parquet")
+    assert rows(U.score_feed_severity(spark, scratch)) == []
+    land_parts(small_dir, f"{scratch}/feed_lines.parquet", (0, 1, 2))
+    scored = U.score_feed_severity(spark, scratch).select("line_id", "accident_index", "accident_severity")
+    assert rows(scored) == batch_result(small_dir, f"SELECT line_id, accident_index, accident_severity FROM ({U.FEED_ACCIDENTS_SQL})")
