@@ -20,7 +20,7 @@ from roadlens.operators.routing import (
 )
 from roadlens.plans import sql_fragments as sql
 from roadlens.schemas import ACCIDENT, CASUALTY, LAYOUTS, TABLE_BY_KIND, VEHICLE
-from roadlens.session import input_tag, work_path
+from roadlens.session import input_tag, open_writers, work_path
 from roadlens.sources.lines import (
     OUTCOME,
     REJECTED,
@@ -48,8 +48,9 @@ def load_extract(lines: DataFrame, out_dir: str) -> str:
     """
     path = posixpath.join(out_dir, RECORDS)
     numbers = [F.col(c) if c in lines.columns else F.lit(None).cast("bigint").alias(c) for c in ("line_id", "line_no")]
-    (routed_records(lines.select("file_name", "value", *numbers))
-     .write.mode("overwrite").partitionBy(OUTCOME).parquet(path))
+    with open_writers(lines.sparkSession, len(LAYOUTS) + 1):
+        (routed_records(lines.select("file_name", "value", *numbers))
+         .write.mode("overwrite").partitionBy(OUTCOME).parquet(path))
     return path
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ from pyspark.util import inheritable_thread_target
 T = TypeVar("T")
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WRITERS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def build_session(master: str = "local[*]", app_name: str = "roadlens",
@@ -87,6 +89,17 @@ def run_jobs(*jobs: Callable[[], T], max_workers: int | None = None) -> list[T]:
         return [f.result() for f in futures]
 
 
+@contextmanager
+def open_writers(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A task that writes up to so many partitions keeps a file open for each, instead of first sorting all its rows in memory."""
+    before = spark.conf.get(WRITERS_CONF, "0")
+    spark.conf.set(WRITERS_CONF, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(WRITERS_CONF, before)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write below the shared folder; return the folder in use."""
     current = spark.sparkContext.getCheckpointDir()

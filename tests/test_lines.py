@@ -3,12 +3,15 @@
 All lines here are made up for the tests.
 """
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.operators.routing import bad_integer_counts, field_count_profile, header_names
 from roadlens.plans.extract import extract_tables, file_report, load_extract
 from roadlens.schemas import ACCIDENT, ACCIDENT_COLUMNS, CASUALTY, VEHICLE
+from roadlens.session import WRITERS_CONF
 from roadlens.sources.lines import parse_records, records_of, rejected_lines, rejects_of, routed_records
+from roadlens.sources.tables import extract_lines
 
 
 def accident_line(key="201501000AAAA", severity="3", last="E01000001", **over):
@@ -144,3 +147,11 @@ def test_routed_records_equal_the_per_kind_parse(spark):
         got = sorted(map(tuple, records_of(routed, layout).collect()))
         assert got == want
     assert sorted(map(tuple, rejects_of(routed).collect())) == sorted(map(tuple, rejected_lines(lines).collect()))
+
+
+def test_a_load_keeps_a_file_open_per_outcome(spark, small_dir, scratch, monkeypatch):
+    write, seen = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(spark.conf.get(WRITERS_CONF)), write(*a, **k)))
+    load_extract(extract_lines(spark, small_dir), scratch)
+    # With fewer, a task sorts all its rows by outcome first, in memory that grows with the file.
+    assert [int(n) for n in seen] == [4] and int(spark.conf.get(WRITERS_CONF)) < 4
