@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from roadlens.operators.joins import join_severity, joined_columns
 from roadlens.operators.sampling import key_side
 from roadlens.schemas import CASUALTY_VEHICLE_REFERENCE, KEY, LAYOUTS, TABLE_BY_KIND
-from roadlens.session import run_jobs
+from roadlens.session import open_writers, run_jobs
 from roadlens.sources.lines import OUTCOME, REJECTED, parse_records, routed_records
 from roadlens.sources.tables import read_if_written
 
@@ -164,9 +164,10 @@ class FeedStore:
 
     def _store_rows(self, rows: DataFrame, batch_id: int) -> None:
         """Write all tables of a batch in one pass; only the partitions of this batch are replaced."""
-        (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(OUTCOME, BATCH).parquet(self.path(RECORDS)))
+        with open_writers(rows.sparkSession, len(LAYOUTS) + 2):
+            (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(OUTCOME, BATCH).parquet(self.path(RECORDS)))
 
     def _sizes(self, batch_id: int) -> None:
         """Write what the batch adds to the four set sizes, from its own partitions.

@@ -7,10 +7,12 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.plans import stream as S
 from roadlens.schemas import LAYOUTS, TABLE_BY_KIND
+from roadlens.session import WRITERS_CONF
 from roadlens.sources.tables import extract_lines
 from roadlens.streaming.feed import decode_messages, read_feed_files
 from roadlens.streaming.ingest import FeedStore, Source
@@ -80,6 +82,14 @@ def test_a_feed_without_files_gives_no_rows(spark, scratch, job):
     assert rows(job(spark, scratch)) == []
 
 
+def test_stored_batches_keep_a_file_open_per_outcome(spark, small_dir, scratch, monkeypatch):
+    save, seen = DataFrameWriter.parquet, {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path, *a: (
+        seen.update({os.path.basename(path): int(spark.conf.get(WRITERS_CONF))}), save(w, path, *a)))
+    FeedStore(spark, scratch).bootstrap_once(extract_lines(spark, small_dir))
+    assert seen["records"] == 5 > seen["sizes"]
+
+
 def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
     feed = f"{scratch}/feed"
     land_parts(small_dir, feed, (0, 1))
