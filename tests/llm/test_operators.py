@@ -30,7 +30,7 @@ from roadlens.llm import (
     suffix_tree,
 )
 from roadlens.llm.components import components
-from roadlens.llm.storage import stored
+from roadlens.llm.storage import stored, stored_for_now
 
 WORDS = [a + b for a in "ba de ki lo mu na po ra su te".split() for b in "n r s l m".split()]
 
@@ -143,6 +143,13 @@ def test_texts_reach_python_in_small_batches(spark):
     assert sum(found) > 30_000_000 and max(found) < 5_000_000
 
 
+def test_a_table_stored_for_now_leaves_no_rows(spark):
+    with stored_for_now(spark.range(5), "numbers") as rows:
+        path = rows.inputFiles()[0].rsplit("/", 1)[0]
+        assert rows.count() == 5
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_contamination_matches_all_windows(spark, docs, texts):
     items = [(1, " ".join(texts[3][1].split()[2:18])), (2, texts[4][1].upper()), (3, "One"), (4, None), (5, "?!"),
              (6, prose(999, 40)), (7, texts[3][1]), (None, texts[5][1])]
