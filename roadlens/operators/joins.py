@@ -8,11 +8,20 @@ hash-partitions each input once and reuses that partitioning for the second join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.sampling import key_side
-from roadlens.schemas import CASUALTY_COLUMNS, CASUALTY_VEHICLE_REFERENCE, KEY, VEHICLE_COLUMNS
+from roadlens.schemas import (
+    ACCIDENT,
+    CASUALTY,
+    CASUALTY_COLUMNS,
+    CASUALTY_VEHICLE_REFERENCE,
+    KEY,
+    LAYOUTS,
+    VEHICLE,
+    VEHICLE_COLUMNS,
+)
 
 
 def joined_columns() -> list[str]:
@@ -41,6 +50,26 @@ def join_severity(accidents: DataFrame, vehicles: DataFrame, casualties: DataFra
     return a.join(v, KEY).join(c, KEY).select(*joined_columns(), *carry)
 
 
+def join_arrivals(records: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``join_severity`` that newly arrived records complete, from a stream with the records of all kinds.
+
+    The column ``kind`` tells them apart. Spark keeps one list per kind and accident in its state, so a micro-batch reads and writes one
+    entry for each accident it touches, however many records that has. Each record carries the time of its micro-batch, which a
+    replay repeats; rows of which no part is new were given before. A plain table is one micro-batch.
+    """
+    def held(name: str, *columns: str) -> Column:
+        return F.collect_list(F.when(F.col(kind) == name, F.struct("at", *columns))).alias(name)
+
+    lists = records.where(F.col(KEY).isNotNull()).withColumn("at", F.current_timestamp()).groupBy(KEY).agg(
+        held(ACCIDENT.kind, "accident_severity"), held(VEHICLE.kind, *VEHICLE_COLUMNS[1:]), held(CASUALTY.kind, *CASUALTY_COLUMNS[1:]))
+    rows = lists.where(" and ".join(f"size({lay.kind}) > 0" for lay in LAYOUTS))
+    for lay in LAYOUTS:
+        rows = rows.withColumn(lay.kind, F.explode(lay.kind))
+    return rows.where(" or ".join(f"{lay.kind}.at = current_timestamp()" for lay in LAYOUTS)).select(
+        KEY, "accident.accident_severity", *[f"vehicle.{c}" for c in VEHICLE_COLUMNS[1:]],
+        F.col("casualty.vehicle_reference").alias(CASUALTY_VEHICLE_REFERENCE), *[f"casualty.{c}" for c in CASUALTY_COLUMNS[2:]])
+
+
 def join_wide(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame) -> DataFrame:
     """The same join keeping every accident column: vehicle columns, then accident, then casualty."""
     acc_cols = [c for c in accidents.columns if c != KEY]

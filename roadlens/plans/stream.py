@@ -48,7 +48,7 @@ def ingest_sources(spark: SparkSession, data_dir: str, *sources: Source | DataFr
     extract = extract_lines(spark, data_dir)
     files = extract.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     state = files.agg(F.expr("bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()[0]
-    root = work_path(spark, "stream", "ingest", input_tag(table_path(data_dir, "extract_lines"), str(state), name))
+    root = work_path(spark, "stream", "records", input_tag(table_path(data_dir, "extract_lines"), str(state), name))
     store = FeedStore(spark, posixpath.join(root, "tables"))
     store.bootstrap_once(extract)
     store.start(*sources, checkpoint=posixpath.join(root, "checkpoint"), available_now=available_now)

@@ -14,8 +14,8 @@ Files, message topics and sockets feed one streaming query, each with the column
 Repeated deliveries are dropped by Spark's checkpointed de-duplication state, and every batch
 overwrites only its own ``batch_id`` partitions, so a replayed batch rewrites the same files.
 
-The join is a stream-stream join: Spark keeps the records of every key, those of the extract included, in
-its state on disk, and a record that arrives meets those that are there already. No batch reads
+The join keeps the records of every accident, those of the extract included, as one entry in Spark's
+state on disk, and a record that arrives meets those that are there already. No batch reads
 records that earlier ones stored. As partners may come years later, the state is never cut.
 
 Micro-batches leave many small files. ``compact`` copies the record tables of all finished batches into a new version
@@ -35,11 +35,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.operators.joins import join_severity, joined_columns
+from roadlens.operators.joins import join_arrivals, joined_columns
 from roadlens.operators.sampling import key_side
 from roadlens.schemas import CASUALTY_VEHICLE_REFERENCE, KEY, LAYOUTS, TABLE_BY_KIND
 from roadlens.session import open_writers, run_jobs
-from roadlens.sources.lines import OUTCOME, REJECTED, parse_records, routed_records
+from roadlens.sources.lines import OUTCOME, REJECTED, routed_records
 from roadlens.sources.tables import read_if_written
 
 EXTRACT_BATCH = -1
@@ -216,11 +216,11 @@ class FeedStore:
         ``extract`` has the extract's records per kind. Works on streams and on plain tables alike.
         """
         routed = routed_records(once(lines), keep=("line_id", ORIGIN))
-        parts = []
+        records = routed.where(F.col(OUTCOME) != REJECTED).drop("line_id", ORIGIN, "value", "reason")
         for lay in LAYOUTS:
-            own = once(parse_records(lines, lay, keep=(ORIGIN, "delivery"))).select(*lay.columns)
-            parts.append(own.unionByName(extract[lay.kind].select(*lay.columns)))
-        joined = join_severity(*parts).withColumn(OUTCOME, F.lit(JOINED))
+            own = extract[lay.kind].select(*lay.columns, F.lit(lay.kind).alias(OUTCOME))
+            records = records.unionByName(own, allowMissingColumns=True)
+        joined = join_arrivals(records, OUTCOME).withColumn(OUTCOME, F.lit(JOINED))
         return routed.unionByName(joined, allowMissingColumns=True)
 
     def process_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -241,7 +241,7 @@ class FeedStore:
         feeds = [s if isinstance(s, Source) else Source(s) for s in sources]
         lines = reduce(DataFrame.unionByName, [f.delivered() for f in feeds])
         rows = self.new_rows(lines, {lay.kind: self.extract_records(lay.kind) for lay in LAYOUTS})
-        self.query = run_to_end(rows.writeStream.foreachBatch(self.process_batch), checkpoint, available_now, interval)
+        self.query = run_to_end(rows.writeStream.outputMode("update").foreachBatch(self.process_batch), checkpoint, available_now, interval)
         return self.query
 
     # ------------------------------------------------------------------ compaction

@@ -3,11 +3,12 @@
 import os
 import shutil
 import time
+from functools import reduce
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.plans import stream as S
@@ -103,6 +104,14 @@ def test_restart_resumes_from_checkpoint(spark, small_dir, scratch):
     assert rows(store.joined()) == batch_result(small_dir, S.STREAM_JOIN_SQL)
 
 
+def test_the_join_keeps_one_state_entry_per_accident(spark, small_dir, scratch):
+    land_parts(small_dir, f"{scratch}/feed", (0, 1, 2))
+    store = run(spark, f"{scratch}/tables", f"{scratch}/feed", small_dir, f"{scratch}/ckpt")
+    entries = sum(o.numRowsTotal for o in store.query.lastProgress.stateOperators if o.operatorName != "dedupe")
+    keys = reduce(DataFrame.union, [store.read(table).select("accident_index") for table in TABLE_BY_KIND.values()])
+    assert entries == keys.distinct().count()
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     store = FeedStore(spark, f"{scratch}/tables")
     store.bootstrap(extract_lines(spark, small_dir))
