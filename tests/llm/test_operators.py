@@ -9,6 +9,7 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -278,6 +279,18 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
     assert len(after) == len(nexts) and ends.count() == len(nexts) and one < start
 
 
+def test_counting_runs_takes_less_memory_than_holding_them():
+    pick = np.random.default_rng(3)
+    held = [tuple(pick.integers(0, 1 << 64, (2, 50_000), np.uint64)) for _ in range(20)]
+    held += held[:5]
+    tracemalloc.start()
+    rows = sum(batch.num_rows for batch in suffix_tree._tally(held))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 1_000_000 and peak < sum(x.nbytes for pair in held for x in pair)
+    assert sum(np.asarray(batch["n"]).sum() for batch in suffix_tree._tally(held)) == 1_250_000
+
+
 def test_a_phrase_keeps_its_state_in_a_large_corpus(spark):
     # Two million other words.
     large = spark.range(20).select(F.repeat(F.lit("ban "), 100_000).alias("text"))
