@@ -11,6 +11,7 @@ import re
 import time
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from roadlens.llm import (
     suffix_tree,
 )
 from roadlens.llm.components import components
-from roadlens.llm.storage import stored, stored_for_now
+from roadlens.llm.storage import packed, stored, stored_for_now, unpacked
+from roadlens.session import work_path
 
 WORDS = [a + b for a in "ba de ki lo mu na po ra su te".split() for b in "n r s l m".split()]
 
@@ -279,6 +281,27 @@ def test_scores_match_word_counts_and_form_a_distribution(spark, docs, texts):
     assert len(after) == len(nexts) and ends.count() == len(nexts) and one < start
 
 
+def test_each_run_of_the_tree_is_stored_once(spark, docs, texts):
+    folder = Path(work_path(spark, "llm").removeprefix("file:"))
+    before = set(folder.glob("*"))
+    suffix_tree.learn(docs.select("text"), suffix_tree.TreeSettings(divergence=2))
+    kept = {p.name: spark.read.parquet(str(p)).count() for p in set(folder.glob("*")) - before}
+    runs = Counter(tuple(w[k: k + n]) for _, t in texts for w in [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), None]]
+                   for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    assert sum(n for name, n in kept.items() if not name.startswith("states")) <= sum(len(run) == 1 or n > 1 for run, n in runs.items())
+
+
+def test_packed_rows_hold_every_value():
+    pick = np.random.default_rng(5)
+    parts, keys, pairs = pick.integers(0, 40, 10_000).astype(np.uint16), np.arange(10_000), pick.random((10_000, 2))
+    batches = list(packed(parts, {"keys": keys, "pairs": pairs}, batch_bytes=20_000))
+    table = pa.Table.from_batches(batches)
+    assert len(table) == 40 and max(b.num_rows for b in batches) < 10
+    found = unpacked(table["keys"], np.int64)
+    assert sorted(found) == list(keys) and (unpacked(table["pairs"], float).reshape(-1, 2) == pairs[found]).all()
+    assert all((parts[np.frombuffer(k.as_py(), np.int64)] == p.as_py()).all() for p, k in zip(table["part"], table["keys"], strict=True))
+
+
 def test_counting_runs_takes_less_memory_than_holding_them():
     pick = np.random.default_rng(3)
     held = [tuple(pick.integers(0, 1 << 64, (2, 50_000), np.uint64)) for _ in range(20)]
